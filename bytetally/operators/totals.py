@@ -60,20 +60,25 @@ def windowed_totals(events: DataFrame, key: str, metric_type: str,
 
 
 def metric_rows(events: DataFrame, metrics: Sequence[tuple[str, str]],
-                duration: str) -> DataFrame:
-    """One ``window start, bytes, id, type`` row per event and metric."""
+                duration: str, by: Sequence[str] = ()) -> DataFrame:
+    """One ``window start, bytes, id, type`` row (plus ``by``) per event and metric."""
     expanded = F.inline(F.array(*[
         F.struct(F.col(key).cast("string").alias("id"), F.lit(tag).alias("type"))
         for key, tag in metrics
     ]))
     return (events.where(F.col("timestamp").isNotNull())
-            .select(F.window("timestamp", duration).start.alias("timestamp"), "bytes", expanded))
+            .select(*by, F.window("timestamp", duration).start.alias("timestamp"), "bytes",
+                    expanded))
 
 
 def all_metric_totals(events: DataFrame, metrics: Sequence[tuple[str, str]] = HOURLY_METRICS,
-                      duration: str = "1 hour") -> DataFrame:
-    """Totals of every metric in ``metrics`` from one scan and one shuffle."""
-    rows = metric_rows(events, metrics, duration)
-    return (rows.groupBy("timestamp", "type", "id")
+                      duration: str = "1 hour", by: Sequence[str] = ()) -> DataFrame:
+    """Totals of every metric in ``metrics`` from one scan and one shuffle.
+
+    ``by`` adds grouping columns that are not output, such as the archive hour
+    a batch run read, so one pass gives the rows of several separate runs.
+    """
+    rows = metric_rows(events, metrics, duration, by)
+    return (rows.groupBy(*by, "timestamp", "type", "id")
             .agg(checked_sum(rows, "bytes").alias("value"))
             .select("timestamp", "id", "value", "type"))
