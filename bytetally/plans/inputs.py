@@ -59,3 +59,8 @@ def enriched_archive(spark: SparkSession, folder: str) -> DataFrame:
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages decoded as usage events, in batch."""
     return decode_events(messages(spark, folder))
+
+
+def enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages decoded in batch and joined to the users."""
+    return enrich(decoded_messages(spark, folder), users(spark, folder))
