@@ -12,9 +12,6 @@ from bytetally.functions.time import utc_hour_start
 # 1 / LAG_ACCURACY, well inside one percentile.
 LAG_ACCURACY = 10_000
 
-# Relative standard deviation of the distinct-user sketch; small groups are
-# counted almost exactly by its sparse form.
-ACTIVE_USERS_RSD = 0.01
 
 
 def event_lag_quantiles(messages: DataFrame, quantiles=(0.5, 0.95, 0.99)) -> DataFrame:
@@ -38,8 +35,16 @@ def event_lag_quantiles(messages: DataFrame, quantiles=(0.5, 0.95, 0.99)) -> Dat
 
 
 def active_users_per_antenna(enriched: DataFrame, duration: str = "1 hour") -> DataFrame:
-    """Estimated distinct user ids per window and antenna: ``timestamp, antenna_id, users``."""
+    """Distinct user ids per window and antenna: ``timestamp, antenna_id, users``.
+
+    The count is exact. Register sketches (HyperLogLog++ and the DataSketches
+    HLL) were off by one user in groups of 14 to 18 users, more than 5%, so the
+    job counts distinct ids instead: Spark first deduplicates
+    ``(window, antenna, id)`` with a partial aggregation, shuffles those
+    triples by all three columns (a hot antenna spreads over many tasks), then
+    counts per group.
+    """
     grouped = (enriched.where(F.col("timestamp").isNotNull())
                .groupBy(F.window("timestamp", duration).start.alias("timestamp"), "antenna_id")
-               .agg(F.approx_count_distinct("id", ACTIVE_USERS_RSD).alias("users")))
+               .agg(F.count_distinct("id").alias("users")))
     return grouped.select("timestamp", "antenna_id", F.col("users").cast("double").alias("users"))

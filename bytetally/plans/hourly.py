@@ -98,5 +98,5 @@ def users_over_quota(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_users_per_antenna_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct known users per antenna and UTC hour (HyperLogLog++ sketch)."""
+    """Distinct known users per antenna and UTC hour."""
     return active_users_per_antenna(inputs.enriched_archive(spark, folder))

@@ -210,3 +210,6 @@ def provision_user_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def user_metadata_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The whole user dimension, rows unchanged."""
     return inputs.users(spark, folder)
+
+
+USER_METADATA_SCAN_SQL = "SELECT * FROM user_metadata"
