@@ -1,6 +1,11 @@
 """Column expressions shared by batch and streaming jobs."""
 
-from bytetally.functions.decode import decode_payload, parse_payload, payload_is_valid
+from bytetally.functions.decode import (
+    decode_payload,
+    parse_payload,
+    payload_columns,
+    payload_is_valid,
+)
 from bytetally.functions.time import (
     to_utc_hour,
     utc_calendar_fields,
@@ -11,6 +16,7 @@ from bytetally.functions.time import (
 __all__ = [
     "decode_payload",
     "parse_payload",
+    "payload_columns",
     "payload_is_valid",
     "to_utc_hour",
     "utc_calendar_fields",

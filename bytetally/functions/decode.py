@@ -10,6 +10,11 @@ not a JSON object. Missing fields are null and extra fields are ignored.
 The JSON reader keeps converting the other fields when one field has the
 wrong type, so the corrupt-record column is requested alongside the fields
 and any row that sets it is nulled as a whole.
+
+The parse runs inside a one-element ``inline`` generator. Filters on the
+decoded fields (such as the ``id IS NOT NULL`` a join infers) then stay above
+the generator instead of being pushed below it with the parse copied into
+them, so each payload is parsed once.
 """
 
 from __future__ import annotations
@@ -36,10 +41,18 @@ def parse_payload(value: Column) -> Column:
     return F.from_json(value.cast("string"), PAYLOAD_SCHEMA, JSON_OPTIONS)
 
 
-def decode_payload(parsed: Column) -> list[Column]:
-    """The five event columns of a parsed payload, all null unless it fully decoded."""
-    decoded = parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
-    return [F.when(decoded, parsed[name]).alias(name) for name in EVENT_FIELDS]
+def payload_columns(value: Column) -> Column:
+    """Generator of the payload fields of ``value`` as columns, corrupt column included.
+
+    A null or empty value gives a row of nulls.
+    """
+    return F.inline(F.array(parse_payload(value)))
+
+
+def decode_payload() -> list[Column]:
+    """The five event columns from :func:`payload_columns`, all null unless fully decoded."""
+    decoded = F.col(CORRUPT_COLUMN).isNull()
+    return [F.when(decoded, F.col(name)).alias(name) for name in EVENT_FIELDS]
 
 
 def payload_is_valid(columns=EVENT_FIELDS) -> Column:

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.functions.decode import decode_payload, parse_payload, payload_is_valid
+from bytetally.functions.decode import decode_payload, payload_columns, payload_is_valid
 from bytetally.schemas import EVENT_FIELDS
 
-_PARSED = "_payload"
-
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """One usage event per message: ``timestamp, id, antenna_id, bytes, app``.
@@ -18,8 +16,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     gives a row of nulls; key, topic, partition, offset and the record
     timestamp are dropped.
     """
-    parsed = messages.select(parse_payload(F.col("value")).alias(_PARSED))
-    return parsed.select(*decode_payload(F.col(_PARSED)))
+    return messages.select(payload_columns(F.col("value"))).select(*decode_payload())
 
 
 def decode_with_status(messages: DataFrame) -> DataFrame:
@@ -29,12 +26,9 @@ def decode_with_status(messages: DataFrame) -> DataFrame:
     ``valid`` is false when no field decoded; ``raw`` is the value as UTF-8
     text (null for a null value), so bad records can be inspected or replayed.
     """
-    parsed = messages.select(
-        "partition", "offset",
-        F.col("value").cast("string").alias("raw"),
-        parse_payload(F.col("value")).alias(_PARSED),
-    )
-    decoded = parsed.select("partition", "offset", "raw", *decode_payload(F.col(_PARSED)))
+    parsed = messages.select("partition", "offset", F.col("value").cast("string").alias("raw"),
+                             payload_columns(F.col("value")))
+    decoded = parsed.select("partition", "offset", "raw", *decode_payload())
     return decoded.select("partition", "offset", payload_is_valid().alias("valid"),
                           "raw", *EVENT_FIELDS)
 

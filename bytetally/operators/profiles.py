@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.functions.decode import decode_payload, parse_payload
+from bytetally.functions.decode import decode_payload, payload_columns
 from bytetally.functions.time import utc_hour_start
 
 # Rank accuracy of the lag quantiles: the relative rank error is at most
 # 1 / LAG_ACCURACY, well inside one percentile.
-LAG_ACCURACY = 10_000
+LAG_ACCURACY = 1_000
 
 
 
@@ -21,8 +21,8 @@ def event_lag_quantiles(messages: DataFrame, quantiles=(0.5, 0.95, 0.99)) -> Dat
     fractions; negative lags are kept and every delivery counts.
     """
     parsed = messages.select(F.col("timestamp").alias("_record_time"),
-                             parse_payload(F.col("value")).alias("_p"))
-    decoded = parsed.select("_record_time", decode_payload(F.col("_p"))[0].alias("_event_time"))
+                             payload_columns(F.col("value")))
+    decoded = parsed.select("_record_time", decode_payload()[0].alias("_event_time"))
     lags = decoded.where(F.col("_event_time").isNotNull()).select(
         utc_hour_start(F.col("_event_time")).alias("timestamp"),
         ((F.unix_micros("_record_time") - F.unix_micros("_event_time")) / 1e6).alias("lag"),

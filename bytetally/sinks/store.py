@@ -11,10 +11,12 @@ Both stores offer the same operations, so jobs take either:
 - ``write_batch(spark, table, df, batch_id)`` appends one streaming
   micro-batch unless that batch id is already committed.
 
-Parquet tables with a ``timestamp`` are partitioned by its UTC hour
-(``hour_utc``), so replacing hours rewrites only those partitions with
-dynamic partition overwrite: each hour's files are moved into place at job
-commit, and readers never see a half-written hour. Streaming tables are
+Parquet tables with a ``timestamp`` are partitioned by its UTC day
+(``day_utc``), so replacing hours rewrites only the days holding them with
+dynamic partition overwrite: each day's files are moved into place at job
+commit, and readers never see a half-written hour. Rows are rebalanced by
+that column before a write, so each day gets a few files of the advisory
+size rather than one small file per task. Streaming tables are
 partitioned by ``batch_id``, which records every committed micro-batch with
 its rows.
 """
@@ -31,13 +33,13 @@ from bytetally.functions.time import utc_wall_clock
 from bytetally.operators.enrich import broadcast_if_small
 from bytetally.sources.jdbc import JdbcConnection, read_jdbc_table
 
-HOUR_PARTITION = "hour_utc"
+DAY_PARTITION = "day_utc"
 BATCH_COLUMN = "batch_id"
 
 
-def hour_partition(ts_column: str = "timestamp"):
-    """The ``hour_utc`` partition value: UTC ``yyyy-MM-dd-HH`` of the time."""
-    return F.date_format(utc_wall_clock(F.col(ts_column)), "yyyy-MM-dd-HH")
+def day_partition(ts_column: str = "timestamp"):
+    """The ``day_utc`` partition value: the UTC date ``yyyy-MM-dd`` of the time."""
+    return F.date_format(utc_wall_clock(F.col(ts_column)), "yyyy-MM-dd")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,11 +50,17 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` materialized in the shared checkpoint folder, cutting its lineage."""
-    from bytetally.session import shared_dir
+    """``df`` written once as Parquet under the shared folder and read back.
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing) and lets a later write replace or extend the tables ``df``
+    was computed from.
+    """
+    from bytetally.session import run_dir
+
+    path = run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -78,40 +86,42 @@ class ParquetStore:
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(self.path(table))
-        hidden = {HOUR_PARTITION, BATCH_COLUMN}
+        hidden = {DAY_PARTITION, BATCH_COLUMN}
         return df.select(*[c for c in df.columns if c not in hidden])
 
     def _layout(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         if BATCH_COLUMN in df.columns:
             return df, [BATCH_COLUMN]
         if "timestamp" in df.columns:
-            if HOUR_PARTITION not in df.columns:
-                df = df.withColumn(HOUR_PARTITION, hour_partition())
-            return df, [HOUR_PARTITION]
+            if DAY_PARTITION not in df.columns:
+                df = df.withColumn(DAY_PARTITION, day_partition())
+            return df, [DAY_PARTITION]
         return df, []
 
     def _writer(self, df: DataFrame, table: str):
         df, parts = self._layout(df)
-        writer = df.write
-        return writer.partitionBy(*parts) if parts else writer
+        if not parts:
+            return df.write
+        return df.hint("rebalance", *parts).write.partitionBy(*parts)
 
     def append(self, df: DataFrame, table: str) -> None:
         self._writer(df, table).mode("append").parquet(self.path(table))
 
     def replace_times(self, spark: SparkSession, table: str, fresh: DataFrame) -> None:
         cols = fresh.columns
-        fresh = _checkpointed(fresh.withColumn(HOUR_PARTITION, hour_partition()))
+        fresh = _checkpointed(fresh.withColumn(DAY_PARTITION, day_partition()))
         times = broadcast_if_small(fresh.select("timestamp").distinct())
-        hours = broadcast_if_small(fresh.select(HOUR_PARTITION).distinct())
+        hours = broadcast_if_small(fresh.select(DAY_PARTITION).distinct())
         if self.exists(spark, table):
             current = spark.read.parquet(self.path(table))
-            touched = current.join(hours, on=HOUR_PARTITION, how="left_semi")
+            touched = current.join(hours, on=DAY_PARTITION, how="left_semi")
             kept = touched.join(times, on="timestamp", how="left_anti")
-            content = _checkpointed(kept.select(*cols, HOUR_PARTITION).unionByName(fresh))
+            content = _checkpointed(kept.select(*cols, DAY_PARTITION).unionByName(fresh))
         else:
             content = fresh
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(HOUR_PARTITION).parquet(self.path(table)))
+        (content.hint("rebalance", DAY_PARTITION).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DAY_PARTITION).parquet(self.path(table)))
 
     def write_batch(self, spark: SparkSession, table: str, df: DataFrame, batch_id: int) -> bool:
         target = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
