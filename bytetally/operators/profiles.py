@@ -8,30 +8,40 @@ from pyspark.sql import functions as F
 from bytetally.functions.decode import decode_payload, payload_columns
 from bytetally.functions.time import utc_hour_start
 
-# Rank accuracy of the lag quantiles: the relative rank error is at most
-# 1 / LAG_ACCURACY, well inside one percentile.
-LAG_ACCURACY = 1_000
+# Size parameter of the KLL quantile sketches: the rank error is about 0.3%
+# at k = 2000, well inside one percentile.
+LAG_SKETCH_K = 2000
 
+# Sketches per hour before the final merge. Each hour is split into this many
+# groups by a hash of the record identity, so no single task merges the
+# partial sketches of a whole hour.
+LAG_SALT_BUCKETS = 64
 
 
 def event_lag_quantiles(messages: DataFrame, quantiles=(0.5, 0.95, 0.99)) -> DataFrame:
     """Per UTC hour of event time: ``timestamp, records, p50, p95, p99`` of arrival lag.
 
     Lag is the record timestamp minus the decoded event time, in seconds with
-    fractions; negative lags are kept and every delivery counts.
+    fractions; negative lags are kept and every delivery counts. Quantiles
+    come from KLL sketches built per (hour, bucket) and merged per hour.
     """
-    parsed = messages.select(F.col("timestamp").alias("_record_time"),
+    parsed = messages.select("partition", "offset", F.col("timestamp").alias("_record_time"),
                              payload_columns(F.col("value")))
-    decoded = parsed.select("_record_time", decode_payload()[0].alias("_event_time"))
+    decoded = parsed.select("partition", "offset", "_record_time",
+                            decode_payload()[0].alias("_event_time"))
     lags = decoded.where(F.col("_event_time").isNotNull()).select(
         utc_hour_start(F.col("_event_time")).alias("timestamp"),
+        F.pmod(F.xxhash64("partition", "offset"), F.lit(LAG_SALT_BUCKETS)).alias("_bucket"),
         ((F.unix_micros("_record_time") - F.unix_micros("_event_time")) / 1e6).alias("lag"),
     )
-    q = F.percentile_approx("lag", list(quantiles), LAG_ACCURACY)
-    grouped = lags.groupBy("timestamp").agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))
+    buckets = lags.groupBy("timestamp", "_bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("lag", LAG_SKETCH_K).alias("sketch"))
+    hours = buckets.groupBy("timestamp").agg(
+        F.sum("n").alias("records"), F.kll_merge_agg_double("sketch", LAG_SKETCH_K).alias("sketch"))
     names = [f"p{round(x * 100)}" for x in quantiles]
-    return grouped.select("timestamp", "records",
-                          *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+    return hours.select("timestamp", "records", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(n)
+        for q, n in zip(quantiles, names)])
 
 
 def active_users_per_antenna(enriched: DataFrame, duration: str = "1 hour") -> DataFrame:

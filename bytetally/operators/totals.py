@@ -82,3 +82,42 @@ def all_metric_totals(events: DataFrame, metrics: Sequence[tuple[str, str]] = HO
     return (rows.groupBy(*by, "timestamp", "type", "id")
             .agg(checked_sum(rows, "bytes").alias("value"))
             .select("timestamp", "id", "value", "type"))
+
+
+# Kind of the per-user usage rows that :func:`report_rows` adds beside the metrics.
+USAGE_KIND = "user_usage"
+
+
+def report_rows(events: DataFrame, metrics: Sequence[tuple[str, str]] = HOURLY_METRICS,
+                duration: str = "1 hour", by: Sequence[str] = ()) -> DataFrame:
+    """Metric totals and per-user usage of enriched ``events`` from one aggregation.
+
+    Each event is expanded into one row per metric, keyed ``(k1)`` by the
+    metric's key, plus one usage row keyed ``(k1, k2, k3) = (id, email,
+    quota)``; a single grouping by ``(by, window, kind, k1, k2, k3)`` then
+    yields every output of an hourly run, so the join and the shuffle happen
+    once. Split the result with :func:`split_report`.
+    """
+    kinds = [F.struct(F.col(key).cast("string").alias("k1"), F.lit(None).cast("string").alias("k2"),
+                      F.lit(None).cast("long").alias("k3"), F.lit(tag).alias("kind"))
+             for key, tag in metrics]
+    kinds.append(F.struct(F.col("id").cast("string").alias("k1"), F.col("email").alias("k2"),
+                          F.col("quota").cast("long").alias("k3"), F.lit(USAGE_KIND).alias("kind")))
+    rows = (events.where(F.col("timestamp").isNotNull())
+            .select(*by, F.window("timestamp", duration).start.alias("timestamp"), "bytes",
+                    F.inline(F.array(*kinds))))
+    return (rows.groupBy(*by, "timestamp", "kind", "k1", "k2", "k3")
+            .agg(checked_sum(rows, "bytes").alias("value")))
+
+
+def split_report(report: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(metric totals, users over quota)`` of :func:`report_rows` output.
+
+    Over-quota rows are the usage groups whose sum is strictly above the quota.
+    """
+    totals = report.where(F.col("kind") != USAGE_KIND).select(
+        "timestamp", F.col("k1").alias("id"), "value", F.col("kind").alias("type"))
+    over = report.where((F.col("kind") == USAGE_KIND) & (F.col("value") > F.col("k3"))).select(
+        F.col("k2").alias("email"), F.col("value").alias("usage"), F.col("k3").alias("quota"),
+        "timestamp")
+    return totals, over

@@ -5,6 +5,12 @@ once, appends the hourly totals per antenna, email and app to the hourly
 table and the over-quota rows to the quota table, and copies the hour's
 un-joined rows to the historical table.
 
+Totals and quota usage come from one aggregation over the joined rows (see
+:func:`~bytetally.operators.totals.report_rows`). Its result, bounded by the
+number of output groups rather than by the events, is written once to the
+shared folder and both appends read it, so no event-sized data is cached and
+a lost executor costs a re-read, not a recomputation.
+
 Several hours run as one distributed pass: the partition hour each row was
 read from is part of every grouping key, so the output is exactly the union
 of separate one-hour runs (a row filed under the wrong hour still counts in
@@ -15,16 +21,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bytetally.operators.enrich import enrich
-from bytetally.operators.quota import users_over_quota
-from bytetally.operators.totals import HOURLY_METRICS, all_metric_totals
+from bytetally.operators.totals import HOURLY_METRICS, report_rows, split_report
 from bytetally.schemas import PARTITION_COLUMNS, USER_SCHEMA
 from bytetally.sinks.appends import append_missing
 from bytetally.sinks.dimension import TableNames
 from bytetally.sinks.historical import write_historical
+from bytetally.sinks.store import _checkpointed
 from bytetally.sources.archive import partition_hour_filter, read_archive
 
 _RUN = list(PARTITION_COLUMNS)
@@ -36,24 +42,19 @@ def run_hours(spark: SparkSession, rows: DataFrame, users: DataFrame, store,
     """Run the batch layer over archive ``rows`` (one or several partition hours)."""
     filed = rows.where(partition_hour_key_present())
     narrowed = filed.select("timestamp", "id", "antenna_id", "bytes", "app", *_RUN)
-    enriched = enrich(narrowed, users).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        totals = all_metric_totals(enriched, HOURLY_METRICS, "1 hour", by=_RUN)
-        over = users_over_quota(enriched, "1 hour", by=_RUN)
-        if replay_safe:
-            append_missing(spark, store, names.bytes_hourly, totals)
-            append_missing(spark, store, names.quota, over)
-        else:
-            store.append(totals, names.bytes_hourly)
-            store.append(over, names.quota)
-    finally:
-        enriched.unpersist()
+    report = _checkpointed(report_rows(enrich(narrowed, users), HOURLY_METRICS, "1 hour", by=_RUN))
+    totals, over = split_report(report)
+    if replay_safe:
+        append_missing(spark, store, names.bytes_hourly, totals)
+        append_missing(spark, store, names.quota, over)
+    else:
+        store.append(totals, names.bytes_hourly)
+        store.append(over, names.quota)
     write_historical(filed, historical_path)
 
 
 def partition_hour_key_present():
-    from pyspark.sql import functions as F
-
+    """All four partition values are present: the row was filed under an hour."""
     cond = None
     for name in _RUN:
         c = F.col(name).isNotNull()

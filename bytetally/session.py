@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job session should carry. UI off for batch runs; AQE coalesces
-# shuffle partitions and splits skewed join partitions at run time.
+# shuffle partitions and splits skewed join partitions at run time; window
+# state of the speed layer lives in RocksDB, off the JVM heap, so millions of
+# open (window, user) groups fit.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

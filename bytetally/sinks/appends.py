@@ -23,11 +23,12 @@ def append_missing(spark: SparkSession, store, table: str, rows: DataFrame,
     """Append the rows of ``rows`` that outnumber equal rows already in ``table``.
 
     The difference is materialized in the shared checkpoint folder before the
-    write, so the write never reads the table it is adding to. Returns the
-    rows that were added.
+    write, so the write never reads the table it is adding to. A missing table
+    is created empty first. Returns the rows that were added.
     """
     rows = _checkpointed(rows)
-    existing = store.read(spark, table)
+    store.create(spark, table, rows.schema)
+    existing = store.read(spark, table, rows.schema)
     missing = _checkpointed(rows_to_add(rows, existing, time_column))
     store.append(missing, table)
     return missing

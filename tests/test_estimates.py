@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from bytetally.plans import hourly, inputs, reports
@@ -26,8 +28,9 @@ def test_active_users_within_five_percent(spark):
         assert abs(est - row["n"]) <= 0.05 * row["n"]
 
 
-def test_lag_quantiles_within_rank_band(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_lag_quantiles_within_rank_band(spark, scale):
+    folder = data_dir(scale)
     got = {r["timestamp"].replace(tzinfo=None): r for r in reports.event_lag_quantiles(spark, folder).collect()}
     sql = f"""
     SELECT to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour,
