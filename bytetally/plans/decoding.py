@@ -8,14 +8,15 @@ from bytetally.operators.calendar import with_calendar
 from bytetally.operators.decode import decode_events as decode, decode_with_status, split_valid
 from bytetally.plans import inputs
 from bytetally.session import run_dir
+from bytetally.sinks.store import _checkpointed
 
 # The payload rules in DuckDB: a whole-object parse, integer epoch seconds or
 # date text for the time, an integer for the bytes, else a row of nulls.
 # ``keep`` maps output names to message columns carried beside the fields.
 def decode_events_sql(keep: dict[str, str] | None = None) -> str:
     keep = keep or {}
-    carried = "".join(f", {expr} AS {name}" for name, expr in keep.items())
-    names = "".join(f", {name}" for name in keep)
+    carried = "".join(f', {expr} AS "{name}"' for name, expr in keep.items())
+    names = "".join(f', "{name}"' for name in keep)
     return f"""
 WITH obj AS (
   SELECT CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
@@ -77,8 +78,10 @@ def decode_quarantine(spark: SparkSession, folder: str, quarantine_path: str | N
     Records that do not decode are written with their identity and raw text to
     ``quarantine_path`` (a fresh run folder by default) for inspection or
     replay; the returned frame holds every record with its ``valid`` flag.
+    The messages are decoded once: the decoded records are staged in the
+    shared folder and both outputs read them.
     """
-    status = decode_with_status(inputs.messages(spark, folder))
+    status = _checkpointed(decode_with_status(inputs.messages(spark, folder)))
     path = quarantine_path or run_dir(spark, "quarantine")
     _, invalid = split_valid(status)
     invalid.write.mode("append").parquet(path)

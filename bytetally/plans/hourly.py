@@ -54,6 +54,13 @@ HAVING sum(bytes) > quota
 
 ENRICH_EVENTS_BATCH_SQL = ENRICHED_ARCHIVE_SQL
 
+ACTIVE_USERS_PER_ANTENNA_HOUR_SQL = f"""
+SELECT {_bucket(3600)} AS "timestamp", antenna_id, CAST(count(DISTINCT id) AS DOUBLE) AS users
+FROM ({ENRICHED_ARCHIVE_SQL}) enriched
+WHERE "timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
 
 def enrich_events_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Archived events joined to their user rows (nine event columns, then name, email, quota)."""

@@ -17,6 +17,7 @@ JOBS = [
     (hourly.five_minute_bytes, hourly.FIVE_MINUTE_BYTES_SQL),
     (hourly.users_over_quota, hourly.USERS_OVER_QUOTA_SQL),
     (hourly.enrich_events_batch, hourly.ENRICH_EVENTS_BATCH_SQL),
+    (hourly.active_users_per_antenna_hour, hourly.ACTIVE_USERS_PER_ANTENNA_HOUR_SQL),
     (reports.unknown_user_events, reports.UNKNOWN_USER_EVENTS_SQL),
     (reports.duplicate_user_ids, reports.DUPLICATE_USER_IDS_SQL),
     (reports.shared_email_users, reports.SHARED_EMAIL_USERS_SQL),
@@ -54,3 +55,15 @@ JOBS = [
 def test_job_matches_reference_sql(spark, job, sql, scale):
     folder = data_dir(scale) if scale != "odd" else data_dir("odd")
     assert_same_rows(job(spark, folder), folder, sql) >= 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_fields_match_decoding(spark, scale):
+    folder = data_dir(scale)
+    status = decoding.decode_quarantine(spark, folder).drop("raw")
+    sql = f"""
+    SELECT "partition", "offset", ("timestamp" IS NOT NULL OR id IS NOT NULL OR antenna_id IS NOT NULL
+            OR bytes IS NOT NULL OR app IS NOT NULL) AS valid, "timestamp", id, antenna_id, bytes, app
+    FROM ({decoding.decode_events_sql({"partition": '"partition"', "offset": '"offset"'})}) d
+    """
+    assert_same_rows(status, folder, sql)

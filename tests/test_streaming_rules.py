@@ -86,3 +86,20 @@ def test_speed_layer_archives_everything_and_restarts(spark):
            for r in store.read(spark, "bytes", METRIC_SCHEMA).collect()]
     assert sorted(got) == [(0, "a1", 1, "antenna_total_bytes"), (0, "chat", 1, "app_total_bytes"),
                            (0, "u1", 1, "user_total_bytes")]
+
+
+def test_speed_layer_quarantines_undecodable_records(spark):
+    root = tempfile.mkdtemp(prefix="run-quarantine-")
+    source = os.path.join(root, "source")
+    store = ParquetStore(os.path.join(root, "tables"))
+    paths = SpeedLayerPaths(os.path.join(root, "storage"), os.path.join(root, "checkpoints"))
+    users = spark.createDataFrame([("u1", "one", "a@example.com", 100)], USER_SCHEMA)
+    _append_messages(spark, source, [(_at(0), "u1", 1)], 0)
+    # Made-up undecodable records for the test.
+    bad = [(None, b"not json", "usage-events", 0, 1, _at(0), 0),
+           (None, None, "usage-events", 0, 2, _at(0), 0)]
+    spark.createDataFrame(bad, MESSAGE_SCHEMA).write.mode("append").parquet(source)
+    run_speed_layer(spark, read_message_files(spark, source), users, store, paths, quarantine=True)
+    assert spark.read.parquet(os.path.join(root, "storage", "data")).count() == 1
+    quarantined = spark.read.parquet(paths.quarantine).collect()
+    assert sorted((r["offset"], r["raw"]) for r in quarantined) == [(1, "not json"), (2, None)]
