@@ -21,7 +21,7 @@ from bytetally.operators.totals import SPEED_METRICS
 from bytetally.sinks.dimension import TableNames
 from bytetally.streaming.archive import start_archive
 from bytetally.streaming.metrics import stream_totals
-from bytetally.streaming.runs import await_all, start_file_sink, trigger_options
+from bytetally.streaming.runs import await_all, start_file_sink, state_partitions, trigger_options
 from bytetally.streaming.sinks import BatchIdWriter
 
 
@@ -43,19 +43,25 @@ class SpeedLayerPaths:
 
 def start_metrics(decoded: DataFrame, users: DataFrame, store, checkpoint: str,
                   table: str = TableNames().bytes, metrics=SPEED_METRICS,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Start the metric query: join, watermark, 5-minute totals, batch-id-checked sink."""
+                  trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Start the metric query: join, watermark, 5-minute totals, batch-id-checked sink.
+
+    ``partitions`` sets the number of state partitions on the query's first
+    start (see :func:`~bytetally.streaming.runs.state_partitions`).
+    """
     totals = stream_totals(enrich(decoded, users), metrics)
-    return (totals.writeStream.outputMode("append")
-            .foreachBatch(BatchIdWriter(store, table))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger_options(trigger))
-            .start())
+    writer = (totals.writeStream.outputMode("append")
+              .foreachBatch(BatchIdWriter(store, table))
+              .option("checkpointLocation", checkpoint)
+              .trigger(**trigger_options(trigger)))
+    with state_partitions(decoded.sparkSession, partitions):
+        return writer.start()
 
 
 def start_speed_layer(spark: SparkSession, messages: DataFrame, users: DataFrame, store,
                       paths: SpeedLayerPaths, names: TableNames = TableNames(),
-                      trigger: dict | None = None, quarantine: bool = False) -> list[StreamingQuery]:
+                      trigger: dict | None = None, quarantine: bool = False,
+                      partitions: int | None = None) -> list[StreamingQuery]:
     """Start the archive and metric queries over the message stream ``messages``.
 
     ``messages`` comes from :func:`bytetally.sources.messages.read_kafka_messages`
@@ -75,12 +81,17 @@ def start_speed_layer(spark: SparkSession, messages: DataFrame, users: DataFrame
         archived = decode_events(messages)
     queries.append(start_archive(archived, paths.storage_root, trigger))
     queries.append(start_metrics(decode_events(messages), users, store, paths.metrics_checkpoint,
-                                 names.bytes, SPEED_METRICS, trigger))
+                                 names.bytes, SPEED_METRICS, trigger, partitions))
     return queries
 
 
 def run_speed_layer(spark: SparkSession, messages: DataFrame, users: DataFrame, store,
                     paths: SpeedLayerPaths, names: TableNames = TableNames(),
-                    quarantine: bool = False) -> None:
-    """Drain the available messages through the speed layer, then stop."""
-    await_all(start_speed_layer(spark, messages, users, store, paths, names, None, quarantine))
+                    quarantine: bool = False, partitions: int | None = None) -> None:
+    """Drain the available messages through the speed layer, then stop.
+
+    ``partitions`` defaults to the cluster's task slots.
+    """
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    await_all(start_speed_layer(spark, messages, users, store, paths, names, None, quarantine,
+                                partitions))

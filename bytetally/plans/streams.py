@@ -103,7 +103,8 @@ def _stream_metrics(spark: SparkSession, folder: str, metrics) -> DataFrame:
     root = run_dir(spark, "metrics")
     store = ParquetStore(f"{root}/tables")
     query = start_metrics(decode_events(message_stream(spark, folder)), inputs.users(spark, folder),
-                          store, f"{root}/checkpoint", NAMES.bytes, metrics)
+                          store, f"{root}/checkpoint", NAMES.bytes, metrics,
+                          partitions=spark.sparkContext.defaultParallelism)
     await_all([query])
     return store.read(spark, NAMES.bytes, METRIC_SCHEMA)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import contextlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -41,3 +43,25 @@ def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = Non
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start stateful queries inside this block with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions (the shuffle
+    partitions) in its checkpoint when it first starts; restarts keep it.
+    Sizing it to the cluster's task slots, rather than the session's batch
+    setting, keeps every micro-batch from touching hundreds of near-empty state
+    stores. The session setting is restored on exit; ``None`` leaves it alone.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
