@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,21 +29,37 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
 
 
 def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
-    try:
-        for q in queries:
-            if timeout_seconds is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout_seconds)
-    except Exception:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait until every query has stopped; the first failure stops the others.
+
+    Waits on whichever query ends first (the session's query manager), so a
+    failed metric query is noticed while the archive query is still running.
+    With ``timeout_seconds`` the wait gives up after that long and leaves the
+    queries running.
+    """
+    if not queries:
+        return
+    manager = SparkSession.active().streams
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    while True:
+        failed = [q for q in queries if q.exception() is not None]
+        if failed:
+            for q in queries:
+                if q.isActive:
+                    q.stop()
+            raise failed[0].exception()
+        if not any(q.isActive for q in queries):
+            return
+        if deadline is not None and time.monotonic() >= deadline:
+            return
+        manager.resetTerminated()
+        if any(not q.isActive for q in queries):
+            wait = 1.0
+        else:
+            wait = 10.0 if deadline is None else max(0.1, min(10.0, deadline - time.monotonic()))
+        try:
+            manager.awaitAnyTermination(wait)
+        except Exception:
+            pass
 
 
 @contextlib.contextmanager

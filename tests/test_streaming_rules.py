@@ -103,3 +103,22 @@ def test_speed_layer_quarantines_undecodable_records(spark):
     assert spark.read.parquet(os.path.join(root, "storage", "data")).count() == 1
     quarantined = spark.read.parquet(paths.quarantine).collect()
     assert sorted((r["offset"], r["raw"]) for r in quarantined) == [(1, "not json"), (2, None)]
+
+
+def test_failed_query_stops_the_others(spark):
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="run-fail-")
+    healthy = (spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+               .writeStream.format("noop").option("checkpointLocation", f"{root}/a").start())
+    failing = (spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+               .select(F.when(F.col("value") > 3, F.raise_error(F.lit("made-up failure")))
+                       .otherwise(F.col("value")).alias("v"))
+               .writeStream.format("noop").option("checkpointLocation", f"{root}/b").start())
+    try:
+        await_all([healthy, failing], timeout_seconds=120)
+    except Exception as err:
+        assert "made-up failure" in str(err)
+    else:
+        raise AssertionError("the failure was not raised")
+    assert not healthy.isActive
