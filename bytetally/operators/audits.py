@@ -59,8 +59,22 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 
     Columns: ``value, copies, first_offset, last_offset, first_seen,
     last_seen``. Null values are left out; empty values form one group.
+
+    Most payloads occur once, so shuffling every payload to group it would
+    move the whole topic. The records are first counted by a 64-bit hash and
+    length of the value (a shuffle of a few bytes per record, folded before
+    the exchange); only records whose hash occurs twice or more are grouped by
+    their exact bytes, so hash collisions cannot merge different payloads.
+    The repeated hashes are the output of a shuffle stage, so adaptive
+    execution knows their exact size and broadcasts them only when small.
     """
-    grouped = messages.where(F.col("value").isNotNull()).groupBy("value").agg(
+    present = messages.where(F.col("value").isNotNull()).select(
+        "value", "offset", "timestamp",
+        F.xxhash64("value").alias("_h"), F.length("value").alias("_n"))
+    repeated = (present.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c"))
+                .where(F.col("_c") >= 2).select("_h", "_n"))
+    candidates = present.join(repeated, on=["_h", "_n"], how="left_semi")
+    grouped = candidates.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
