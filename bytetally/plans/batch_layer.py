@@ -30,7 +30,7 @@ from bytetally.schemas import PARTITION_COLUMNS, USER_SCHEMA
 from bytetally.sinks.appends import append_missing
 from bytetally.sinks.dimension import TableNames
 from bytetally.sinks.historical import write_historical
-from bytetally.sinks.store import _checkpointed
+from bytetally.sinks.store import stage
 from bytetally.sources.archive import partition_hour_filter, read_archive
 
 _RUN = list(PARTITION_COLUMNS)
@@ -42,7 +42,7 @@ def run_hours(spark: SparkSession, rows: DataFrame, users: DataFrame, store,
     """Run the batch layer over archive ``rows`` (one or several partition hours)."""
     filed = rows.where(partition_hour_key_present())
     narrowed = filed.select("timestamp", "id", "antenna_id", "bytes", "app", *_RUN)
-    report = _checkpointed(report_rows(enrich(narrowed, users), HOURLY_METRICS, "1 hour", by=_RUN))
+    report = stage(report_rows(enrich(narrowed, users), HOURLY_METRICS, "1 hour", by=_RUN))
     totals, over = split_report(report)
     if replay_safe:
         append_missing(spark, store, names.bytes_hourly, totals)

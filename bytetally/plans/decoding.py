@@ -8,7 +8,7 @@ from bytetally.operators.calendar import with_calendar
 from bytetally.operators.decode import decode_events as decode, decode_with_status, split_valid
 from bytetally.plans import inputs
 from bytetally.session import run_dir
-from bytetally.sinks.store import _checkpointed
+from bytetally.sinks.store import stage
 
 # The payload rules in DuckDB: a whole-object parse, integer epoch seconds or
 # date text for the time, an integer for the bytes, else a row of nulls.
@@ -81,7 +81,7 @@ def decode_quarantine(spark: SparkSession, folder: str, quarantine_path: str | N
     The messages are decoded once: the decoded records are staged in the
     shared folder and both outputs read them.
     """
-    status = _checkpointed(decode_with_status(inputs.messages(spark, folder)))
+    status = stage(decode_with_status(inputs.messages(spark, folder)))
     path = quarantine_path or run_dir(spark, "quarantine")
     _, invalid = split_valid(status)
     invalid.write.mode("append").parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bytetally.operators.multiset import rows_to_add
-from bytetally.sinks.store import _checkpointed
+from bytetally.sinks.store import stage
 
 
 def append_rows(store, table: str, rows: DataFrame) -> None:
@@ -26,10 +26,10 @@ def append_missing(spark: SparkSession, store, table: str, rows: DataFrame,
     write, so the write never reads the table it is adding to. A missing table
     is created empty first. Returns the rows that were added.
     """
-    rows = _checkpointed(rows)
+    rows = stage(rows)
     store.create(spark, table, rows.schema)
     existing = store.read(spark, table, rows.schema)
-    missing = _checkpointed(rows_to_add(rows, existing, time_column))
+    missing = stage(rows_to_add(rows, existing, time_column))
     store.append(missing, table)
     return missing
 

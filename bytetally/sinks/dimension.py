@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bytetally.operators.enrich import broadcast_if_small
 from bytetally.schemas import METRIC_SCHEMA, QUOTA_SCHEMA, USER_SCHEMA
-from bytetally.sinks.store import _checkpointed
+from bytetally.sinks.store import stage
 
 REJECT_NULL_ID = "null id"
 REJECT_CONFLICT = "id with differing rows"
@@ -64,7 +64,7 @@ def load_users(spark: SparkSession, store, batch: DataFrame, quarantine_table: s
     create_tables(spark, store, names)
     accepted, rejected = check_new_users(batch)
     existing = store.read(spark, names.users, USER_SCHEMA).select("id").where(F.col("id").isNotNull())
-    fresh = _checkpointed(accepted.join(broadcast_if_small(existing), on="id", how="left_anti"))
+    fresh = stage(accepted.join(broadcast_if_small(existing), on="id", how="left_anti"))
     store.append(fresh, names.users)
     store.append(rejected, quarantine_table)
     return fresh

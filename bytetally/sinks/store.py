@@ -49,7 +49,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 
     This cuts the lineage (a lost executor re-reads the files instead of
@@ -109,14 +109,14 @@ class ParquetStore:
 
     def replace_times(self, spark: SparkSession, table: str, fresh: DataFrame) -> None:
         cols = fresh.columns
-        fresh = _checkpointed(fresh.withColumn(DAY_PARTITION, day_partition()))
+        fresh = stage(fresh.withColumn(DAY_PARTITION, day_partition()))
         times = broadcast_if_small(fresh.select("timestamp").distinct())
         hours = broadcast_if_small(fresh.select(DAY_PARTITION).distinct())
         if self.exists(spark, table):
             current = spark.read.parquet(self.path(table))
             touched = current.join(hours, on=DAY_PARTITION, how="left_semi")
             kept = touched.join(times, on="timestamp", how="left_anti")
-            content = _checkpointed(kept.select(*cols, DAY_PARTITION).unionByName(fresh))
+            content = stage(kept.select(*cols, DAY_PARTITION).unionByName(fresh))
         else:
             content = fresh
         (content.hint("rebalance", DAY_PARTITION).write.mode("overwrite")
