@@ -2,7 +2,7 @@
 
 Each job joins the archive to the users once and aggregates; the SQL
 constants state the same results for DuckDB over tables registered under
-their names and serve as the tests' reference.
+their names, and the tests compare the jobs with them.
 """
 
 from __future__ import annotations

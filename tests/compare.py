@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB reference queries."""
+"""Multiset comparison of Spark results with DuckDB statements of the expected rows."""
 
 from __future__ import annotations
 

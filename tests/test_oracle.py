@@ -52,7 +52,7 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, job, sql, scale):
+def test_job_matches_expected_sql(spark, job, sql, scale):
     folder = data_dir(scale) if scale != "odd" else data_dir("odd")
     assert_same_rows(job(spark, folder), folder, sql) >= 0
 
