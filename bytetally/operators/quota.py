@@ -24,3 +24,19 @@ def users_over_quota(enriched: DataFrame, duration: str = "1 hour",
                .agg(checked_sum(enriched, "bytes").alias("usage")))
     return (grouped.where(F.col("usage") > F.col("quota"))
             .select("email", "usage", "quota", F.col("w.start").alias("timestamp")))
+
+
+def quota_usage(enriched: DataFrame, duration: str = "1 hour") -> DataFrame:
+    """Usage against quota for every user and window with traffic.
+
+    Columns: ``timestamp, id, email, usage, quota, share`` where ``share`` is
+    usage divided by quota (null for a null or zero quota or a null usage).
+    Groups are those of :func:`users_over_quota`, so the rows with
+    ``usage > quota`` are exactly its report.
+    """
+    grouped = (enriched.where(F.col("timestamp").isNotNull())
+               .groupBy("id", "email", "quota", F.window("timestamp", duration).alias("w"))
+               .agg(checked_sum(enriched, "bytes").alias("usage")))
+    share = F.when(F.col("quota") != 0, F.col("usage") / F.col("quota"))
+    return grouped.select(F.col("w.start").alias("timestamp"), "id", "email", "usage", "quota",
+                          share.cast("double").alias("share"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bytetally.operators.profiles import active_users_per_antenna
+from bytetally.operators.quota import quota_usage
 from bytetally.operators.quota import users_over_quota as over_quota
 from bytetally.operators.totals import HOURLY_METRICS, SPEED_METRICS, all_metric_totals
 from bytetally.plans import inputs
@@ -54,6 +55,14 @@ HAVING sum(bytes) > quota
 
 ENRICH_EVENTS_BATCH_SQL = ENRICHED_ARCHIVE_SQL
 
+HOURLY_QUOTA_USAGE_SQL = f"""
+SELECT hour_start AS "timestamp", id, email, CAST(sum(bytes) AS BIGINT) AS usage, quota,
+       CASE WHEN quota <> 0 THEN CAST(sum(bytes) AS DOUBLE) / quota END AS share
+FROM (SELECT *, {_bucket(3600)} AS hour_start FROM ({ENRICHED_ARCHIVE_SQL}) e
+      WHERE "timestamp" IS NOT NULL) enriched
+GROUP BY id, email, quota, hour_start
+"""
+
 ACTIVE_USERS_PER_ANTENNA_HOUR_SQL = f"""
 SELECT {_bucket(3600)} AS "timestamp", antenna_id, CAST(count(DISTINCT id) AS DOUBLE) AS users
 FROM ({ENRICHED_ARCHIVE_SQL}) enriched
@@ -107,3 +116,8 @@ def users_over_quota(spark: SparkSession, folder: str) -> DataFrame:
 def active_users_per_antenna_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct known users per antenna and UTC hour."""
     return active_users_per_antenna(inputs.enriched_archive(spark, folder))
+
+
+def hourly_quota_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and UTC hour with traffic: usage, quota and the share of the quota used."""
+    return quota_usage(inputs.enriched_archive(spark, folder))

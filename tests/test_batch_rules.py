@@ -93,3 +93,15 @@ def test_overflow_fails_instead_of_wrapping(spark):
         assert "overflow" in str(err).lower() or "ARITHMETIC" in str(err)
     else:
         raise AssertionError("overflow was not reported")
+
+
+def test_quota_usage_contains_the_breaches(spark):
+    from bytetally.operators.quota import quota_usage
+
+    enriched = enrich(fixtures.events(spark), fixtures.users(spark))
+    usage = quota_usage(enriched)
+    breaches = usage.where(F.col("usage") > F.col("quota")).select("email", "usage", "quota", "timestamp")
+    assert sorted(tuple(r) for r in breaches.collect()) == sorted(
+        tuple(r) for r in users_over_quota(enriched).collect())
+    shares = {(r["id"], r["timestamp"].hour): r["share"] for r in usage.collect()}
+    assert shares[("u2", 10)] == 1.0 and shares[("u5", 10)] is None

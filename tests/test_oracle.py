@@ -16,6 +16,7 @@ JOBS = [
     (hourly.hourly_all_metrics, hourly.HOURLY_ALL_METRICS_SQL),
     (hourly.five_minute_bytes, hourly.FIVE_MINUTE_BYTES_SQL),
     (hourly.users_over_quota, hourly.USERS_OVER_QUOTA_SQL),
+    (hourly.hourly_quota_usage, hourly.HOURLY_QUOTA_USAGE_SQL),
     (hourly.enrich_events_batch, hourly.ENRICH_EVENTS_BATCH_SQL),
     (hourly.active_users_per_antenna_hour, hourly.ACTIVE_USERS_PER_ANTENNA_HOUR_SQL),
     (reports.unknown_user_events, reports.UNKNOWN_USER_EVENTS_SQL),
