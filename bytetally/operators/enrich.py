@@ -17,8 +17,9 @@ from bytetally.schemas import ENRICHED_COLUMNS
 
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# Per-row overhead assumed for hashed broadcast rows, on top of the data.
-_ROW_OVERHEAD_BYTES = 32
+# Per-row overhead assumed for hashed broadcast rows (row header, fixed-width
+# slots, hash-table entry), on top of the data.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def measured_bytes(df: DataFrame) -> int:
