@@ -64,11 +64,3 @@ def select_hours(archive: DataFrame, first: dt.datetime | str | None = None,
         cond = cond & (key >= value if op == "ge" else key <= value)
     return archive.where(cond)
 
-
-def archived_hours(archive: DataFrame) -> DataFrame:
-    """Distinct non-null partition hours of the archive as ``year, month, day, hour``."""
-    cols = ["year", "month", "day", "hour"]
-    return archive.select(*cols).where(
-        F.col("year").isNotNull() & F.col("month").isNotNull()
-        & F.col("day").isNotNull() & F.col("hour").isNotNull()
-    ).distinct()

@@ -98,3 +98,16 @@ def test_archive_schema_read_back(spark):
     df = read_archive(spark, path)
     assert df.schema == ARCHIVE_SCHEMA
     assert df.where("year IS NULL").count() == 1
+
+
+def test_archive_range_uses_partition_values_only(spark):
+    from bytetally.sources.archive import select_hours
+
+    rows = fixtures.archive(spark).collect()
+    # Made-up misfiled row for the test: its time is in hour 11 but it is filed under hour 10.
+    misfiled = [(rows[0]["timestamp"].replace(hour=11), "u1", "a1", 1, "chat", 2024, 1, 1, 10)]
+    archive = fixtures.archive(spark).unionByName(spark.createDataFrame(misfiled, ARCHIVE_SCHEMA))
+    assert select_hours(archive, "2024-01-01T10:00:00Z", "2024-01-01T10:59:00Z").count() == 11
+    assert select_hours(archive, "2024-01-01T11:00:00Z").count() == 1
+    assert select_hours(archive, None, "2024-01-01T10:00:00+00:00").count() == 11
+    assert select_hours(archive).count() == 13
