@@ -94,7 +94,8 @@ def main(argv=None) -> None:
         batch_layer.backfill(spark, args.archive, args.historical, store, names, users=users)
     else:
         if args.brokers:
-            messages = read_kafka_messages(spark, args.brokers, args.topic, args.starting_offsets)
+            messages = read_kafka_messages(spark, args.brokers, args.topic, args.starting_offsets,
+                                           min_partitions=spark.sparkContext.defaultParallelism)
         else:
             messages = read_message_files(spark, args.messages)
         paths = SpeedLayerPaths(args.storage, args.checkpoints)

@@ -15,6 +15,7 @@ from bytetally.schemas import MESSAGE_SCHEMA
 def kafka_options(brokers: str, topic: str, starting_offsets: str = "latest",
                   fail_on_data_loss: bool = False,
                   max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> dict[str, str]:
     """Reader options for subscribing to ``topic`` on ``brokers``.
 
@@ -22,6 +23,10 @@ def kafka_options(brokers: str, topic: str, starting_offsets: str = "latest",
     resume from the checkpoint. Use ``"earliest"`` to read records already on
     the topic. With ``fail_on_data_loss`` off, offsets removed by retention
     before they were read are skipped instead of failing the query.
+    ``min_partitions`` splits each micro-batch's offset ranges into at least
+    that many tasks: a topic has few partitions (twelve for usage events), and
+    without it payload parsing would run on that many cores however large the
+    cluster. ``max_offsets_per_trigger`` bounds a micro-batch after downtime.
     """
     options = {
         "kafka.bootstrap.servers": brokers,
@@ -31,6 +36,8 @@ def kafka_options(brokers: str, topic: str, starting_offsets: str = "latest",
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     options.update(extra or {})
     return options
 

@@ -40,3 +40,9 @@ def test_jdbc_options_split_reads_and_hide_secrets():
     assert opts["numPartitions"] == "16" and opts["partitionColumn"] == "quota"
     assert "not-a-real-secret" not in repr(conn)
     assert "postgresql" not in repr(conn)
+
+
+def test_kafka_options_split_micro_batches():
+    opts = kafka_options("broker-1:9092", "usage-events", min_partitions=4000,
+                         max_offsets_per_trigger=10_000_000)
+    assert opts["minPartitions"] == "4000" and opts["maxOffsetsPerTrigger"] == "10000000"
