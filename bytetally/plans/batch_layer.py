@@ -83,3 +83,17 @@ def backfill(spark: SparkSession, archive_path: str, historical_path: str, store
     if users is None:
         users = store.read(spark, names.users, USER_SCHEMA)
     run_hours(spark, read_archive(spark, archive_path), users, store, historical_path, names)
+
+
+def storage_paths(storage_root: str) -> tuple[str, str]:
+    """``(archive, historical)`` folders kept under one storage root."""
+    root = storage_root.rstrip("/")
+    return f"{root}/data", f"{root}/historical"
+
+
+def run_hour_in(spark: SparkSession, hour: dt.datetime | str, storage_root: str, store,
+                names: TableNames = TableNames(), users: DataFrame | None = None,
+                replay_safe: bool = False) -> None:
+    """Run one hour with the archive in ``<storage_root>/data`` and the copy in ``/historical``."""
+    archive, historical = storage_paths(storage_root)
+    run_hour(spark, hour, archive, historical, store, names, users, replay_safe)

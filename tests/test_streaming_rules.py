@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
 
 from bytetally.operators.decode import decode_events
@@ -122,3 +123,22 @@ def test_failed_query_stops_the_others(spark):
     else:
         raise AssertionError("the failure was not raised")
     assert not healthy.isActive
+
+
+def test_archive_readers_ignore_uncommitted_files(spark):
+    root = tempfile.mkdtemp(prefix="run-uncommitted-")
+    source = os.path.join(root, "source")
+    _append_messages(spark, source, [(_at(0), "u1", 1), (_at(1), "u2", 2)], 0)
+    from bytetally.streaming.archive import start_archive
+
+    await_all([start_archive(decode_events(read_message_files(spark, source)), f"{root}/archive")])
+    data = f"{root}/archive/data"
+    # Made-up leftover of an interrupted batch: a file the sink never committed.
+    leftover = spark.read.parquet(data).limit(1)
+    leftover.write.mode("overwrite").parquet(f"{root}/leftover")
+    stray = [f for f in os.listdir(f"{root}/leftover") if f.endswith(".parquet")][0]
+    shutil.copyfile(f"{root}/leftover/{stray}", f"{data}/year=2024/month=1/day=1/hour=10/{stray}")
+    assert spark.read.parquet(data).count() == 2
+    _append_messages(spark, source, [(_at(2), "u1", 3)], 2)
+    await_all([start_archive(decode_events(read_message_files(spark, source)), f"{root}/archive")])
+    assert spark.read.parquet(data).count() == 3
