@@ -6,6 +6,13 @@ events to the users and publishes closed 5-minute totals per antenna, user id
 and app to the ``bytes`` table through a batch-id-checked sink. Both keep a
 checkpoint, so a stopped layer resumes without loss or duplicates, and open
 window state survives a restart.
+
+The user dimension is joined as a static table: a JDBC dimension is queried
+again for every micro-batch, so users added while the stream runs are
+matched from the next batch on. A Parquet dimension's file list is fixed
+when the query starts; to follow a growing Parquet dimension without a
+restart, enrich in ``foreachBatch`` with
+:class:`~bytetally.streaming.sinks.EnrichingWriter`, which reads it afresh.
 """
 
 from __future__ import annotations

@@ -154,8 +154,7 @@ class JdbcStore:
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").jdbc(self.conn.url, table, properties=self._props())
 
-    def _execute(self, spark: SparkSession, statements: list[str]) -> None:
-        """Run ``statements`` in one database transaction from the driver."""
+    def _connect(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for key, value in self._props().items():
@@ -163,7 +162,24 @@ class JdbcStore:
                 props.setProperty(key, value)
         if "driver" in self.conn.properties:
             jvm.java.lang.Class.forName(self.conn.properties["driver"])
-        connection = jvm.java.sql.DriverManager.getConnection(self.conn.url, props)
+        return jvm.java.sql.DriverManager.getConnection(self.conn.url, props)
+
+    def exists(self, spark: SparkSession, table: str) -> bool:
+        """Whether ``table`` exists, from the database's own catalog."""
+        connection = self._connect(spark)
+        try:
+            meta = connection.getMetaData()
+            for name in {table, table.lower(), table.upper()}:
+                found = meta.getTables(None, None, name, None)
+                if found.next():
+                    return True
+            return False
+        finally:
+            connection.close()
+
+    def _execute(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run ``statements`` in one database transaction from the driver."""
+        connection = self._connect(spark)
         try:
             connection.setAutoCommit(False)
             statement = connection.createStatement()
@@ -186,6 +202,9 @@ class JdbcStore:
         ])
 
     def write_batch(self, spark: SparkSession, table: str, df: DataFrame, batch_id: int) -> bool:
+        if not self.exists(spark, table):
+            self.append(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table)
+            return True
         probe = (spark.read.format("jdbc").options(**self._props())
                  .option("url", self.conn.url)
                  .option("query", f"SELECT 1 AS present FROM {table} WHERE {BATCH_COLUMN} = {int(batch_id)}")

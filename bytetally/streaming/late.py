@@ -29,7 +29,11 @@ _MARK_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampType())]
 
 
 class LateRowsWriter:
-    """``foreachBatch`` callable appending each micro-batch's late rows to ``table``."""
+    """``foreachBatch`` callable appending each micro-batch's late rows to ``table``.
+
+    ``store`` is a :class:`~bytetally.sinks.store.ParquetStore`; the marks
+    table is read from its folder.
+    """
 
     def __init__(self, store, table: str, marks_table: str, duration: str = WINDOW,
                  delay: str = WATERMARK_DELAY):
