@@ -45,8 +45,8 @@ def run_hours(spark: SparkSession, rows: DataFrame, users: DataFrame, store,
     report = stage(report_rows(enrich(narrowed, users), HOURLY_METRICS, "1 hour", by=_RUN))
     totals, over = split_report(report)
     if replay_safe:
-        append_missing(spark, store, names.bytes_hourly, totals)
-        append_missing(spark, store, names.quota, over)
+        append_missing(spark, store, names.bytes_hourly, totals, staged=True)
+        append_missing(spark, store, names.quota, over, staged=True)
     else:
         store.append(totals, names.bytes_hourly)
         store.append(over, names.quota)

@@ -19,14 +19,16 @@ def append_rows(store, table: str, rows: DataFrame) -> None:
 
 
 def append_missing(spark: SparkSession, store, table: str, rows: DataFrame,
-                   time_column: str | None = "timestamp") -> DataFrame:
+                   time_column: str | None = "timestamp", staged: bool = False) -> DataFrame:
     """Append the rows of ``rows`` that outnumber equal rows already in ``table``.
 
     The difference is materialized in the shared checkpoint folder before the
     write, so the write never reads the table it is adding to. A missing table
-    is created empty first. Returns the rows that were added.
+    is created empty first. Pass ``staged`` when ``rows`` already reads staged
+    files, to skip writing them again. Returns the rows that were added.
     """
-    rows = stage(rows)
+    if not staged:
+        rows = stage(rows)
     store.create(spark, table, rows.schema)
     existing = store.read(spark, table, rows.schema)
     missing = stage(rows_to_add(rows, existing, time_column))
