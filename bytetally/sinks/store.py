@@ -111,10 +111,10 @@ class ParquetStore:
         cols = fresh.columns
         fresh = stage(fresh.withColumn(DAY_PARTITION, day_partition()))
         times = broadcast_if_small(fresh.select("timestamp").distinct())
-        hours = broadcast_if_small(fresh.select(DAY_PARTITION).distinct())
+        days = broadcast_if_small(fresh.select(DAY_PARTITION).distinct())
         if self.exists(spark, table):
-            current = spark.read.parquet(self.path(table))
-            touched = current.join(hours, on=DAY_PARTITION, how="left_semi")
+            current = spark.read.schema(fresh.schema).parquet(self.path(table))
+            touched = current.join(days, on=DAY_PARTITION, how="left_semi")
             kept = touched.join(times, on="timestamp", how="left_anti")
             content = stage(kept.select(*cols, DAY_PARTITION).unionByName(fresh))
         else:
