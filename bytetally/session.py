@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings a job session should carry. UI off for batch runs; AQE coalesces
 # shuffle partitions and splits skewed join partitions at run time; window
 # state of the speed layer lives in RocksDB, off the JVM heap, so millions of
-# open (window, user) groups fit.
+# open (window, user) groups fit. The state store provider is recorded in a
+# query's checkpoint, so keep it unchanged across restarts of that query.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
