@@ -4,6 +4,10 @@
 uncommitted micro-batch again with the same batch id. The writer records the
 batch id with the rows and skips a batch id that is already committed; a write
 that failed half-way left nothing committed and is simply done again.
+
+A skipped batch is still run to the end through the no-op sink: a stateful
+query commits its state stores while its batch is computed, and fails when
+``foreachBatch`` returns without computing every partition.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ class BatchIdWriter:
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write_batch(batch.sparkSession, self.table, batch, batch_id)
+        if not self.store.write_batch(batch.sparkSession, self.table, batch, batch_id):
+            batch.write.format("noop").mode("overwrite").save()
 
 
 class EnrichingWriter:

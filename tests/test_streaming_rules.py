@@ -142,3 +142,29 @@ def test_archive_readers_ignore_uncommitted_files(spark):
     _append_messages(spark, source, [(_at(2), "u1", 3)], 2)
     await_all([start_archive(decode_events(read_message_files(spark, source)), f"{root}/archive")])
     assert spark.read.parquet(data).count() == 3
+
+
+def test_batch_replayed_after_a_crash_is_not_written_twice(spark):
+    root = tempfile.mkdtemp(prefix="run-replay-")
+    source = os.path.join(root, "source")
+    checkpoint = os.path.join(root, "checkpoint")
+    store = ParquetStore(os.path.join(root, "tables"))
+    users = spark.createDataFrame([("u1", "one", "a@example.com", 100)], USER_SCHEMA)
+    _append_messages(spark, source, [(_at(0), "u1", 1), (_at(9), "u1", 2)], 0)
+
+    def run():
+        await_all([start_metrics(decode_events(read_message_files(spark, source)), users, store,
+                                 checkpoint, "bytes", SPEED_METRICS)])
+        return sorted(tuple(r) for r in store.read(spark, "bytes", METRIC_SCHEMA).collect())
+
+    first = run()
+    assert len(first) == 3
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    # Simulate a crash after the sink wrote batch `last` but before Spark recorded it:
+    # neither the commit marker nor its checksum exists yet.
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    assert run() == first
