@@ -59,16 +59,23 @@ def windowed_totals(events: DataFrame, key: str, metric_type: str,
     return all_metric_totals(events, ((key, metric_type),), duration)
 
 
+def metric_keys(metrics: Sequence[tuple[str, str]]) -> list[Column]:
+    """``id, type`` columns for ``metrics``: a projection for one metric, a generator for several."""
+    if len(metrics) == 1:
+        key, tag = metrics[0]
+        return [F.col(key).cast("string").alias("id"), F.lit(tag).alias("type")]
+    return [F.inline(F.array(*[
+        F.struct(F.col(key).cast("string").alias("id"), F.lit(tag).alias("type"))
+        for key, tag in metrics
+    ]))]
+
+
 def metric_rows(events: DataFrame, metrics: Sequence[tuple[str, str]],
                 duration: str, by: Sequence[str] = ()) -> DataFrame:
     """One ``window start, bytes, id, type`` row (plus ``by``) per event and metric."""
-    expanded = F.inline(F.array(*[
-        F.struct(F.col(key).cast("string").alias("id"), F.lit(tag).alias("type"))
-        for key, tag in metrics
-    ]))
     return (events.where(F.col("timestamp").isNotNull())
             .select(*by, F.window("timestamp", duration).start.alias("timestamp"), "bytes",
-                    expanded))
+                    *metric_keys(metrics)))
 
 
 def all_metric_totals(events: DataFrame, metrics: Sequence[tuple[str, str]] = HOURLY_METRICS,

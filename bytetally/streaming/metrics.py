@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.operators.totals import SPEED_METRICS
+from bytetally.operators.totals import SPEED_METRICS, metric_keys
 
 WINDOW = "5 minutes"
 WATERMARK_DELAY = "1 minute"
@@ -23,13 +23,9 @@ WATERMARK_DELAY = "1 minute"
 def stream_totals(enriched: DataFrame, metrics: Sequence[tuple[str, str]] = SPEED_METRICS,
                   duration: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming totals ``timestamp, id, value, type`` of ``metrics``, one stateful aggregation."""
-    expanded = F.inline(F.array(*[
-        F.struct(F.col(key).cast("string").alias("id"), F.lit(tag).alias("type"))
-        for key, tag in metrics
-    ]))
     rows = (enriched.withWatermark("timestamp", delay)
             .where(F.col("timestamp").isNotNull())
-            .select(F.window("timestamp", duration).alias("window"), "bytes", expanded))
+            .select(F.window("timestamp", duration).alias("window"), "bytes", *metric_keys(metrics)))
     return (rows.groupBy("window", "type", "id")
             .agg(F.sum("bytes").alias("value"))
             .select(F.col("window.start").alias("timestamp"), "id", "value", "type"))
