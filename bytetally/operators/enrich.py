@@ -55,3 +55,29 @@ def enrich(events: DataFrame, users: DataFrame,
     dim = broadcast_if_small(dim, broadcast_limit_bytes)
     joined = events.join(dim, on="id", how="inner")
     return joined.select(*events.columns, *ENRICHED_COLUMNS)
+
+
+def enrich_for_totals(events: DataFrame, users: DataFrame, duration: str,
+                      keys: tuple[str, ...] = ("antenna_id", "app"), by: tuple[str, ...] = (),
+                      broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Enriched events for windowed totals, folded before the join when it must shuffle.
+
+    With a dimension under the broadcast limit this is :func:`enrich` (a
+    map-side join). A larger dimension is joined by a shuffle on ``id``; the
+    events are then first summed per ``(by, window start, id, keys)`` (with
+    partial sums before that exchange too), so the join shuffles one row per
+    group instead of one per event. Totals computed from either form are equal:
+    sums compose, null sums stay null, a repeated user row repeats the folded
+    sum, and the window of a window start is that window. Rows with a null time
+    are dropped, as every windowed total drops them.
+    """
+    from bytetally.operators.totals import checked_sum
+
+    dim = users.select("id", *ENRICHED_COLUMNS).where(F.col("id").isNotNull())
+    if broadcast_limit_bytes > 0 and measured_bytes(dim) <= broadcast_limit_bytes:
+        return enrich(events.where(F.col("timestamp").isNotNull()), dim, broadcast_limit_bytes)
+    timed = events.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
+    folded = (timed.groupBy(*by, F.window("timestamp", duration).start.alias("timestamp"), "id", *keys)
+              .agg(checked_sum(timed, "bytes").alias("bytes")))
+    joined = folded.join(dim, on="id", how="inner")
+    return joined.select(*by, "timestamp", "id", *keys, "bytes", *ENRICHED_COLUMNS)

@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytetally.operators.enrich import enrich
+from bytetally.operators.enrich import enrich_for_totals
 from bytetally.operators.totals import HOURLY_METRICS, report_rows, split_report
 from bytetally.schemas import PARTITION_COLUMNS, USER_SCHEMA
 from bytetally.sinks.appends import append_missing
@@ -42,7 +42,8 @@ def run_hours(spark: SparkSession, rows: DataFrame, users: DataFrame, store,
     """Run the batch layer over archive ``rows`` (one or several partition hours)."""
     filed = rows.where(partition_hour_key_present())
     narrowed = filed.select("timestamp", "id", "antenna_id", "bytes", "app", *_RUN)
-    report = stage(report_rows(enrich(narrowed, users), HOURLY_METRICS, "1 hour", by=_RUN))
+    enriched = enrich_for_totals(narrowed, users, "1 hour", by=tuple(_RUN))
+    report = stage(report_rows(enriched, HOURLY_METRICS, "1 hour", by=_RUN))
     totals, over = split_report(report)
     if replay_safe:
         append_missing(spark, store, names.bytes_hourly, totals, staged=True)

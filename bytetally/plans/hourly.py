@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bytetally.operators.enrich import enrich_for_totals
 from bytetally.operators.profiles import active_users_per_antenna
 from bytetally.operators.quota import quota_usage
 from bytetally.operators.quota import users_over_quota as over_quota
@@ -76,27 +77,28 @@ def enrich_events_batch(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.enriched_archive(spark, folder)
 
 
+def _for_totals(spark: SparkSession, folder: str, duration: str = "1 hour") -> DataFrame:
+    return enrich_for_totals(inputs.archive(spark, folder), inputs.users(spark, folder), duration)
+
+
 def hourly_antenna_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes per antenna and UTC hour over the whole archive, known users only."""
-    return all_metric_totals(inputs.enriched_archive(spark, folder),
-                             (HOURLY_METRICS[0],), "1 hour")
+    return all_metric_totals(_for_totals(spark, folder), (HOURLY_METRICS[0],), "1 hour")
 
 
 def hourly_user_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes per user email and UTC hour; users sharing an email merge."""
-    return all_metric_totals(inputs.enriched_archive(spark, folder),
-                             (HOURLY_METRICS[1],), "1 hour")
+    return all_metric_totals(_for_totals(spark, folder), (HOURLY_METRICS[1],), "1 hour")
 
 
 def hourly_app_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes per application and UTC hour, known users only."""
-    return all_metric_totals(inputs.enriched_archive(spark, folder),
-                             (HOURLY_METRICS[2],), "1 hour")
+    return all_metric_totals(_for_totals(spark, folder), (HOURLY_METRICS[2],), "1 hour")
 
 
 def hourly_all_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """All three hourly metrics in one long table, from one join and one shuffle."""
-    return all_metric_totals(inputs.enriched_archive(spark, folder), HOURLY_METRICS, "1 hour")
+    return all_metric_totals(_for_totals(spark, folder), HOURLY_METRICS, "1 hour")
 
 
 def five_minute_bytes(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,19 +107,19 @@ def five_minute_bytes(spark: SparkSession, folder: str) -> DataFrame:
     Used to repair published streaming totals: every archived row counts, late
     or not. The user metric is keyed by user id, as in the speed layer.
     """
-    return all_metric_totals(inputs.enriched_archive(spark, folder), SPEED_METRICS, "5 minutes")
+    return all_metric_totals(_for_totals(spark, folder, "5 minutes"), SPEED_METRICS, "5 minutes")
 
 
 def users_over_quota(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose bytes in an hour exceed their hourly quota, over the whole archive."""
-    return over_quota(inputs.enriched_archive(spark, folder))
+    return over_quota(_for_totals(spark, folder))
 
 
 def active_users_per_antenna_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct known users per antenna and UTC hour."""
-    return active_users_per_antenna(inputs.enriched_archive(spark, folder))
+    return active_users_per_antenna(_for_totals(spark, folder))
 
 
 def hourly_quota_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and UTC hour with traffic: usage, quota and the share of the quota used."""
-    return quota_usage(inputs.enriched_archive(spark, folder))
+    return quota_usage(_for_totals(spark, folder))

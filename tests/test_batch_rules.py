@@ -105,3 +105,18 @@ def test_quota_usage_contains_the_breaches(spark):
         tuple(r) for r in users_over_quota(enriched).collect())
     shares = {(r["id"], r["timestamp"].hour): r["share"] for r in usage.collect()}
     assert shares[("u2", 10)] == 1.0 and shares[("u5", 10)] is None
+
+
+def test_folded_join_gives_the_same_totals(spark):
+    from bytetally.operators.enrich import enrich_for_totals
+    from bytetally.operators.quota import quota_usage
+
+    doubled = fixtures.users(spark).unionAll(fixtures.users(spark).where("id = 'u1'"))
+    events = fixtures.events(spark)
+    for duration, metrics in (("1 hour", HOURLY_METRICS), ("5 minutes", SPEED_METRICS)):
+        wide = enrich_for_totals(events, doubled, duration)
+        folded = enrich_for_totals(events, doubled, duration, broadcast_limit_bytes=1)
+        for frame in (lambda e: all_metric_totals(e, metrics, duration),
+                      lambda e: quota_usage(e, duration)):
+            a, b = frame(wide), frame(folded)
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
