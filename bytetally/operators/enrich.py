@@ -74,9 +74,10 @@ def enrich_for_totals(events: DataFrame, users: DataFrame, duration: str,
     from bytetally.operators.totals import checked_sum
 
     dim = users.select("id", *ENRICHED_COLUMNS).where(F.col("id").isNotNull())
-    if broadcast_limit_bytes > 0 and measured_bytes(dim) <= broadcast_limit_bytes:
-        return enrich(events.where(F.col("timestamp").isNotNull()), dim, broadcast_limit_bytes)
     timed = events.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
+    if broadcast_limit_bytes > 0 and measured_bytes(dim) <= broadcast_limit_bytes:
+        joined = timed.join(F.broadcast(dim), on="id", how="inner")
+        return joined.select(*events.columns, *ENRICHED_COLUMNS)
     folded = (timed.groupBy(*by, F.window("timestamp", duration).start.alias("timestamp"), "id", *keys)
               .agg(checked_sum(timed, "bytes").alias("bytes")))
     joined = folded.join(dim, on="id", how="inner")
