@@ -133,6 +133,15 @@ class ParquetStore:
         return True
 
 
+def replace_statements(table: str, staging: str, columns: list[str]) -> list[str]:
+    """SQL that swaps in the staged rows for every row at their timestamps, run as one transaction."""
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return [
+        f'DELETE FROM {table} WHERE "timestamp" IN (SELECT "timestamp" FROM {staging})',
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
+    ]
+
+
 @dataclass(frozen=True)
 class JdbcStore:
     """Tables in a database reached over JDBC; settings are never logged."""
@@ -195,11 +204,7 @@ class JdbcStore:
     def replace_times(self, spark: SparkSession, table: str, fresh: DataFrame) -> None:
         staging = f"{table}_staging"
         fresh.write.mode("overwrite").jdbc(self.conn.url, staging, properties=self._props())
-        cols = ", ".join(f'"{c}"' for c in fresh.columns)
-        self._execute(spark, [
-            f'DELETE FROM {table} WHERE "timestamp" IN (SELECT "timestamp" FROM {staging})',
-            f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
-        ])
+        self._execute(spark, replace_statements(table, staging, fresh.columns))
 
     def write_batch(self, spark: SparkSession, table: str, df: DataFrame, batch_id: int) -> bool:
         if not self.exists(spark, table):

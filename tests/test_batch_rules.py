@@ -120,3 +120,28 @@ def test_folded_join_gives_the_same_totals(spark):
                       lambda e: quota_usage(e, duration)):
             a, b = frame(wide), frame(folded)
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_windows_ignore_a_half_hour_session_zone(spark):
+    enriched = enrich(fixtures.events(spark), fixtures.users(spark))
+    utc = sorted(repr(tuple(r)) for r in all_metric_totals(enriched, HOURLY_METRICS).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = sorted(repr(tuple(r)) for r in all_metric_totals(enriched, HOURLY_METRICS).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
+
+
+def test_overflow_fails_with_ansi_off(spark):
+    big = [(fixtures.at(10, m), "u1", "a1", 2**62, "chat") for m in range(4)]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        enriched = enrich(fixtures.events(spark, big), fixtures.users(spark))
+        all_metric_totals(enriched, HOURLY_METRICS).collect()
+    except Exception as err:
+        assert "64-bit" in str(err)
+    else:
+        raise AssertionError("overflow was not reported")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

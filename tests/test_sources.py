@@ -46,3 +46,14 @@ def test_kafka_options_split_micro_batches():
     opts = kafka_options("broker-1:9092", "usage-events", min_partitions=4000,
                          max_offsets_per_trigger=10_000_000)
     assert opts["minPartitions"] == "4000" and opts["maxOffsetsPerTrigger"] == "10000000"
+
+
+def test_jdbc_upsert_statements_delete_then_insert():
+    from bytetally.sinks.store import replace_statements
+
+    delete, insert = replace_statements("bytes_hourly", "bytes_hourly_staging",
+                                        ["timestamp", "id", "value", "type"])
+    assert delete == ('DELETE FROM bytes_hourly WHERE "timestamp" IN '
+                      '(SELECT "timestamp" FROM bytes_hourly_staging)')
+    assert insert == ('INSERT INTO bytes_hourly ("timestamp", "id", "value", "type") '
+                      'SELECT "timestamp", "id", "value", "type" FROM bytes_hourly_staging')
