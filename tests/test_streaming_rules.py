@@ -168,3 +168,18 @@ def test_batch_replayed_after_a_crash_is_not_written_twice(spark):
     if os.path.exists(checksum):
         os.remove(checksum)
     assert run() == first
+
+
+def test_metric_query_reads_the_topic_once_for_all_metrics(spark):
+    root = tempfile.mkdtemp(prefix="run-once-")
+    source = os.path.join(root, "source")
+    store = ParquetStore(os.path.join(root, "tables"))
+    users = spark.createDataFrame([("u1", "one", "a@example.com", 100)], USER_SCHEMA)
+    _append_messages(spark, source, [(_at(0), "u1", 1), (_at(9), "u1", 2)], 0)
+    query = start_metrics(decode_events(read_message_files(spark, source)), users, store,
+                          os.path.join(root, "checkpoint"), "bytes", SPEED_METRICS)
+    await_all([query])
+    assert all(len(p["sources"]) == 1 for p in query.recentProgress)
+    types = {r["type"] for r in store.read(spark, "bytes", METRIC_SCHEMA).collect()}
+    assert types == {"antenna_total_bytes", "user_total_bytes", "app_total_bytes"}
+    assert os.listdir(os.path.join(root, "checkpoint", "state"))
