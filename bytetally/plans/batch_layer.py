@@ -9,7 +9,8 @@ Totals and quota usage come from one aggregation over the joined rows (see
 :func:`~bytetally.operators.totals.report_rows`). Its result, bounded by the
 number of output groups rather than by the events, is written once to the
 shared folder and both appends read it, so no event-sized data is cached and
-a lost executor costs a re-read, not a recomputation.
+a lost executor costs a re-read, not a recomputation. The staged files are
+removed when the run's appends are done.
 
 Several hours run as one distributed pass: the partition hour each row was
 read from is part of every grouping key, so the output is exactly the union
@@ -30,7 +31,7 @@ from bytetally.schemas import PARTITION_COLUMNS, USER_SCHEMA
 from bytetally.sinks.appends import append_missing
 from bytetally.sinks.dimension import TableNames
 from bytetally.sinks.historical import write_historical
-from bytetally.sinks.store import stage
+from bytetally.sinks.store import StagingArea, stage
 from bytetally.sources.archive import partition_hour_filter, read_archive
 
 _RUN = list(PARTITION_COLUMNS)
@@ -43,14 +44,15 @@ def run_hours(spark: SparkSession, rows: DataFrame, users: DataFrame, store,
     filed = rows.where(partition_hour_key_present())
     narrowed = filed.select("timestamp", "id", "antenna_id", "bytes", "app", *_RUN)
     enriched = enrich_for_totals(narrowed, users, "1 hour", by=tuple(_RUN))
-    report = stage(report_rows(enriched, HOURLY_METRICS, "1 hour", by=_RUN))
-    totals, over = split_report(report)
-    if replay_safe:
-        append_missing(spark, store, names.bytes_hourly, totals, staged=True)
-        append_missing(spark, store, names.quota, over, staged=True)
-    else:
-        store.append(totals, names.bytes_hourly)
-        store.append(over, names.quota)
+    with StagingArea(spark, "batch-layer") as area:
+        report = stage(report_rows(enriched, HOURLY_METRICS, "1 hour", by=_RUN), area)
+        totals, over = split_report(report)
+        if replay_safe:
+            append_missing(spark, store, names.bytes_hourly, totals, staged=True)
+            append_missing(spark, store, names.quota, over, staged=True)
+        else:
+            store.append(totals, names.bytes_hourly)
+            store.append(over, names.quota)
     write_historical(filed, historical_path)
 
 

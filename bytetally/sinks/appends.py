@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bytetally.operators.multiset import rows_to_add
-from bytetally.sinks.store import stage
+from bytetally.sinks.store import StagingArea, stage
 
 
 def append_rows(store, table: str, rows: DataFrame) -> None:
@@ -19,21 +19,22 @@ def append_rows(store, table: str, rows: DataFrame) -> None:
 
 
 def append_missing(spark: SparkSession, store, table: str, rows: DataFrame,
-                   time_column: str | None = "timestamp", staged: bool = False) -> DataFrame:
+                   time_column: str | None = "timestamp", staged: bool = False) -> int:
     """Append the rows of ``rows`` that outnumber equal rows already in ``table``.
 
     The difference is materialized in the shared checkpoint folder before the
     write, so the write never reads the table it is adding to. A missing table
     is created empty first. Pass ``staged`` when ``rows`` already reads staged
-    files, to skip writing them again. Returns the rows that were added.
+    files, to skip writing them again. Returns the number of rows added.
     """
-    if not staged:
-        rows = stage(rows)
-    store.create(spark, table, rows.schema)
-    existing = store.read(spark, table, rows.schema)
-    missing = stage(rows_to_add(rows, existing, time_column))
-    store.append(missing, table)
-    return missing
+    with StagingArea(spark) as area:
+        if not staged:
+            rows = stage(rows, area)
+        store.create(spark, table, rows.schema)
+        existing = store.read(spark, table, rows.schema)
+        missing = stage(rows_to_add(rows, existing, time_column), area)
+        store.append(missing, table)
+        return missing.count()
 
 
 def replace_hours(spark: SparkSession, store, table: str, fresh: DataFrame) -> None:

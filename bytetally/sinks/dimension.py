@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bytetally.operators.enrich import broadcast_if_small
 from bytetally.schemas import METRIC_SCHEMA, QUOTA_SCHEMA, USER_SCHEMA
-from bytetally.sinks.store import stage
+from bytetally.sinks.store import StagingArea, stage
 
 REJECT_NULL_ID = "null id"
 REJECT_CONFLICT = "id with differing rows"
@@ -56,15 +56,16 @@ def check_new_users(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_users(spark: SparkSession, store, batch: DataFrame, quarantine_table: str = "user_rejects",
-               names: TableNames = TableNames()) -> DataFrame:
+               names: TableNames = TableNames()) -> int:
     """Create the tables if absent and load the accepted new ids of ``batch``.
 
-    Returns the rows added to the user table.
+    Returns the number of rows added to the user table.
     """
     create_tables(spark, store, names)
     accepted, rejected = check_new_users(batch)
     existing = store.read(spark, names.users, USER_SCHEMA).select("id").where(F.col("id").isNotNull())
-    fresh = stage(accepted.join(broadcast_if_small(existing), on="id", how="left_anti"))
-    store.append(fresh, names.users)
-    store.append(rejected, quarantine_table)
-    return fresh
+    with StagingArea(spark, "provision") as area:
+        fresh = stage(accepted.join(broadcast_if_small(existing), on="id", how="left_anti"), area)
+        store.append(fresh, names.users)
+        store.append(rejected, quarantine_table)
+        return fresh.count()

@@ -49,20 +49,54 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, area: "StagingArea | None" = None) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 
     This cuts the lineage (a lost executor re-reads the files instead of
     recomputing) and lets a later write replace or extend the tables ``df``
-    was computed from.
+    was computed from. Inside a :class:`StagingArea` the files are removed
+    when the area closes; otherwise they stay in a run folder.
     """
     from bytetally.session import run_dir
 
-    path = run_dir(df.sparkSession, "stage")
+    path = area.new_path() if area is not None else run_dir(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class StagingArea:
+    """A folder under the shared folder for one job's staged data, removed on exit.
+
+    Only the folder this area created is removed, and only after the job's
+    writes that read from it have finished::
+
+        with StagingArea(spark) as area:
+            report = stage(aggregate, area)
+            store.append(report, "bytes_hourly")
+    """
+
+    def __init__(self, spark: SparkSession, label: str = "staging"):
+        from bytetally.session import run_dir
+
+        self.spark = spark
+        self.root = run_dir(spark, label)
+        self._count = 0
+
+    def new_path(self) -> str:
+        self._count += 1
+        return f"{self.root}/part-{self._count}"
+
+    def __enter__(self) -> "StagingArea":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
+
+
 @dataclass(frozen=True)
 class ParquetStore:
     """Tables as Parquet folders under ``root``."""
@@ -109,19 +143,20 @@ class ParquetStore:
 
     def replace_times(self, spark: SparkSession, table: str, fresh: DataFrame) -> None:
         cols = fresh.columns
-        fresh = stage(fresh.withColumn(DAY_PARTITION, day_partition()))
-        times = broadcast_if_small(fresh.select("timestamp").distinct())
-        days = broadcast_if_small(fresh.select(DAY_PARTITION).distinct())
-        if self.exists(spark, table):
-            current = spark.read.schema(fresh.schema).parquet(self.path(table))
-            touched = current.join(days, on=DAY_PARTITION, how="left_semi")
-            kept = touched.join(times, on="timestamp", how="left_anti")
-            content = stage(kept.select(*cols, DAY_PARTITION).unionByName(fresh))
-        else:
-            content = fresh
-        (content.hint("rebalance", DAY_PARTITION).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DAY_PARTITION).parquet(self.path(table)))
+        with StagingArea(spark) as area:
+            fresh = stage(fresh.withColumn(DAY_PARTITION, day_partition()), area)
+            times = broadcast_if_small(fresh.select("timestamp").distinct())
+            days = broadcast_if_small(fresh.select(DAY_PARTITION).distinct())
+            if self.exists(spark, table):
+                current = spark.read.schema(fresh.schema).parquet(self.path(table))
+                touched = current.join(days, on=DAY_PARTITION, how="left_semi")
+                kept = touched.join(times, on="timestamp", how="left_anti")
+                content = stage(kept.select(*cols, DAY_PARTITION).unionByName(fresh), area)
+            else:
+                content = fresh
+            (content.hint("rebalance", DAY_PARTITION).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(DAY_PARTITION).parquet(self.path(table)))
 
     def write_batch(self, spark: SparkSession, table: str, df: DataFrame, batch_id: int) -> bool:
         target = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"

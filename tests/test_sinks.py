@@ -48,7 +48,7 @@ def test_replay_safe_append_counts_repeats(spark):
     store.append(spark.createDataFrame(existing, METRIC_SCHEMA), "bytes_hourly")
     rows = spark.createDataFrame(new, METRIC_SCHEMA)
     added = append_missing(spark, store, "bytes_hourly", rows)
-    assert added.count() == 2
+    assert added == 2
     append_missing(spark, store, "bytes_hourly", rows)
     got = store.read(spark, "bytes_hourly", METRIC_SCHEMA)
     assert got.count() == 5
@@ -111,3 +111,18 @@ def test_archive_range_uses_partition_values_only(spark):
     assert select_hours(archive, "2024-01-01T11:00:00Z").count() == 1
     assert select_hours(archive, None, "2024-01-01T10:00:00+00:00").count() == 11
     assert select_hours(archive).count() == 13
+
+
+def test_staging_area_removes_only_its_own_folder(spark):
+    import os
+
+    from bytetally.sinks.store import StagingArea, stage
+
+    keep = _fresh_dir("keep")
+    with StagingArea(spark) as area:
+        staged = stage(spark.createDataFrame([_metric(H10, "a1", 5)], METRIC_SCHEMA), area)
+        assert staged.count() == 1
+        root = area.root
+        assert os.path.exists(root)
+    assert not os.path.exists(root)
+    assert os.path.exists(keep)
