@@ -66,6 +66,12 @@ METRIC_SCHEMA = T.StructType(
     ]
 )
 
+# The streaming metric table also records the micro-batch that wrote each row,
+# which makes replayed micro-batches detectable.
+STREAM_METRIC_SCHEMA = T.StructType(
+    METRIC_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]
+)
+
 QUOTA_SCHEMA = T.StructType(
     [
         T.StructField("email", T.StringType()),

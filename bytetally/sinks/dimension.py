@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytetally.operators.enrich import broadcast_if_small
-from bytetally.schemas import METRIC_SCHEMA, QUOTA_SCHEMA, USER_SCHEMA
+from bytetally.schemas import METRIC_SCHEMA, QUOTA_SCHEMA, STREAM_METRIC_SCHEMA, USER_SCHEMA
 from bytetally.sinks.store import StagingArea, stage
 
 REJECT_NULL_ID = "null id"
@@ -33,9 +33,13 @@ class TableNames:
 
 
 def create_tables(spark: SparkSession, store, names: TableNames = TableNames()) -> None:
-    """Create the user, 5-minute, hourly and quota tables where absent."""
+    """Create the user, 5-minute, hourly and quota tables where absent.
+
+    The 5-minute table carries the ``batch_id`` of the micro-batch that wrote
+    each row, which the streaming sink uses to skip replayed batches.
+    """
     store.create(spark, names.users, USER_SCHEMA)
-    store.create(spark, names.bytes, METRIC_SCHEMA)
+    store.create(spark, names.bytes, STREAM_METRIC_SCHEMA)
     store.create(spark, names.bytes_hourly, METRIC_SCHEMA)
     store.create(spark, names.quota, QUOTA_SCHEMA)
 

@@ -126,3 +126,16 @@ def test_staging_area_removes_only_its_own_folder(spark):
         assert os.path.exists(root)
     assert not os.path.exists(root)
     assert os.path.exists(keep)
+
+
+def test_provisioned_stream_table_takes_batches(spark):
+    from bytetally.sinks.dimension import create_tables
+    from bytetally.streaming.sinks import BatchIdWriter
+
+    store = ParquetStore(_fresh_dir("stream-table"))
+    create_tables(spark, store)
+    rows = spark.createDataFrame([_metric(H10, "a1", 5)], METRIC_SCHEMA)
+    BatchIdWriter(store, "bytes")(rows, 0)
+    BatchIdWriter(store, "bytes")(rows, 0)
+    got = store.read(spark, "bytes", METRIC_SCHEMA)
+    assert got.columns == ["timestamp", "id", "value", "type"] and got.count() == 1
