@@ -23,6 +23,7 @@ its rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -237,9 +238,18 @@ class JdbcStore:
             connection.close()
 
     def replace_times(self, spark: SparkSession, table: str, fresh: DataFrame) -> None:
-        staging = f"{table}_staging"
+        """Stage ``fresh`` in a table of its own, then delete and insert in one transaction.
+
+        Readers see the old rows of the replaced hours or the new ones, never a
+        mix. The staging table is named for this run, so concurrent upserts do
+        not share it, and it is dropped once the transaction has committed.
+        """
+        staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
         fresh.write.mode("overwrite").jdbc(self.conn.url, staging, properties=self._props())
-        self._execute(spark, replace_statements(table, staging, fresh.columns))
+        try:
+            self._execute(spark, replace_statements(table, staging, fresh.columns))
+        finally:
+            self._execute(spark, [f"DROP TABLE {staging}"])
 
     def write_batch(self, spark: SparkSession, table: str, df: DataFrame, batch_id: int) -> bool:
         if not self.exists(spark, table):
