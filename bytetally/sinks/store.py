@@ -223,7 +223,7 @@ class JdbcStore:
             connection.close()
 
     def _execute(self, spark: SparkSession, statements: list[str]) -> None:
-        """Run ``statements`` in one database transaction from the driver."""
+        """Run ``statements`` in one database transaction from the Spark driver process."""
         connection = self._connect(spark)
         try:
             connection.setAutoCommit(False)
