@@ -21,6 +21,9 @@ streaming, with reading and writing kept at the edges:
   idempotent micro-batch sinks;
 - ``bytetally.plans``: the runnable jobs (batch layer, speed layer and the
   reports), each taking a Spark session and a folder of tables.
+
+``python -m bytetally`` runs the batch layer, a backfill, the speed layer or
+any report from the command line.
 """
 
 __version__ = "0.1.0"
