@@ -66,6 +66,9 @@ def main(argv=None) -> None:
             p.add_argument("--replay-safe", action="store_true")
         if name == "speed-layer":
             p.add_argument("--messages", help="folder of message files")
+            p.add_argument("--messages-glob", help="file name pattern of the message files")
+            p.add_argument("--max-files-per-trigger", type=int)
+            p.add_argument("--max-offsets-per-trigger", type=int)
             p.add_argument("--brokers")
             p.add_argument("--topic", default="usage-events")
             p.add_argument("--starting-offsets", default="latest")
@@ -95,9 +98,11 @@ def main(argv=None) -> None:
     else:
         if args.brokers:
             messages = read_kafka_messages(spark, args.brokers, args.topic, args.starting_offsets,
+                                           max_offsets_per_trigger=args.max_offsets_per_trigger,
                                            min_partitions=spark.sparkContext.defaultParallelism)
         else:
-            messages = read_message_files(spark, args.messages)
+            messages = read_message_files(spark, args.messages, args.messages_glob,
+                                          args.max_files_per_trigger)
         paths = SpeedLayerPaths(args.storage, args.checkpoints)
         trigger = None if args.messages and not args.brokers else {"processingTime": "30 seconds"}
         await_all(start_speed_layer(spark, messages, users, store, paths, names, trigger,

@@ -20,3 +20,14 @@ def test_report_and_backfill(spark):
           f"{out}/historical", "--store", f"{out}/store", "--users", f"{folder}/user_metadata.parquet"])
     totals = ParquetStore(f"{out}/store").read(spark, "bytes_hourly", METRIC_SCHEMA)
     assert totals.count() > 0
+
+
+def test_speed_layer_drains_message_files(spark):
+    out = tempfile.mkdtemp(prefix="run-cli-speed-")
+    folder = data_dir("sf0.001")
+    main(["speed-layer", "--messages", folder, "--messages-glob", "usage_messages.parquet",
+          "--users", f"{folder}/user_metadata.parquet", "--storage", f"{out}/storage",
+          "--checkpoints", f"{out}/checkpoints", "--store", f"{out}/store"])
+    assert spark.read.parquet(f"{out}/storage/data").count() == spark.read.parquet(
+        f"{folder}/usage_messages.parquet").count()
+    assert ParquetStore(f"{out}/store").read(spark, "bytes", METRIC_SCHEMA).count() > 0
