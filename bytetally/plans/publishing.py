@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytetally.operators.quota import users_over_quota
-from bytetally.operators.totals import HOURLY_METRICS, all_metric_totals
-from bytetally.plans import batch_layer, inputs
+from bytetally.operators.totals import HOURLY_METRICS
+from bytetally.plans import batch_layer, hourly, inputs
 from bytetally.plans.hourly import HOURLY_ALL_METRICS_SQL, USERS_OVER_QUOTA_SQL
 from bytetally.schemas import ARCHIVE_SCHEMA, METRIC_SCHEMA, QUOTA_SCHEMA, USER_SCHEMA
 from bytetally.session import run_dir
@@ -172,30 +171,28 @@ def historical_copy(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Plain append of the hourly totals to the published hourly table."""
     store = _seeded(spark, folder, "append")
-    store.append(all_metric_totals(inputs.enriched_archive(spark, folder)), NAMES.bytes_hourly)
+    store.append(hourly.hourly_all_metrics(spark, folder), NAMES.bytes_hourly)
     return store.read(spark, NAMES.bytes_hourly, METRIC_SCHEMA)
 
 
 def hourly_replay_safe_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the hourly totals, adding only rows the published table does not hold."""
     store = _seeded(spark, folder, "safe-append")
-    append_missing(spark, store, NAMES.bytes_hourly,
-                   all_metric_totals(inputs.enriched_archive(spark, folder)))
+    append_missing(spark, store, NAMES.bytes_hourly, hourly.hourly_all_metrics(spark, folder))
     return store.read(spark, NAMES.bytes_hourly, METRIC_SCHEMA)
 
 
 def quota_replay_safe_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the over-quota rows, adding only rows the published quota table does not hold."""
     store = _seeded(spark, folder, "safe-quota")
-    append_missing(spark, store, NAMES.quota, users_over_quota(inputs.enriched_archive(spark, folder)))
+    append_missing(spark, store, NAMES.quota, hourly.users_over_quota(spark, folder))
     return store.read(spark, NAMES.quota, QUOTA_SCHEMA).select(*QUOTA_SCHEMA.fieldNames())
 
 
 def hourly_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Replace every published row of the recomputed hours with fresh totals."""
     store = _seeded(spark, folder, "upsert")
-    replace_hours(spark, store, NAMES.bytes_hourly,
-                  all_metric_totals(inputs.enriched_archive(spark, folder)))
+    replace_hours(spark, store, NAMES.bytes_hourly, hourly.hourly_all_metrics(spark, folder))
     return store.read(spark, NAMES.bytes_hourly, METRIC_SCHEMA)
 
 
