@@ -61,3 +61,20 @@ def test_row_order_is_irrelevant(spark, rows):
     forward = all_metric_totals(_frame(spark, rows), HOURLY_METRICS)
     backward = all_metric_totals(_frame(spark, list(reversed(rows))), HOURLY_METRICS)
     assert forward.exceptAll(backward).count() == 0 and backward.exceptAll(forward).count() == 0
+
+
+@SETTINGS
+@given(rows=events)
+def test_folded_join_matches_broadcast_join(spark, rows):
+    from bytetally.operators.enrich import enrich_for_totals
+    from bytetally.operators.quota import quota_usage
+
+    data = [(None if s is None else T0 + dt.timedelta(seconds=s), u, a, b, app)
+            for s, u, a, b, app in rows]
+    ev = spark.createDataFrame(data, EVENT_SCHEMA)
+    users = spark.createDataFrame(USERS + USERS[:1], USER_SCHEMA)
+    wide = enrich_for_totals(ev, users, "1 hour")
+    folded = enrich_for_totals(ev, users, "1 hour", broadcast_limit_bytes=1)
+    for frame in (lambda e: all_metric_totals(e, HOURLY_METRICS), quota_usage):
+        a, b = frame(wide), frame(folded)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
