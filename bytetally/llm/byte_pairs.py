@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from bytetally.llm.pieces import PieceEncoder, in_groups, take_runs
+from bytetally.llm.pieces import IdTable, PieceEncoder, in_groups, take_runs
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -101,17 +101,13 @@ def _piece_encoder(rank_file: str, pattern: str) -> PieceEncoder:
     import regex
 
     split = regex.compile(pattern)
-    encode_words = _word_encoder(read_ranks(rank_file))
+    words = IdTable(_word_encoder(read_ranks(rank_file)))
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = [split.findall(piece) for piece in pieces]
-        place: dict[str, int] = {}
-        order = np.array([place.setdefault(word, len(place)) for found in words for word in found])
-        ids, lengths = encode_words(list(place))
-        starts = np.cumsum(lengths) - lengths
-        ends = np.cumsum([len(found) for found in words])
-        counts = np.diff(np.cumsum(lengths[order])[ends - 1], prepend=0)
-        return take_runs(ids, starts[order], lengths[order]), counts
+        found = [split.findall(piece) for piece in pieces]
+        ids, lengths = words.look_up([[word for some in found for word in some]])[0]
+        ends = np.cumsum([len(some) for some in found])
+        return ids, np.diff(np.cumsum(lengths)[ends - 1], prepend=0)
 
     return PieceEncoder(encode)
 
@@ -140,23 +136,36 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN)
     return kept.mapInPandas(read, schema)
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(rank_file: str):
+    """A DuckDB connection with the bytes of each id; a worker keeps it."""
+    connection = _connect()
+    ranks = read_ranks(rank_file)
+    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]})
+    connection.register("given", vocabulary)
+    connection.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
+    return connection
+
+
+def decode(ids: pd.Series, rank_file: str) -> list[bytes]:
+    """The bytes that each id list stands for."""
+    connection = _vocabulary(rank_file)
+    decoded: list[bytes] = []
+    for start in range(0, len(ids), 200):
+        some = ids.iloc[start:start + 200]
+        ends = np.cumsum([0, *map(len, some)])
+        connection.register("lists", pa.table({
+            "doc": range(len(some)), "ids": pa.LargeListArray.from_arrays(ends, np.concatenate(some.to_numpy()))}))
+        found = dict(connection.execute(DECODE_SQL).fetchall())
+        decoded += [bytes.fromhex(found.get(doc, "")) for doc in range(len(some))]
+    return decoded
+
+
 def decode_ids(rank_file: str):
     """A column function from id lists to the bytes that they stand for."""
 
     @F.pandas_udf("binary")
-    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        connection = _connect()
-        ranks = read_ranks(rank_file)
-        vocabulary = pd.DataFrame({"id": list(ranks.values()), "hex": [token.hex() for token in ranks]})
-        connection.execute("CREATE TABLE vocabulary AS SELECT id::INTEGER AS id, hex FROM vocabulary")
-        for column in columns:
-            parts = []
-            for start in range(0, len(column), 200):
-                some = column.iloc[start:start + 200].tolist()
-                lists = pd.DataFrame({"doc": range(len(some)), "ids": some})
-                connection.register("lists", lists)
-                found = dict(connection.execute(DECODE_SQL).fetchall())
-                parts += [bytes.fromhex(found.get(doc, "")) for doc in range(len(some))]
-            yield pd.Series(parts, dtype=object)
-
-    return decode
+    def bytes_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(decode(ids, rank_file), dtype=object)
+
+    return bytes_of

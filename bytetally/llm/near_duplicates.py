@@ -7,9 +7,9 @@ groups. The steps:
 1. Every set is hashed by one function; its ``KEPT`` smallest hashes are its
    sketch. Documents with equal sets fold into one class at once.
 2. An inverted list per retained hash names the classes that hold it. A class
-   is listed only under its rarest retained hashes, just over half of them: two
-   sketches that share half of their hashes still meet in a list, while text
-   that many documents quote leads to few lists.
+   is listed only under its rarest retained hashes: two sketches that have
+   ``SHARED`` of their hashes in common still meet in a list (similar documents
+   have far more), while text that many documents quote leads to no list.
 3. Classes in a list are candidates. A short list gives all its pairs. A long
    list, such as a large group of near copies, is compared with its most typical
    member first; only members that it doesn't settle are compared further, so
@@ -32,10 +32,11 @@ from bytetally.llm.components import components
 from bytetally.llm.staging import Workspace
 from bytetally.llm.words import shingle_set
 
-KEPT = 32           # hashes in a sketch
-SHORT_LIST = 48     # a list of up to so many classes gives all its pairs
+KEPT = 64           # hashes in a sketch
+SHARED = 0.625      # of the hashes that similar sketches have in common at least
+SHORT_LIST = 32     # a list of up to so many classes gives all its pairs
 PIVOT_ROUNDS = 4    # comparisons of long lists with a typical member each
-SLACK = 0.3         # the estimate may fall so far below the similarity of a pair
+SLACK = 0.25        # the estimate may fall so far below the similarity of a pair
 
 
 def _key(hashes: np.ndarray) -> bytes:
@@ -76,7 +77,7 @@ def _postings(classes: DataFrame, work: Workspace) -> DataFrame:
     mine = (held.join(shared, "value").groupBy("node", "n_shingles", "size")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("values")))
     unshared = F.col("size") - F.size("values")  # the rarest of all
-    listed = F.col("size") - F.greatest(F.lit(1), F.floor(F.col("size") / 2)) + 1 - unshared
+    listed = F.col("size") - F.greatest(F.lit(1), F.floor(F.col("size") * SHARED)) + 1 - unshared
     typical = F.aggregate("values", F.lit(0).cast("long"), lambda total, x: total + x["holders"])
     return work.keep(
         mine.where(listed > 0)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import count, islice
 
 import numpy as np
 
-TABLE_SIZE = 700_000
+TABLE_SIZE = 350_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _PIECE = re.compile(r"\s*\S+|\s+")
 
@@ -43,40 +43,48 @@ def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return values[np.arange(total) + np.repeat(starts - ends + lengths, lengths)]
 
 
-class PieceEncoder:
-    """Turns texts into token ids.
+class IdTable:
+    """Token ids of strings, asked for once and then looked up.
 
-    ``encode`` takes a list of pieces and returns their ids in one array and the
-    number of ids of each piece.
+    ``encode`` takes a list of new keys and returns their ids in one array and the
+    number of ids of each key.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]]) -> None:
         self._encode = encode
         self._forget()
 
     def _forget(self) -> None:
-        self._place: defaultdict = defaultdict(count().__next__)  # numbers new pieces in order
+        self._place: defaultdict = defaultdict(count().__next__)  # numbers new keys in order
         self._ids = np.zeros(0, dtype=np.uint32)
         self._lengths = np.zeros(0, dtype=np.int64)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The token ids of each text, as unsigned 32-bit integers."""
+    def look_up(self, lists: Iterable[list]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each list of keys, all its ids and the number of ids of each key."""
         if len(self._place) >= TABLE_SIZE:
             self._forget()
         known = len(self._place)
         number = self._place.__getitem__
-        texts_places = []
-        for text in texts:
-            pieces = split_pieces(text)
-            texts_places.append(np.fromiter(map(number, pieces), dtype=np.int64, count=len(pieces)))
-        new = [piece[0] if isinstance(piece, tuple) else " " + piece
-               for piece in islice(self._place, known, None)]
+        places = [np.fromiter(map(number, keys), dtype=np.int64, count=len(keys)) for keys in lists]
+        new = list(islice(self._place, known, None))
         if new:
             ids, lengths = self._encode(new)
             self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
             self._lengths = np.concatenate([self._lengths, lengths])
         starts = np.cumsum(self._lengths) - self._lengths
-        return [take_runs(self._ids, starts[places], self._lengths[places]) for places in texts_places]
+        return [(take_runs(self._ids, starts[p], self._lengths[p]), self._lengths[p]) for p in places]
+
+
+class PieceEncoder:
+    """Turns texts into token ids with ``encode``, which gets each new piece once."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        self._table = IdTable(lambda pieces: encode(
+            [piece[0] if isinstance(piece, tuple) else " " + piece for piece in pieces]))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text, as unsigned 32-bit integers."""
+        return [ids for ids, _ in self._table.look_up(map(split_pieces, texts))]
 
 
 def in_groups(texts: list[str], characters: int = 4 << 20):

@@ -28,6 +28,7 @@ from bytetally.llm.staging import Workspace
 LEAST_REVISIT = 100         # bytes; smaller payloads are stored each time
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 8 << 20        # neighbouring records fetched in one read
+TASK_BYTES = 64 << 20       # archived bytes that one task reads
 GAP_BYTES = 64 << 10        # unwanted bytes between two records worth reading over
 INDEX = "page_id long, url string, file string, offset long, length long, digest string"
 RECORD = ("page_id long, url string, record_type string, refers_to long, "
@@ -153,5 +154,6 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield found if with_payload else found.assign(payload=None)
 
     order = ["file", "offset"]
-    return (index.select("file", "offset", "length").repartitionByRange(*order).sortWithinPartitions(*order)
+    archived = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    return (index.select("file", "offset", "length").repartitionByRange(archived // TASK_BYTES + 1, *order).sortWithinPartitions(*order)
             .mapInPandas(read, RECORD))
