@@ -61,7 +61,7 @@ def read_ranks(content: str) -> dict[bytes, int]:
 def _connect():
     import duckdb
 
-    connection = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+    connection = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
     connection.execute("SET preserve_insertion_order = false")
     return connection
 
@@ -113,26 +113,27 @@ def _piece_encoder(rank_file: str, pattern: str) -> PieceEncoder:
 
 
 def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``ids``, the token ids of each whole text; null texts are empty.
+    """``docs`` with ``ids``, the token ids of each whole text, in place of ``text``.
 
+    Null texts are empty.
     ``rank_file`` is the content of a rank file; it travels with the tasks. Each
     match of ``pattern`` is encoded by itself, without special tokens. A column
     that is already called ``ids`` is replaced.
     """
-    kept = docs.drop("ids")
-    place = kept.columns.index("text")
+    others = [c for c in docs.columns if c not in ("ids", "text")]
+    kept = docs.select(*others, "text")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _piece_encoder(rank_file, pattern)
         for batch in batches:
             done = 0
-            for texts in in_groups([text or "" for text in batch.iloc[:, place]]):
-                part = batch.iloc[done:done + len(texts)].copy()
+            for texts in in_groups([text or "" for text in batch.iloc[:, -1]]):
+                part = batch.iloc[done:done + len(texts), :-1].copy()
                 part["ids"] = [ids.view(np.int32) for ids in encoder.encode(texts)]
                 done += len(texts)
                 yield part
 
-    schema = StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType()))])
+    schema = StructType([*kept.schema.fields[:-1], StructField("ids", ArrayType(IntegerType()))])
     return kept.mapInPandas(read, schema)
 
 

@@ -108,7 +108,7 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     def sha_of_ids(lists: pd.Series) -> pd.Series:
         return lists.map(lambda ids: hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest())
 
-    return (byte_pairs.encode_texts(docs, rank_file).drop("text")
+    return (byte_pairs.encode_texts(docs, rank_file)
             .withColumn("n_tokens", F.size("ids").cast("long")).withColumn("ids_sha256", sha_of_ids("ids"))
             .withColumn("decoded_sha256", F.sha2(byte_pairs.decode_ids(rank_file)("ids"), 256)).drop("ids"))
 
@@ -116,9 +116,9 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
 def encode_checked(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``ids`` and ``intact``: whether decoding gives the text back."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return (byte_pairs.encode_texts(docs, ranks)
-            .select("doc_id", "ids", (byte_pairs.decode_ids(ranks)("ids") == text).alias("intact")))
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+    return (byte_pairs.encode_texts(docs.select("doc_id", "text", digest.alias("digest")), ranks)
+            .select("doc_id", "ids", (F.sha2(byte_pairs.decode_ids(ranks)("ids"), 256) == F.col("digest")).alias("intact")))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,9 @@ groups. The steps:
 1. Every set is hashed by one function; its ``KEPT`` smallest hashes are its
    sketch. Documents with equal sets fold into one class at once.
 2. An inverted list per retained hash names the classes that hold it. A class
-   is listed only under its rarest retained hashes: two sketches that have
-   ``SHARED`` of their hashes in common still meet in a list (similar documents
-   have far more), while text that many documents quote leads to no list.
+   is listed only under its rarest retained hashes, so few that text which many
+   documents quote leads to no list, and so many that similar documents still
+   meet: missing takes an overlap ``DEVIATIONS`` standard deviations too small.
 3. Classes in a list are candidates. A short list gives all its pairs. A long
    list, such as a large group of near copies, is compared with its most typical
    member first; only members that it doesn't settle are compared further, so
@@ -33,7 +33,7 @@ from bytetally.llm.staging import Workspace
 from bytetally.llm.words import shingle_set
 
 KEPT = 64           # hashes in a sketch
-SHARED = 0.625      # of the hashes that similar sketches have in common at least
+DEVIATIONS = 4      # of the overlap of two sketches, between expected and required
 SHORT_LIST = 32     # a list of up to so many classes gives all its pairs
 PIVOT_ROUNDS = 4    # comparisons of long lists with a typical member each
 SLACK = 0.25        # the estimate may fall so far below the similarity of a pair
@@ -66,7 +66,7 @@ def _estimate(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(left, right))) / F.size(union)
 
 
-def _postings(classes: DataFrame, work: Workspace) -> DataFrame:
+def _postings(classes: DataFrame, threshold: float, work: Workspace) -> DataFrame:
     """``(value, node, n_shingles, typical)``: each class under its rarest hashes.
 
     ``typical`` counts how often the hashes of the class occur elsewhere.
@@ -77,7 +77,9 @@ def _postings(classes: DataFrame, work: Workspace) -> DataFrame:
     mine = (held.join(shared, "value").groupBy("node", "n_shingles", "size")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("values")))
     unshared = F.col("size") - F.size("values")  # the rarest of all
-    listed = F.col("size") - F.greatest(F.lit(1), F.floor(F.col("size") * SHARED)) + 1 - unshared
+    drawn = F.lit(1.0) - threshold * F.col("size") / F.col("n_shingles")  # a small set is known in full
+    required = threshold * F.col("size") - DEVIATIONS * F.sqrt(F.col("size") * threshold * (1 - threshold) * drawn)
+    listed = F.col("size") - F.greatest(F.lit(1), F.floor(required)) + 1 - unshared
     typical = F.aggregate("values", F.lit(0).cast("long"), lambda total, x: total + x["holders"])
     return work.keep(
         mine.where(listed > 0)
@@ -129,7 +131,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
              F.first("hashes").alias("hashes"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
-    postings = _postings(classes, work)
+    postings = _postings(classes, threshold, work)
     listed = postings.groupBy("value").agg(F.count("*").alias("length"))
     short = postings.join(listed.where(f"length between 2 and {SHORT_LIST}"), "value")
     long = work.keep(postings.join(listed.where(f"length > {SHORT_LIST}"), "value").drop("length"), "long-lists")

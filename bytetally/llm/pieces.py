@@ -16,7 +16,7 @@ from itertools import count, islice
 
 import numpy as np
 
-TABLE_SIZE = 350_000
+TABLE_SIZE = 250_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _PIECE = re.compile(r"\s*\S+|\s+")
 
@@ -87,7 +87,7 @@ class PieceEncoder:
         return [ids for ids, _ in self._table.look_up(map(split_pieces, texts))]
 
 
-def in_groups(texts: list[str], characters: int = 4 << 20):
+def in_groups(texts: list[str], characters: int = 1 << 20):
     """``texts`` in runs of about so many characters, to bound what is split at once."""
     group, size = [], 0
     for text in texts:
