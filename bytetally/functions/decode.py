@@ -27,12 +27,16 @@ from pyspark.sql import functions as F
 
 from bytetally.schemas import CORRUPT_COLUMN, EVENT_FIELDS, PAYLOAD_SCHEMA
 
-# Reader options: text without an offset is UTC, and a field that does not
-# convert records the raw text in the corrupt-record column.
+# Reader options: text without an offset is UTC, only whole dates with a time
+# count as timestamps, and a field that does not convert records the raw text in
+# the corrupt-record column.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSSSSS][XXX][XX]",
+    "enableDateTimeParsingFallback": "false",
+    "allowSingleQuotes": "false",
 }
 
 

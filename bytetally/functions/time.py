@@ -2,7 +2,7 @@
 
 Spark's ``year``/``hour``/``date_trunc`` work in the session time zone, while
 usage data is partitioned and reported in UTC. These expressions go through
-epoch microseconds or an explicit UTC conversion instead, so a job run from a
+epoch microseconds instead, so a job run from a
 session in another zone (even a half-hour-offset one) gets UTC results.
 """
 
@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """``ts`` as a TIMESTAMP_NTZ holding its UTC wall-clock time."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+def utc_date(ts: Column) -> Column:
+    """The UTC date of ``ts``; null for null."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(24 * _MICROS_PER_HOUR)).cast("int"))
 
 
 def utc_calendar_fields(ts: Column) -> dict[str, Column]:
-    """UTC year, month, day of month and hour (0-23) of ``ts``; null for null."""
-    wall = utc_wall_clock(ts)
+    """UTC year, month, day of month and hour (0-23) of ``ts``; null for null.
+
+    They come from the epoch: local wall-clock time is ambiguous when clocks go back.
+    """
+    hours = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR))
+    date = utc_date(ts)
     return {
-        "year": F.year(wall),
-        "month": F.month(wall),
-        "day": F.dayofmonth(wall),
-        "hour": F.hour(wall),
+        "year": F.year(date),
+        "month": F.month(date),
+        "day": F.dayofmonth(date),
+        "hour": F.pmod(hours, F.lit(24)).cast("int"),
     }
 
 

@@ -2,11 +2,8 @@
 
 Each copy replaces only the partitions it writes (dynamic partition
 overwrite), so other hours keep their rows and an hour without rows changes
-nothing. The archive is itself partitioned by hour, so every input split
-lies within one hour and each task writes one large file to one partition:
-the copy needs no shuffle, which matters for a backfill of the whole archive.
-Only an input with fewer splits than task slots (a small or unpartitioned
-source) is first rebalanced by hour, so its write runs on every core.
+nothing. Rows are rebalanced by hour before the write, so an hour gets a few
+large files however many small files the archive holds.
 """
 
 from __future__ import annotations
@@ -26,7 +23,5 @@ def write_historical(rows: DataFrame, historical_path: str) -> None:
         c = rows[name].isNotNull()
         cond = c if cond is None else cond & c
     filed = rows.where(cond).select(*ARCHIVE_SCHEMA.fieldNames())
-    if filed.rdd.getNumPartitions() < filed.sparkSession.sparkContext.defaultParallelism:
-        filed = filed.hint("rebalance", *PARTITION_COLUMNS)
-    (filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (filed.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(historical_path))

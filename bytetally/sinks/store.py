@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bytetally.functions.time import utc_wall_clock
+from bytetally.functions.time import utc_date
 from bytetally.operators.enrich import broadcast_if_small
 from bytetally.sources.jdbc import JdbcConnection, read_jdbc_table
 
@@ -40,7 +40,7 @@ BATCH_COLUMN = "batch_id"
 
 def day_partition(ts_column: str = "timestamp"):
     """The ``day_utc`` partition value: the UTC date ``yyyy-MM-dd`` of the time."""
-    return F.date_format(utc_wall_clock(F.col(ts_column)), "yyyy-MM-dd")
+    return F.date_format(utc_date(F.col(ts_column)), "yyyy-MM-dd")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:

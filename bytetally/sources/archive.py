@@ -28,8 +28,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hour_key(year: Column, month: Column, day: Column, hour: Column) -> Column:
-    """Partition values folded into one sortable integer ``yyyymmddhh``."""
-    return ((year * 100 + month) * 100 + day) * 100 + hour
+    """Partition values folded into one sortable integer ``yyyymmddhh``.
+
+    It is a BIGINT, as a device with a wrong clock can file rows in any year.
+    """
+    return ((year.cast("bigint") * 100 + month) * 100 + day) * 100 + hour
 
 
 def partition_hour_filter(hour: dt.datetime | str) -> Column:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from bytetally.functions.decode import decode_payload, payload_columns
+from bytetally.functions.time import utc_calendar_fields
 from bytetally.operators.enrich import enrich
 from bytetally.operators.quota import users_over_quota
 from bytetally.operators.totals import HOURLY_METRICS, SPEED_METRICS, all_metric_totals
 from bytetally.schemas import ANTENNA_TOTAL_BYTES, APP_TOTAL_BYTES, USER_TOTAL_BYTES
+from bytetally.sinks.historical import write_historical
+from bytetally.sources.archive import select_hours
 
 from tests import fixtures
 
@@ -145,3 +150,36 @@ def test_overflow_fails_with_ansi_off(spark):
         raise AssertionError("overflow was not reported")
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_utc_fields_when_clocks_go_back(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.range(3).select(F.timestamp_seconds(1793511000 + F.col("id") * 3600).alias("t"))
+        fields = utc_calendar_fields(F.col("t"))
+        rows = times.orderBy("t").select(fields["day"], fields["hour"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in rows] == [(1, 5), (1, 6), (1, 7)]
+
+
+def test_hour_range_with_a_far_future_partition(spark):
+    rows = spark.createDataFrame([(58000, 1, 1, 0), (2026, 2, 1, 5)], "year int, month int, day int, hour int")
+    assert select_hours(rows, "2026-02-01T00:00:00Z", "2026-02-02T00:00:00Z").count() == 1
+
+
+@pytest.mark.parametrize("stamp", ["12:30", "2026"])
+def test_partial_timestamps_do_not_decode(spark, stamp):
+    payload = '{"timestamp": "%s", "id": "u", "antenna_id": "a", "bytes": 1, "app": "x"}' % stamp
+    rows = spark.createDataFrame([(payload,), (payload.replace('"', "'"),)], "value string")
+    decoded = rows.select(payload_columns(F.col("value"))).select(*decode_payload())
+    assert all(value is None for row in decoded.collect() for value in row)
+
+
+def test_historical_copy_writes_one_file_for_a_small_hour(spark, tmp_path):
+    columns = [F.timestamp_seconds(F.lit(1770000000)).alias("timestamp"), F.col("id").cast("string").alias("id"),
+               F.lit("a").alias("antenna_id"), F.lit(1).cast("long").alias("bytes"), F.lit("x").alias("app"),
+               *[F.lit(v).alias(n) for n, v in (("year", 2026), ("month", 2), ("day", 2), ("hour", 2))]]
+    write_historical(spark.range(0, 90, 1, 30).select(*columns), str(tmp_path / "copy"))
+    assert len(list((tmp_path / "copy").rglob("part-*.parquet"))) == 1
