@@ -12,8 +12,8 @@ groups. The steps:
    meet: missing takes an overlap ``DEVIATIONS`` standard deviations too small.
 3. Classes in a list are candidates. A short list gives all its pairs. A long
    list, such as a large group of near copies, is compared with its most typical
-   member first; only members that it doesn't settle are compared further, so
-   no list grows as the square of a group of copies.
+   member first; only members that it leaves unconnected are compared further,
+   so no list grows as the square of a group of copies.
 4. The sketch of the union estimates the similarity of a candidate pair; pairs
    near the threshold or above are confirmed on the full sets.
 """
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -147,7 +148,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
 
     alike = F.expr(f"100 * both >= {percent} * either")
     links = work.keep(_similarities(pairs, classes, sets, threshold).where(alike).select("high", "low"), "links")
-    links = links.unionByName(_links_of_long_lists(long, classes, sets, threshold, alike, work))
+    links = _links_of_long_lists(long, links, classes, sets, threshold, alike, work)
     return _grouped(profiles, classes, components(links, work))
 
 
@@ -169,45 +170,50 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     return alone.unionByName(docs.join(repeated, same(repeated), "left_semi").distinct())
 
 
-def _links_of_long_lists(lists: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float,
-                         alike: Column, work: Workspace) -> DataFrame:
-    """Links within lists too long for all pairs.
+def _links_of_long_lists(lists: DataFrame, links: DataFrame, classes: DataFrame, sets: DataFrame,
+                         threshold: float, alike: Column, work: Workspace) -> DataFrame:
+    """``links`` and those within lists too long for all pairs.
 
-    Each round compares a list with its most typical member p. By the triangle
-    inequality of the Jaccard distance, a member whose distance from p is over
-    twice the allowed one links to none that p is linked to, so it goes on to
-    the next round without them. Members in between are paired with all others
-    of their list, as is whatever the last round leaves.
+    Each round compares a list with its most typical member p, and linked members
+    leave it. By the triangle inequality of the Jaccard distance, a member whose
+    distance from p is over twice the allowed one links to none of those that
+    left. Members in between may, so in the end they are compared with their whole
+    list, and members that never left with each other. Pairs that are connected by
+    then need no comparison, which spares nearly all in a group of near copies.
     """
     between = 2 * threshold - 1
-    links = work.keep(classes.select(F.col("node").alias("high"), F.col("node").alias("low")).limit(0), "links")
+    whole, rest, unsettled = lists, lists, []
     for _ in range(PIVOT_ROUNDS):
-        if lists.isEmpty():
-            return links
-        pivots = lists.groupBy("value").agg(F.max(F.struct("typical", "node")).getField("node").alias("pivot"))
-        met = lists.join(pivots, "value").where("node != pivot")
+        if rest.isEmpty():
+            break
+        pivots = rest.groupBy("value").agg(F.max(F.struct("typical", "node")).getField("node").alias("pivot"))
+        met = rest.join(pivots, "value").where("node != pivot")
         ends = [F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")]
         found = work.keep(_similarities(met.select(*ends).distinct(), classes, sets, threshold)
                           .select("high", "low", alike.alias("linked"),
                                   (F.col("both") >= between * F.col("either")).alias("close")), "pivots")
         links = links.unionByName(found.where("linked").select("high", "low"))
         met = work.keep(met.select("*", *ends).join(found, ["high", "low"], "left")
-                        .fillna(False, ["linked", "close"]).drop("high", "low"), "met")
-        unsettled = met.where("close and not linked")
-        nearby = unsettled.select("value", "node", "n_shingles")
-        links = links.unionByName(_compare(nearby, met, classes, sets, threshold, alike, work))
-        lists = work.keep(met.where("not close").select(*lists.columns), "far")
-    return links.unionByName(_compare(lists, lists, classes, sets, threshold, alike, work))
-
-
-def _compare(some: DataFrame, others: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float,
-             alike: Column, work: Workspace) -> DataFrame:
-    """Links between the classes of ``some`` and those of ``others`` in the same list."""
-    right = others.select("value", F.col("node").alias("other"), F.col("n_shingles").alias("m"))
-    fits = (F.col("n_shingles") >= threshold * F.col("m")) & (F.col("m") >= threshold * F.col("n_shingles"))
-    pairs = (some.join(right, "value").where((F.col("node") != F.col("other")) & fits)
-             .select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")).distinct())
-    return work.keep(_similarities(pairs, classes, sets, threshold).where(alike).select("high", "low"), "links")
+                        .fillna(False, ["linked", "close"]), "met")
+        unsettled.append(met.where("close and not linked").select(*lists.columns))
+        rest = met.where("not linked").select(*lists.columns)
+    if not unsettled:
+        return links
+    roots = work.keep(components(links, work), "roots")
+    placed = lambda rows: rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    some = reduce(DataFrame.unionByName, unsettled).distinct()
+    pairs = work.keep(_unconnected(placed(some), placed(whole), threshold)
+                      .unionByName(_unconnected(placed(rest), placed(rest), threshold)).distinct(), "pairs")
+    return links.unionByName(_similarities(pairs, classes, sets, threshold).where(alike).select("high", "low"))
+
+
+def _unconnected(some: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Pairs in a list that no links connect and whose sizes allow the similarity."""
+    left = some.select("value", "node", "root", F.col("n_shingles").alias("n"))
+    right = others.select("value", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("n_shingles").alias("m"))
+    fits = (F.col("n") >= threshold * F.col("m")) & (F.col("m") >= threshold * F.col("n"))
+    return (left.join(right, "value").where((F.col("root") != F.col("other_root")) & fits)
+            .select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")).distinct())
 
 
 def _grouped(profiles: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
