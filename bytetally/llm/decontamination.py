@@ -42,12 +42,11 @@ class Templates:
 
     def __init__(self) -> None:
         self._place: defaultdict = defaultdict(count().__next__)
-        self._hashes = np.zeros(0, dtype=np.uint64)
-        self._capital = np.zeros(0, dtype=bool)
-        self._ends = np.zeros(0, dtype=bool)
+        self._known = np.zeros(1 << 12, dtype=[("hash", np.uint64), ("capital", bool), ("ends", bool)])
 
-    def _analyse(self, words: list[str]) -> None:
-        hashes, capital, ends = [], [], []
+    def _analyse(self, words: list[str], start: int) -> None:
+        """Fill the table from ``start`` on; it doubles when full, so a text costs what is new in it."""
+        rows = []
         for word in words:
             bare = _EDGES.sub("", word)
             number = _NUMBER.fullmatch(bare)
@@ -57,12 +56,12 @@ class Templates:
                 kind = int(UNIT)
             else:
                 kind = int.from_bytes(_digest(bare.lower()), "little")
-            hashes.append(kind)
-            capital.append(not number and len(bare) > 1 and bare[0].isupper() and not bare.isupper())
-            ends.append(word[-1] in ".!?:\"”»")
-        self._hashes = np.concatenate([self._hashes, np.array(hashes, dtype=np.uint64)])
-        self._capital = np.concatenate([self._capital, np.array(capital, dtype=bool)])
-        self._ends = np.concatenate([self._ends, np.array(ends, dtype=bool)])
+            capital = not number and len(bare) > 1 and bare[0].isupper() and not bare.isupper()
+            rows.append((kind, capital, word[-1] in ".!?:\"”»"))
+        end = start + len(rows)
+        if end > len(self._known):
+            self._known = np.resize(self._known, max(end, 2 * len(self._known)))
+        self._known[start:end] = rows
 
     def read(self, words: list[str]) -> np.ndarray:
         """A hash per word; slots have the hash of their type.
@@ -74,10 +73,13 @@ class Templates:
             self.__init__()
         known = len(self._place)
         places = np.fromiter(map(self._place.__getitem__, words), dtype=np.int64, count=len(words))
-        if len(self._place) > known:
-            self._analyse(list(islice(self._place, known, None)))
-        inside = np.concatenate([[False], ~self._ends[places[:-1]]]) if len(words) else np.zeros(0, dtype=bool)
-        return np.where(self._capital[places] & inside, NAME, self._hashes[places])
+        new = len(self._place) - known
+        if new:
+            self._analyse(list(islice(reversed(self._place), new))[::-1], known)
+        found = self._known[places]
+        inside = np.zeros(len(words), dtype=bool)
+        inside[1:] = ~found["ends"][:-1]
+        return np.where(found["capital"] & inside, NAME, found["hash"])
 
 
 def _digest(word: str) -> bytes:
