@@ -81,9 +81,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of every document and digest what the files hold."""
     work = Workspace(spark, "tokens")
     path = work.folder("ids")
-    docs = read_table(spark, folder, "documents")
     token_files.write_token_files(
-        token_files.encode_documents(docs, tokenizer_file("byte_bpe_50k.json")), path)
+        read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
     rows = token_files.read_token_files(spark, path).select(
         "doc_id", "file", token_files.token_digest(F.col("ids")).alias("found")).select("doc_id", "file", "found.*")
     return token_files.token_offsets(rows, work).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -91,10 +91,14 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID)
     return docs.select("doc_id", "text").mapInPandas(read, "doc_id long, ids array<int>")
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write ``(doc_id, ids)`` to ORC files whose names follow the order of the ids."""
-    (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .write.options(**ORC_OPTIONS).orc(path))
+def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END_ID) -> None:
+    """Encode ``docs`` into ORC files whose names follow the order of ``doc_id``.
+
+    Texts are put in order before they are encoded, since finding the ranges reads
+    all rows once more and would encode every text twice.
+    """
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    encode_documents(ordered, tokenizer_json, end_id).write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
