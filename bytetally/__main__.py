@@ -24,7 +24,7 @@ from bytetally.sinks.dimension import TableNames
 from bytetally.sinks.store import JdbcStore, ParquetStore
 from bytetally.sources.jdbc import JdbcConnection
 from bytetally.sources.messages import read_kafka_messages, read_message_files
-from bytetally.streaming.runs import await_all
+from bytetally.streaming.runs import STATE_PARTITIONS, await_all
 
 REPORTS = {
     name: getattr(module, name)
@@ -75,6 +75,8 @@ def main(argv=None) -> None:
             p.add_argument("--storage", required=True)
             p.add_argument("--checkpoints", required=True)
             p.add_argument("--quarantine", action="store_true")
+            p.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS,
+                           help="fixed in the checkpoint at the first start")
     p = sub.add_parser("report")
     p.add_argument("name", choices=sorted(REPORTS) + ["archive_hour_scan", "archive_scan_all"])
     p.add_argument("--tables", required=True)
@@ -106,7 +108,7 @@ def main(argv=None) -> None:
         paths = SpeedLayerPaths(args.storage, args.checkpoints)
         trigger = None if args.messages and not args.brokers else {"processingTime": "30 seconds"}
         await_all(start_speed_layer(spark, messages, users, store, paths, names, trigger,
-                                    args.quarantine, spark.sparkContext.defaultParallelism))
+                                    args.quarantine, args.state_partitions))
 
 
 if __name__ == "__main__":

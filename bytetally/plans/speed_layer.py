@@ -28,7 +28,7 @@ from bytetally.operators.totals import SPEED_METRICS
 from bytetally.sinks.dimension import TableNames
 from bytetally.streaming.archive import start_archive
 from bytetally.streaming.metrics import stream_totals
-from bytetally.streaming.runs import await_all, start_file_sink, state_partitions, trigger_options
+from bytetally.streaming.runs import STATE_PARTITIONS, await_all, start_file_sink, state_partitions, trigger_options
 from bytetally.streaming.sinks import BatchIdWriter
 
 
@@ -94,11 +94,7 @@ def start_speed_layer(spark: SparkSession, messages: DataFrame, users: DataFrame
 
 def run_speed_layer(spark: SparkSession, messages: DataFrame, users: DataFrame, store,
                     paths: SpeedLayerPaths, names: TableNames = TableNames(),
-                    quarantine: bool = False, partitions: int | None = None) -> None:
-    """Drain the available messages through the speed layer, then stop.
-
-    ``partitions`` defaults to the cluster's task slots.
-    """
-    partitions = partitions or spark.sparkContext.defaultParallelism
+                    quarantine: bool = False, partitions: int = STATE_PARTITIONS) -> None:
+    """Drain the available messages through the speed layer, then stop."""
     await_all(start_speed_layer(spark, messages, users, store, paths, names, None, quarantine,
                                 partitions))

@@ -18,13 +18,13 @@ from bytetally.operators.totals import SPEED_METRICS, all_metric_totals
 from bytetally.plans import inputs
 from bytetally.plans.decoding import CALENDAR_COLUMNS_SQL, DECODE_EVENTS_SQL
 from bytetally.plans.speed_layer import SpeedLayerPaths, run_speed_layer, start_metrics
-from bytetally.schemas import ARCHIVE_SCHEMA, ENRICHED_COLUMNS, EVENT_FIELDS, MESSAGE_SCHEMA, METRIC_SCHEMA
+from bytetally.schemas import ARCHIVE_SCHEMA, ENRICHED_SCHEMA, MESSAGE_SCHEMA, METRIC_SCHEMA
 from bytetally.session import run_dir
 from bytetally.sinks.dimension import TableNames
 from bytetally.sinks.store import ParquetStore
 from bytetally.sources.messages import read_message_files
 from bytetally.streaming.archive import archive_paths, start_archive
-from bytetally.streaming.runs import await_all, start_file_sink
+from bytetally.streaming.runs import STATE_PARTITIONS, await_all, start_file_sink
 from bytetally.streaming.sinks import EnrichingWriter
 
 NAMES = TableNames()
@@ -104,7 +104,7 @@ def _stream_metrics(spark: SparkSession, folder: str, metrics) -> DataFrame:
     store = ParquetStore(f"{root}/tables")
     query = start_metrics(decode_events(message_stream(spark, folder)), inputs.users(spark, folder),
                           store, f"{root}/checkpoint", NAMES.bytes, metrics,
-                          partitions=spark.sparkContext.defaultParallelism)
+                          partitions=STATE_PARTITIONS)
     await_all([query])
     return store.read(spark, NAMES.bytes, METRIC_SCHEMA)
 
@@ -152,8 +152,7 @@ def enrich_events_stream(spark: SparkSession, folder: str) -> DataFrame:
     query = (decode_events(message_stream(spark, folder)).writeStream.foreachBatch(writer)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     await_all([query])
-    out = store.read(spark, "enriched")
-    return out.select(*EVENT_FIELDS, *ENRICHED_COLUMNS)
+    return store.read(spark, "enriched", ENRICHED_SCHEMA)
 
 
 def speed_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,10 +66,10 @@ METRIC_SCHEMA = T.StructType(
     ]
 )
 
-# The streaming metric table also records the micro-batch that wrote each row,
-# which makes replayed micro-batches detectable.
+# The streaming metric table also records the query and the micro-batch that wrote
+# each row, which makes replayed micro-batches detectable.
 STREAM_METRIC_SCHEMA = T.StructType(
-    METRIC_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]
+    METRIC_SCHEMA.fields + [T.StructField("query_id", T.StringType()), T.StructField("batch_id", T.LongType())]
 )
 
 QUOTA_SCHEMA = T.StructType(
@@ -82,3 +82,7 @@ QUOTA_SCHEMA = T.StructType(
 )
 
 ENRICHED_COLUMNS = ("name", "email", "quota")
+
+ENRICHED_SCHEMA = T.StructType(
+    EVENT_SCHEMA.fields + [USER_SCHEMA[name] for name in ENRICHED_COLUMNS]
+)

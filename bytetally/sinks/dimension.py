@@ -35,8 +35,8 @@ class TableNames:
 def create_tables(spark: SparkSession, store, names: TableNames = TableNames()) -> None:
     """Create the user, 5-minute, hourly and quota tables where absent.
 
-    The 5-minute table carries the ``batch_id`` of the micro-batch that wrote
-    each row, which the streaming sink uses to skip replayed batches.
+    The 5-minute table carries the ``query_id`` and ``batch_id`` of the micro-batch
+    that wrote each row, which the streaming sink uses to skip replayed batches.
     """
     store.create(spark, names.users, USER_SCHEMA)
     store.create(spark, names.bytes, STREAM_METRIC_SCHEMA)

@@ -9,7 +9,7 @@ Both stores offer the same operations, so jobs take either:
 - ``replace_times(spark, table, fresh)`` swaps in ``fresh`` for every row
   whose ``timestamp`` occurs in it, in one commit;
 - ``write_batch(spark, table, df, batch_id)`` appends one streaming
-  micro-batch unless that batch id is already committed.
+  micro-batch unless that batch of the same streaming query is already committed.
 
 Parquet tables with a ``timestamp`` are partitioned by its UTC day
 (``day_utc``), so replacing hours rewrites only the days holding them with
@@ -17,13 +17,15 @@ dynamic partition overwrite: each day's files are moved into place at job
 commit, and readers never see a half-written hour. Rows are rebalanced by
 that column before a write, so each day gets a few files of the advisory
 size rather than one small file per task. Streaming tables are
-partitioned by ``batch_id``, which records every committed micro-batch with
-its rows.
+partitioned by ``query_id`` and ``batch_id``, which record every committed
+micro-batch with its rows. Batch ids count from 0 for every new checkpoint, so
+they name a batch only together with the query.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +37,22 @@ from bytetally.operators.enrich import broadcast_if_small
 from bytetally.sources.jdbc import JdbcConnection, read_jdbc_table
 
 DAY_PARTITION = "day_utc"
+QUERY_COLUMN = "query_id"
 BATCH_COLUMN = "batch_id"
 
 
+def streaming_query_id(spark: SparkSession) -> str:
+    """Id of the streaming query running on this thread, as its checkpoint keeps it.
+
+    Outside of a streaming query it is ``direct``.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
+
+def _with_batch(df: DataFrame, query_id: str, batch_id: int) -> DataFrame:
+    return df.withColumn(QUERY_COLUMN, F.lit(query_id)).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+
+
 def day_partition(ts_column: str = "timestamp"):
     """The ``day_utc`` partition value: the UTC date ``yyyy-MM-dd`` of the time."""
     return F.date_format(utc_date(F.col(ts_column)), "yyyy-MM-dd")
@@ -121,12 +136,12 @@ class ParquetStore:
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(self.path(table))
-        hidden = {DAY_PARTITION, BATCH_COLUMN}
+        hidden = {DAY_PARTITION, QUERY_COLUMN, BATCH_COLUMN}
         return df.select(*[c for c in df.columns if c not in hidden])
 
     def _layout(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         if BATCH_COLUMN in df.columns:
-            return df, [BATCH_COLUMN]
+            return df, [QUERY_COLUMN, BATCH_COLUMN]
         if "timestamp" in df.columns:
             if DAY_PARTITION not in df.columns:
                 df = df.withColumn(DAY_PARTITION, day_partition())
@@ -160,21 +175,33 @@ class ParquetStore:
              .partitionBy(DAY_PARTITION).parquet(self.path(table)))
 
     def write_batch(self, spark: SparkSession, table: str, df: DataFrame, batch_id: int) -> bool:
-        target = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
+        query_id = streaming_query_id(spark)
+        target = f"{self.path(table)}/{QUERY_COLUMN}={query_id}/{BATCH_COLUMN}={batch_id}"
         if _path_exists(spark, target):
             return False
-        rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(self.path(table)))
+        (_with_batch(df, query_id, batch_id).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(QUERY_COLUMN, BATCH_COLUMN).parquet(self.path(table)))
         return True
 
 
+def insert_statement(table: str, staging: str, columns: list[str]) -> str:
+    """SQL that adds the staged rows."""
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"
+
+
+def batch_probe(table: str, query_id: str, batch_id: int) -> str:
+    """SQL that gives a row for each row of the micro-batch in ``table``."""
+    return (f'SELECT 1 AS present FROM {table} WHERE "{QUERY_COLUMN}" = \'{query_id}\' '
+            f'AND "{BATCH_COLUMN}" = {int(batch_id)}')
+
+
 def replace_statements(table: str, staging: str, columns: list[str]) -> list[str]:
     """SQL that swaps in the staged rows for every row at their timestamps, run as one transaction."""
-    cols = ", ".join(f'"{c}"' for c in columns)
     return [
         f'DELETE FROM {table} WHERE "timestamp" IN (SELECT "timestamp" FROM {staging})',
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
+        insert_statement(table, staging, columns),
     ]
 
 
@@ -194,7 +221,7 @@ class JdbcStore:
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
         df = read_jdbc_table(spark, self.conn, table, **self.read_options)
-        return df.select(*[c for c in df.columns if c != BATCH_COLUMN])
+        return df.select(*[c for c in df.columns if c not in (QUERY_COLUMN, BATCH_COLUMN)])
 
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").jdbc(self.conn.url, table, properties=self._props())
@@ -244,22 +271,33 @@ class JdbcStore:
         mix. The staging table is named for this run, so concurrent upserts do
         not share it, and it is dropped once the transaction has committed.
         """
+        self._commit_staged(spark, table, fresh, lambda staging: replace_statements(table, staging, fresh.columns))
+
+    def _commit_staged(self, spark: SparkSession, table: str, rows: DataFrame,
+                       statements: Callable[[str], list[str]]) -> None:
+        """Write ``rows`` to a staging table and run the ``statements`` for it as one transaction."""
         staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
-        fresh.write.mode("overwrite").jdbc(self.conn.url, staging, properties=self._props())
+        rows.write.jdbc(self.conn.url, staging, properties=self._props())
         try:
-            self._execute(spark, replace_statements(table, staging, fresh.columns))
+            self._execute(spark, statements(staging))
         finally:
             self._execute(spark, [f"DROP TABLE {staging}"])
 
     def write_batch(self, spark: SparkSession, table: str, df: DataFrame, batch_id: int) -> bool:
+        """Insert the micro-batch in one transaction, so a failed write leaves nothing behind.
+
+        Spark itself commits a JDBC write task by task; a retry would then find a
+        part of the batch and could not tell it from the whole.
+        """
+        query_id = streaming_query_id(spark)
+        rows = _with_batch(df, query_id, batch_id)
         if not self.exists(spark, table):
-            self.append(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table)
-            return True
+            self.create(spark, table, rows.schema)
         probe = (spark.read.format("jdbc").options(**self._props())
                  .option("url", self.conn.url)
-                 .option("query", f"SELECT 1 AS present FROM {table} WHERE {BATCH_COLUMN} = {int(batch_id)}")
+                 .option("query", batch_probe(table, query_id, batch_id))
                  .load())
         if probe.limit(1).count() > 0:
             return False
-        self.append(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table)
+        self._commit_staged(spark, table, rows, lambda staging: [insert_statement(table, staging, rows.columns)])
         return True

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bytetally.sinks.store import streaming_query_id
 from bytetally.streaming.metrics import WATERMARK_DELAY, WINDOW
 
 _MARK_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampType())])
@@ -48,7 +49,7 @@ class LateRowsWriter:
         if not self.store.exists(spark, self.marks_table):
             return None
         marks = spark.read.parquet(self.store.path(self.marks_table))
-        row = (marks.where(F.col("batch_id") < batch_id - 1)
+        row = (marks.where((F.col("query_id") == streaming_query_id(spark)) & (F.col("batch_id") < batch_id - 1))
                .agg(F.max("max_event_time").alias("m")).first())
         return None if row is None else row["m"]
 

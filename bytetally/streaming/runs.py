@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: State partitions of a new stateful query unless the caller sets another number.
+STATE_PARTITIONS = 32
+
+
 def trigger_options(trigger: dict | None) -> dict:
     """Trigger keyword arguments; ``None`` drains what is available, then stops."""
     return trigger if trigger is not None else {"availableNow": True}
@@ -68,9 +72,9 @@ def state_partitions(spark: SparkSession, partitions: int | None):
 
     A stateful query fixes its number of state partitions (the shuffle
     partitions) in its checkpoint when it first starts; restarts keep it.
-    Sizing it to the cluster's task slots, rather than the session's batch
-    setting, keeps every micro-batch from touching hundreds of near-empty state
-    stores. The session setting is restored on exit; ``None`` leaves it alone.
+    Choose it for the state that the query will hold at its largest, not for the
+    cluster of the day; a number below the session's batch setting keeps small
+    micro-batches from touching hundreds of near-empty state stores. The session setting is restored on exit; ``None`` leaves it alone.
     """
     if not partitions:
         yield

@@ -1,9 +1,9 @@
 """Micro-batch sinks that a replayed batch cannot write twice.
 
 ``foreachBatch`` is at-least-once: after a failure Spark delivers the last
-uncommitted micro-batch again with the same batch id. The writer records the
-batch id with the rows and skips a batch id that is already committed; a write
-that failed half-way left nothing committed and is simply done again.
+uncommitted micro-batch again with the same batch id. The store records the
+query and batch id with the rows and skips a batch that is already committed; a
+write that failed half-way left nothing committed and is simply done again.
 
 A skipped batch is still run to the end through the no-op sink: a stateful
 query commits its state stores while its batch is computed, and fails when

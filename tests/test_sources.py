@@ -57,3 +57,12 @@ def test_jdbc_upsert_statements_delete_then_insert():
                       '(SELECT "timestamp" FROM bytes_hourly_staging)')
     assert insert == ('INSERT INTO bytes_hourly ("timestamp", "id", "value", "type") '
                       'SELECT "timestamp", "id", "value", "type" FROM bytes_hourly_staging')
+
+
+def test_jdbc_micro_batch_statements_name_query_and_batch():
+    from bytetally.sinks.store import batch_probe, insert_statement
+
+    assert batch_probe("bytes", "q-1", 7) == (
+        'SELECT 1 AS present FROM bytes WHERE "query_id" = \'q-1\' AND "batch_id" = 7')
+    assert insert_statement("bytes", "bytes_stage", ["id", "batch_id"]) == (
+        'INSERT INTO bytes ("id", "batch_id") SELECT "id", "batch_id" FROM bytes_stage')

@@ -170,6 +170,27 @@ def test_batch_replayed_after_a_crash_is_not_written_twice(spark):
     assert run() == first
 
 
+def test_second_checkpoint_on_a_table_adds_its_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-second-")
+    source = os.path.join(root, "source")
+    store = ParquetStore(os.path.join(root, "tables"))
+    users = spark.createDataFrame([("u1", "one", "a@example.com", 100)], USER_SCHEMA)
+    _append_messages(spark, source, [(_at(0), "u1", 1), (_at(9), "u1", 2)], 0)
+    counts = []
+    for checkpoint in ("first", "second", "second"):
+        await_all([start_metrics(decode_events(read_message_files(spark, source)), users, store,
+                                 os.path.join(root, checkpoint), "bytes", SPEED_METRICS)])
+        counts.append(store.read(spark, "bytes", METRIC_SCHEMA).count())
+    assert counts == [3, 6, 6]
+
+
+def test_enriched_stream_without_known_users_is_empty(spark, small, monkeypatch):
+    from bytetally.plans import inputs, streams
+
+    monkeypatch.setattr(inputs, "users", lambda spark, folder: spark.createDataFrame([], USER_SCHEMA))
+    assert streams.enrich_events_stream(spark, small).count() == 0
+
+
 def test_metric_query_reads_the_topic_once_for_all_metrics(spark):
     root = tempfile.mkdtemp(prefix="run-once-")
     source = os.path.join(root, "source")
