@@ -36,7 +36,9 @@ from bytetally.llm.words import shingle_set
 KEPT = 64           # hashes in a sketch
 DEVIATIONS = 4      # of the overlap of two sketches, between expected and required
 SHORT_LIST = 32     # a list of up to so many classes gives all its pairs
-PIVOT_ROUNDS = 4    # comparisons of long lists with a typical member each
+PIVOT_ROUNDS = 2    # comparisons of long lists with a typical member each
+BLOCK = 1 << 17     # expected shingles in a block of sets that are compared at once,
+PER_SET = 256       # where every set counts as so many more
 SLACK = 0.25        # the estimate may fall so far below the similarity of a pair
 
 
@@ -148,7 +150,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
 
     alike = F.expr(f"100 * both >= {percent} * either")
     links = work.keep(_similarities(pairs, classes, sets, threshold).where(alike).select("high", "low"), "links")
-    links = _links_of_long_lists(long, links, classes, sets, threshold, alike, work)
+    links = _links_of_long_lists(long, links, classes, sets, percent, work)
     return _grouped(profiles, classes, components(links, work))
 
 
@@ -171,7 +173,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
 
 def _links_of_long_lists(lists: DataFrame, links: DataFrame, classes: DataFrame, sets: DataFrame,
-                         threshold: float, alike: Column, work: Workspace) -> DataFrame:
+                         percent: int, work: Workspace) -> DataFrame:
     """``links`` and those within lists too long for all pairs.
 
     Each round compares a list with its most typical member p, and linked members
@@ -181,8 +183,10 @@ def _links_of_long_lists(lists: DataFrame, links: DataFrame, classes: DataFrame,
     list, and members that never left with each other. Pairs that are connected by
     then need no comparison, which spares nearly all in a group of near copies.
     """
+    threshold = percent / 100
+    alike = F.expr(f"100 * both >= {percent} * either")
     between = 2 * threshold - 1
-    whole, rest, unsettled = lists, lists, []
+    rest, unsettled = lists, []
     for _ in range(PIVOT_ROUNDS):
         if rest.isEmpty():
             break
@@ -195,25 +199,94 @@ def _links_of_long_lists(lists: DataFrame, links: DataFrame, classes: DataFrame,
         links = links.unionByName(found.where("linked").select("high", "low"))
         met = work.keep(met.select("*", *ends).join(found, ["high", "low"], "left")
                         .fillna(False, ["linked", "close"]), "met")
-        unsettled.append(met.where("close and not linked").select(*lists.columns))
+        unsettled.append(met.where("close and not linked").select("value", "node"))
         rest = met.where("not linked").select(*lists.columns)
     if not unsettled:
         return links
-    roots = work.keep(components(links, work), "roots")
-    placed = lambda rows: rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    some = reduce(DataFrame.unionByName, unsettled).distinct()
-    pairs = work.keep(_unconnected(placed(some), placed(whole), threshold)
-                      .unionByName(_unconnected(placed(rest), placed(rest), threshold)).distinct(), "pairs")
-    return links.unionByName(_similarities(pairs, classes, sets, threshold).where(alike).select("high", "low"))
-
-
-def _unconnected(some: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """Pairs in a list that no links connect and whose sizes allow the similarity."""
-    left = some.select("value", "node", "root", F.col("n_shingles").alias("n"))
-    right = others.select("value", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("n_shingles").alias("m"))
-    fits = (F.col("n") >= threshold * F.col("m")) & (F.col("m") >= threshold * F.col("n"))
-    return (left.join(right, "value").where((F.col("root") != F.col("other_root")) & fits)
-            .select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")).distinct())
+    members = work.keep(_in_blocks(lists, components(links, work)), "members")
+    some = members.join(reduce(DataFrame.unionByName, unsettled).distinct(), ["value", "node"], "left_semi")
+    never = members.join(rest.select("value", "node"), ["value", "node"], "left_semi")
+    facing = (_facing(some.where("apart"), members)
+              .unionByName(_facing(some.where("not apart"), members.where("apart")))
+              .unionByName(_facing(never, never)).distinct())
+    return links.unionByName(work.keep(_links_between_blocks(facing, sets, percent), "block-links"))
+
+
+def _in_blocks(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(value, node, root, apart, block)`` for the members of lists that links leave in parts.
+
+    ``apart`` tells members outside the largest part of their list. A block holds
+    classes that share their longest list, so similar ones meet in few blocks.
+    """
+    placed = lists.join(roots, "node", "left").select(
+        "value", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
+    parts = placed.groupBy("value", "root").agg(F.count("*").alias("size"))
+    split = (parts.groupBy("value").agg(F.max(F.struct("size", "root")).getField("root").alias("main"),
+                                        F.sum("size").alias("length"), F.count("*").alias("parts"))
+             .where("parts > 1").drop("parts"))
+    placed = placed.join(split, "value")
+    homes = placed.groupBy("node", "n_shingles").agg(
+        F.max(F.struct("length", "value")).getField("value").alias("home"))
+    blocks = homes.groupBy("home").agg(F.ceil(F.sum(F.col("n_shingles") + PER_SET) / BLOCK).alias("blocks"))
+    dealt = homes.join(blocks, "home").select(
+        "node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"))
+    return placed.join(dealt, "node").select("value", "node", "root", (F.col("root") != F.col("main")).alias("apart"), "block")
+
+
+def _facing(some: DataFrame, others: DataFrame) -> DataFrame:
+    """``(node, root, block, other)``: the blocks that each class meets in its lists, both ways."""
+    blocks = lambda rows: rows.select("value", F.col("block").alias("other")).distinct()
+    return (some.join(blocks(others), "value").unionByName(others.join(blocks(some), "value"))
+            .select("node", "root", "block", "other").distinct())
+
+
+def _overlaps(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """Sizes of the intersections of every left set with every right set."""
+    flat = [np.concatenate(side.to_numpy()) for side in (left, right)]
+    owners = [np.repeat(np.arange(len(side)), side.map(len)) for side in (left, right)]
+    shared = np.intersect1d(*flat)
+    total = np.zeros((len(left), len(right)), dtype=np.int64)
+    for start in range(0, len(shared), 4096):
+        some = shared[start:start + 4096]
+        held = []
+        for values, owner, side in zip(flat, owners, (left, right)):
+            place = np.minimum(np.searchsorted(some, values), len(some) - 1)
+            hit = some[place] == values
+            matrix = np.zeros((len(side), len(some)), dtype=np.float32)
+            matrix[owner[hit], place[hit]] = 1
+            held.append(matrix)
+        total += (held[0] @ held[1].T).astype(np.int64)
+    return total
+
+
+def _to_lowest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+    """Links from each node to the lowest one that ``linked`` connects it with."""
+    rows, columns = linked.any(axis=1), linked.any(axis=0)
+    linked, left, right = linked[rows][:, columns], left[rows], right[columns]
+    low_left, low_right, before = left, right, None
+    while before is None or (low_left != before).any():
+        before, none = low_left, np.iinfo(np.int64).max
+        low_right = np.minimum(low_right, np.where(linked, low_left[:, None], none).min(axis=0, initial=none))
+        low_left = np.minimum(low_left, np.where(linked, low_right, none).min(axis=1, initial=none))
+    found = pd.DataFrame({"high": np.concatenate([left, right]), "low": np.concatenate([low_left, low_right])})
+    return found[found["high"] > found["low"]].drop_duplicates()
+
+
+def _links_between_blocks(facing: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(high, low)`` links that connect what is alike in blocks that face each other."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = (rows[rows["block"] == rows[end].iloc[0]] for end in ("first", "second"))
+        if left.empty or right.empty:
+            return pd.DataFrame({"high": [], "low": []}, dtype="int64")
+        both = _overlaps(left["hashes"], right["hashes"])
+        either = np.add.outer(left["hashes"].map(len).to_numpy(), right["hashes"].map(len).to_numpy()) - both
+        new = np.not_equal.outer(left["root"].to_numpy(), right["root"].to_numpy())
+        return _to_lowest(new & (100 * both >= percent * either), left["node"].to_numpy(), right["node"].to_numpy())
+
+    return (facing.join(sets, "node")
+            .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
+            .groupBy("first", "second").applyInPandas(compare, "high long, low long"))
 
 
 def _grouped(profiles: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
