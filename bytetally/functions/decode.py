@@ -41,8 +41,15 @@ JSON_OPTIONS = {
 
 
 def parse_payload(value: Column) -> Column:
-    """The payload struct of a binary or text ``value``, corrupt column included."""
-    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    """The payload struct of a binary or text ``value``, corrupt column included.
+
+    The JSON reader stops after the first object. Text after it would go
+    unnoticed, so the value must also be the only element of an array; if it is
+    not, the struct is null.
+    """
+    text = value.cast("string")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS))
 
 
 def payload_columns(value: Column) -> Column:

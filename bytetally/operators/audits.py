@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bytetally.functions.time import utc_calendar_fields, utc_hour_start
 from bytetally.operators.enrich import DEFAULT_BROADCAST_LIMIT_BYTES, broadcast_if_small
+from bytetally.operators.totals import checked_sum
 from bytetally.schemas import ARCHIVE_SCHEMA, METRIC_SCHEMA
 
 
@@ -19,17 +20,18 @@ def unknown_user_events(events: DataFrame, users: DataFrame,
     """Per id without a user row: ``id, events, bytes, first_seen, last_seen``.
 
     These events are archived but counted in no metric. Null ids are unknown
-    and form one row with a null id.
+    and form one row with a null id. Events are summed per id before the users
+    are looked up, so the join sees a row per id.
     """
-    known = broadcast_if_small(users.select("id").where(F.col("id").isNotNull()),
-                               broadcast_limit_bytes)
-    unknown = events.join(known, on="id", how="left_anti")
-    return unknown.groupBy("id").agg(
+    per_id = events.groupBy("id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum("bytes").alias("bytes"),
+        checked_sum(events, "bytes").alias("bytes"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+    known = broadcast_if_small(users.select("id").where(F.col("id").isNotNull()),
+                               broadcast_limit_bytes)
+    return per_id.join(known, on="id", how="left_anti")
 
 
 def duplicate_user_ids(users: DataFrame) -> DataFrame:
@@ -60,21 +62,10 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
     Columns: ``value, copies, first_offset, last_offset, first_seen,
     last_seen``. Null values are left out; empty values form one group.
 
-    Most payloads occur once, so shuffling every payload to group it would
-    move the whole topic. The records are first counted by a 64-bit hash and
-    length of the value (a shuffle of a few bytes per record, folded before
-    the exchange); only records whose hash occurs twice or more are grouped by
-    their exact bytes, so hash collisions cannot merge different payloads.
-    The repeated hashes are the output of a shuffle stage, so adaptive
-    execution knows their exact size and broadcasts them only when small.
+    One grouping by the exact bytes reads and shuffles the topic once; a payload
+    that is repeated very often is folded before the shuffle.
     """
-    present = messages.where(F.col("value").isNotNull()).select(
-        "value", "offset", "timestamp",
-        F.xxhash64("value").alias("_h"), F.length("value").alias("_n"))
-    repeated = (present.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c"))
-                .where(F.col("_c") >= 2).select("_h", "_n"))
-    candidates = present.join(repeated, on=["_h", "_n"], how="left_semi")
-    grouped = candidates.groupBy("value").agg(
+    grouped = messages.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),

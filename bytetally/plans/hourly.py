@@ -77,23 +77,25 @@ def enrich_events_batch(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.enriched_archive(spark, folder)
 
 
-def _for_totals(spark: SparkSession, folder: str, duration: str = "1 hour") -> DataFrame:
-    return enrich_for_totals(inputs.archive(spark, folder), inputs.users(spark, folder), duration)
+def _for_totals(spark: SparkSession, folder: str, duration: str = "1 hour",
+                keys: tuple[str, ...] = ("antenna_id", "app")) -> DataFrame:
+    """Enriched events; ``keys`` are the event columns, besides the user, that a job groups by."""
+    return enrich_for_totals(inputs.archive(spark, folder), inputs.users(spark, folder), duration, keys)
 
 
 def hourly_antenna_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes per antenna and UTC hour over the whole archive, known users only."""
-    return all_metric_totals(_for_totals(spark, folder), (HOURLY_METRICS[0],), "1 hour")
+    return all_metric_totals(_for_totals(spark, folder, keys=("antenna_id",)), (HOURLY_METRICS[0],), "1 hour")
 
 
 def hourly_user_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes per user email and UTC hour; users sharing an email merge."""
-    return all_metric_totals(_for_totals(spark, folder), (HOURLY_METRICS[1],), "1 hour")
+    return all_metric_totals(_for_totals(spark, folder, keys=()), (HOURLY_METRICS[1],), "1 hour")
 
 
 def hourly_app_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes per application and UTC hour, known users only."""
-    return all_metric_totals(_for_totals(spark, folder), (HOURLY_METRICS[2],), "1 hour")
+    return all_metric_totals(_for_totals(spark, folder, keys=("app",)), (HOURLY_METRICS[2],), "1 hour")
 
 
 def hourly_all_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,14 +114,14 @@ def five_minute_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def users_over_quota(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose bytes in an hour exceed their hourly quota, over the whole archive."""
-    return over_quota(_for_totals(spark, folder))
+    return over_quota(_for_totals(spark, folder, keys=()))
 
 
 def active_users_per_antenna_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct known users per antenna and UTC hour."""
-    return active_users_per_antenna(_for_totals(spark, folder))
+    return active_users_per_antenna(_for_totals(spark, folder, keys=("antenna_id",)))
 
 
 def hourly_quota_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and UTC hour with traffic: usage, quota and the share of the quota used."""
-    return quota_usage(_for_totals(spark, folder))
+    return quota_usage(_for_totals(spark, folder, keys=()))

@@ -7,14 +7,15 @@ Both stores offer the same operations, so jobs take either:
 - ``read(spark, table)`` returns the table's rows;
 - ``append(df, table)`` adds rows;
 - ``replace_times(spark, table, fresh)`` swaps in ``fresh`` for every row
-  whose ``timestamp`` occurs in it, in one commit;
+  whose ``timestamp`` occurs in it;
 - ``write_batch(spark, table, df, batch_id)`` appends one streaming
   micro-batch unless that batch of the same streaming query is already committed.
 
 Parquet tables with a ``timestamp`` are partitioned by its UTC day
 (``day_utc``), so replacing hours rewrites only the days holding them with
-dynamic partition overwrite: each day's files are moved into place at job
-commit, and readers never see a half-written hour. Rows are rebalanced by
+dynamic partition overwrite. The days are moved into place one after another
+at job commit, so don't read the table meanwhile; the database store replaces
+them in one transaction. Rows are rebalanced by
 that column before a write, so each day gets a few files of the advisory
 size rather than one small file per task. Streaming tables are
 partitioned by ``query_id`` and ``batch_id``, which record every committed

@@ -11,6 +11,7 @@ archive never see files of an uncommitted batch: each message lands once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bytetally.operators.calendar import with_calendar
@@ -25,8 +26,14 @@ def archive_paths(storage_root: str) -> tuple[str, str]:
 
 
 def start_archive(decoded: DataFrame, storage_root: str, trigger: dict | None = None,
-                  name: str | None = None) -> StreamingQuery:
-    """Append decoded events with ``year, month, day, hour`` to ``<storage_root>/data``."""
+                  name: str | None = None, files_per_hour: int = 4) -> StreamingQuery:
+    """Append decoded events with ``year, month, day, hour`` to ``<storage_root>/data``.
+
+    A micro-batch writes at most ``files_per_hour`` files for an hour, however many
+    tasks read it. As many tasks write the current hour, so raise it with the traffic.
+    """
     data, checkpoint = archive_paths(storage_root)
-    return start_file_sink(with_calendar(decoded), data, checkpoint,
+    part = F.pmod(F.xxhash64(*decoded.columns), F.lit(files_per_hour))
+    dealt = with_calendar(decoded).repartition(*PARTITION_COLUMNS, part)
+    return start_file_sink(dealt, data, checkpoint,
                            partition_by=PARTITION_COLUMNS, trigger=trigger, name=name)

@@ -177,6 +177,14 @@ def test_partial_timestamps_do_not_decode(spark, stamp):
     assert all(value is None for row in decoded.collect() for value in row)
 
 
+@pytest.mark.parametrize("after, decodes", [("", True), ("  \n", True), (" rest", False), ("{}", False), (", {}", False)])
+def test_text_after_the_object_does_not_decode(spark, after, decodes):
+    payload = '{"timestamp": 1770000000, "id": "u", "antenna_id": "a", "bytes": 1, "app": "x"}' + after
+    rows = spark.createDataFrame([(payload,)], "value string")
+    row = rows.select(payload_columns(F.col("value"))).select(*decode_payload()).first()
+    assert all((value is not None) == decodes for value in row)
+
+
 def test_historical_copy_writes_one_file_for_a_small_hour(spark, tmp_path):
     columns = [F.timestamp_seconds(F.lit(1770000000)).alias("timestamp"), F.col("id").cast("string").alias("id"),
                F.lit("a").alias("antenna_id"), F.lit(1).cast("long").alias("bytes"), F.lit("x").alias("app"),

@@ -144,6 +144,21 @@ def test_archive_readers_ignore_uncommitted_files(spark):
     assert spark.read.parquet(data).count() == 3
 
 
+def test_archive_writes_few_files_per_hour(spark):
+    from bytetally.streaming.archive import start_archive
+
+    root = tempfile.mkdtemp(prefix="run-few-files-")
+    source = os.path.join(root, "source")
+    for part in range(6):
+        _append_messages(spark, source, [(_at(part), f"u{part}-{i}", i) for i in range(20)], part * 20)
+    await_all([start_archive(decode_events(read_message_files(spark, source)), f"{root}/archive", files_per_hour=2)])
+    hours = {}
+    for folder, _, files in os.walk(f"{root}/archive/data"):
+        hours[folder] = sum(name.endswith(".parquet") for name in files)
+    assert spark.read.parquet(f"{root}/archive/data").count() == 120
+    assert max(hours.values()) <= 2
+
+
 def test_batch_replayed_after_a_crash_is_not_written_twice(spark):
     root = tempfile.mkdtemp(prefix="run-replay-")
     source = os.path.join(root, "source")
