@@ -174,7 +174,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
 def _links_of_long_lists(lists: DataFrame, links: DataFrame, classes: DataFrame, sets: DataFrame,
                          percent: int, work: Workspace) -> DataFrame:
-    """``links`` and those within lists too long for all pairs.
+    """Links that connect what ``links`` and those within lists too long for all pairs connect.
 
     Each round compares a list with its most typical member p, and linked members
     leave it. By the triangle inequality of the Jaccard distance, a member whose
@@ -203,13 +203,15 @@ def _links_of_long_lists(lists: DataFrame, links: DataFrame, classes: DataFrame,
         rest = met.where("not linked").select(*lists.columns)
     if not unsettled:
         return links
-    members = work.keep(_in_blocks(lists, components(links, work)), "members")
+    roots = components(links, work)
+    members = work.keep(_in_blocks(lists, roots), "members")
     some = members.join(reduce(DataFrame.unionByName, unsettled).distinct(), ["value", "node"], "left_semi")
     never = members.join(rest.select("value", "node"), ["value", "node"], "left_semi")
     facing = (_facing(some.where("apart"), members)
               .unionByName(_facing(some.where("not apart"), members.where("apart")))
               .unionByName(_facing(never, never)).distinct())
-    return links.unionByName(work.keep(_links_between_blocks(facing, sets, percent), "block-links"))
+    found = work.keep(_links_between_blocks(facing, sets, percent), "block-links")
+    return roots.select(F.col("node").alias("high"), F.col("root").alias("low")).unionByName(found)
 
 
 def _in_blocks(lists: DataFrame, roots: DataFrame) -> DataFrame:
