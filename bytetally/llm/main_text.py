@@ -33,7 +33,17 @@ ASIDE_WORDS = {
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-CLOSES_P = {"p", "div", "ul", "ol", "table", "section", "article", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+CLOSES_P = HEADINGS | {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "header", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+#: Start tags that also close an open element of these names.
+CLOSES = ({"li": {"li"}, "tr": {"tr"}} | dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"), {"td", "th"})
+          | dict.fromkeys(("tbody", "thead", "tfoot"), {"tbody", "thead", "tfoot"}))
+CELLS = {"table", "caption", "td", "th"}
+#: Elements whose inside a tag can't leave: of table parts, of list entries, and of others.
+BOUNDS = (dict.fromkeys(("table", "caption", "tbody", "thead", "tfoot", "tr", "td", "th"), {"table"})
+          | dict.fromkeys(("li", "dt", "dd"), CELLS | {"ul", "ol", "dl", "menu"}))
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|template|iframe|svg|math|select|button|object|audio|video)\b[^>]*>"
@@ -72,7 +82,7 @@ def parse_page(html: str) -> Page:
     """Containers and text of a page; unclosed and stray tags do no harm."""
     page = Page(containers=[Container("", "", -1, 0)])
     pieces, containers = page.pieces, page.containers
-    stack = [("", 0)]       # open elements that matter, with their container or -1 for an aside
+    stack = [("", 0, False)]    # open elements with the container around their text, and whether they are asides
     asides, links, at = 0, 0, 0
 
     def add(raw: str) -> None:
@@ -84,11 +94,21 @@ def parse_page(html: str) -> Page:
     def close(place: int) -> None:
         nonlocal asides
         while len(stack) > place:
-            _, number = stack.pop()
-            asides -= number < 0
-            if number > 0:
+            _, number, aside = stack.pop()
+            asides -= aside
+            if number != stack[-1][1]:
                 containers[number].end = len(pieces)
 
+    def close_last(names: set[str], tag: str) -> None:
+        """Close the innermost open element of ``names`` that a ``tag`` can reach, and all in it."""
+        bounds = BOUNDS.get(tag, CELLS)
+        for place in range(len(stack) - 1, 0, -1):
+            name = stack[place][0]
+            if name in names:
+                return close(place)
+            if name in bounds or tag in INLINE and name not in INLINE:
+                return None
+
     for found in _MARKUP.finditer(html):
         add(html[at:found.start()])
         at = found.end()
@@ -100,31 +120,31 @@ def parse_page(html: str) -> Page:
         if tag == "a":
             links = 0 if found[2] else 1
         if found[2]:
-            places = [i for i, (name, _) in enumerate(stack) if name == tag and i]
-            if places:
-                close(places[-1])
+            close_last({tag}, tag)
             continue
-        if asides and stack[-1][0] == "p" and tag in CLOSES_P:
-            close(len(stack) - 1)
+        if tag in CLOSES_P:
+            close_last({"p"}, "p")
+        if tag in CLOSES:
+            close_last(CLOSES[tag], tag)
         if tag in VOID or found[4].endswith("/") and tag not in CONTAINERS:
             continue
+        if stack[-1][0] == "head":
+            close(len(stack) - 1)
         names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(found[4])} if "=" in found[4] else {}
-        inside_article = any(name == "article" for name, _ in stack)
+        inside_article = any(name == "article" for name, *_ in stack)
         words = set(_WORD.findall(" ".join(names.values()).lower()))
         aside = tag in ASIDE and not (tag == "header" and inside_article) or (
             tag not in ("html", "body", "main", "article") and not ASIDE_WORDS.isdisjoint(words))
-        if aside:
-            stack.append((tag, -1))
-            asides += 1
-        elif asides:
-            if tag == stack[-1][0]:
-                stack.append((tag, -1))
-                asides += 1
+        around = stack[-1][1]
+        if aside or asides:     # all that opens in an aside, so that its closing tags close nothing else
+            stack.append((tag, around, aside))
+            asides += aside
         elif tag in CONTAINERS:
-            parent = stack[-1][1]
             name = ".".join([tag, *sorted(re.sub(r"\d+", "#", names.get("class", "")).split())])
-            stack.append((tag, len(containers)))
-            containers.append(Container(f"{containers[parent].path}/{name}", tag, parent, len(pieces)))
+            stack.append((tag, len(containers), False))
+            containers.append(Container(f"{containers[around].path}/{name}", tag, around, len(pieces)))
+        elif tag not in INLINE:
+            stack.append((tag, around, False))
     add(html[at:])
     close(1)
     containers[0].end = len(pieces)

@@ -110,6 +110,14 @@ def test_article_without_surroundings():
     assert main_text.extract(None, None) == ""
 
 
+@pytest.mark.parametrize("aside", [
+    "<aside><div>ad</div>more</aside>", "<nav><ul><li>Menu<li>Home</ul><div><p>x</div></nav>",
+    "<div class=ad><section><div>ad</div></section>ad</div>", "<p class=ad><span>ad</span> ad<p>"])
+def test_text_goes_on_after_an_aside_with_elements(aside):
+    html = f"<body><div><article><p>start</p>{aside}rest</article></div><div>Other</div></body>"
+    assert main_text.extract(html, "/body/div/article") == "start rest"
+
+
 def test_fixed_url_rules(spark):
     urls = ["http://WWW.a.com/en/x?q", "https://a.com/", "no scheme", None]
     rows = spark.createDataFrame([(u,) for u in urls], "url string")
