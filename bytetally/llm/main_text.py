@@ -1,7 +1,7 @@
 """The main text of web pages by a vote of each host's pages.
 
-Pages of a host share a template. Every page names the container that holds most
-of its running text, as a path of tags and classes with digits generalised. The
+Pages of a host share a template. Every page names the innermost container that
+holds all its running text, or its article, as a path of tags and classes with digits generalised. The
 hosts' most frequent paths win, and each page is extracted again from the
 container on its host's path. A single odd page, such as a short article beside
 long adverts, is thus read like its neighbours.
@@ -21,7 +21,7 @@ from bytetally.llm.staging import Workspace
 
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "center"}
 #: Elements that never hold running text.
-ASIDE = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "figcaption", "head"}
+ASIDE = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "head"}
 #: Words in a class, id or role that mark what surrounds an article.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -52,12 +52,12 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
-SHARE = 0.7     # of a container's text that a part must hold to be chosen instead
+SHARE = 0.7     # of a page's text that its articles must hold to be chosen instead of the whole
 
 
 @dataclass
 class Container:
-    """A block element: its path, its run of text pieces and its text outside links."""
+    """A block element: its path, its run of text pieces and its running text, in all and in articles."""
 
     path: str
     tag: str
@@ -65,6 +65,7 @@ class Container:
     start: int
     end: int = -1
     weight: int = 0
+    in_articles: int = 0
 
 
 @dataclass
@@ -87,9 +88,10 @@ def parse_page(html: str) -> Page:
 
     def add(raw: str) -> None:
         if raw and not asides:
-            pieces.append(unescape(raw) if "&" in raw else raw)
-            if not links:
-                containers[stack[-1][1]].weight += len(raw)
+            text = unescape(raw) if "&" in raw else raw
+            pieces.append(text)
+            if (not links or stack[-1][0] in HEADINGS) and any(map(str.isalnum, text)):
+                containers[stack[-1][1]].weight += len(text)
 
     def close(place: int) -> None:
         nonlocal asides
@@ -149,20 +151,28 @@ def parse_page(html: str) -> Page:
     close(1)
     containers[0].end = len(pieces)
     for container in reversed(containers[1:]):
-        containers[container.parent].weight += container.weight
+        around = containers[container.parent]
+        around.weight += container.weight
+        around.in_articles += container.weight if container.tag == "article" else container.in_articles
     return page
 
 
 def best_container(page: Page) -> Container:
-    """The innermost container with most of the text outside links, or the article."""
-    best = 0
-    while page.containers[best].tag != "article":
-        parts = [i for i, c in enumerate(page.containers) if c.parent == best]
-        inner = max(parts, key=lambda i: page.containers[i].weight, default=None)
-        if inner is None or page.containers[inner].weight < SHARE * page.containers[best].weight:
+    """The innermost container outside which there are only links and marks between them.
+
+    Where articles hold most of the text, it is the article, or what is around all
+    of them. Headings count as text even if they are links.
+    """
+    best = page.containers[0]
+    articles = best.in_articles >= SHARE * best.weight
+    text = lambda c: c.weight if not articles or c.tag == "article" else c.in_articles
+    place = 0
+    while best.tag != "article" and text(best):
+        inner = next((i for i, c in enumerate(page.containers) if c.parent == place and text(c) == text(best)), None)
+        if inner is None:
             break
-        best = inner
-    return page.containers[best]
+        place, best = inner, page.containers[inner]
+    return best
 
 
 def extract(html: str | None, path: str | None) -> str:

@@ -118,6 +118,15 @@ def test_text_goes_on_after_an_aside_with_elements(aside):
     assert main_text.extract(html, "/body/div/article") == "start rest"
 
 
+def test_title_lead_and_caption_belong_to_the_text():
+    body = "<div class=body>" + "<p>word</p>" * 40 + "<figure><img src=x><figcaption>Caption</figcaption></figure></div>"
+    links = "<div><a href=x>Home</a> | <a href=y>News</a></div>"
+    html = f"<body>{links}<div class=story><h1><a href=z>Title</a></h1><p>lead</p>{body}</div></body>"
+    assert main_text.extract(html, None) == "Title lead " + "word " * 40 + "Caption"
+    assert main_text.best_container(main_text.parse_page(html)).path == "/body/div.story"
+    assert main_text.extract("<main><article>one two three four</article><article>five</article></main>", None) == "one two three four five"
+
+
 def test_fixed_url_rules(spark):
     urls = ["http://WWW.a.com/en/x?q", "https://a.com/", "no scheme", None]
     rows = spark.createDataFrame([(u,) for u in urls], "url string")
