@@ -1,7 +1,8 @@
 """Finding benchmark questions in a corpus, with other numbers and names too.
 
 Texts become templates: numbers, names and units are replaced by typed
-placeholders, other words are lower-cased and lose their punctuation. Windows of
+placeholders, other words are lower-cased and lose their punctuation. As capitals
+don't always tell a name, every text is read with and without names. Windows of
 template words are joined by hash to those of the benchmark. An item counts as
 leaked where most of its windows stand in a document and its slots are filled
 consistently: a value that the item repeats must be replaced by one value.
@@ -10,7 +11,7 @@ consistently: a value that the item repeats must be replaced by one value.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count, islice
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from bytetally.llm.words import windows
 
 WIDTH = 5
-SHARE = 0.8
+SHARE = 0.8         # of an item's windows that must stand in a text
+LEAST_ORDINARY = 2  # words besides slots in a window where sentences may start with names
 BLOCK_CHARS = 20_000_000    # benchmark text that is sent to the tasks at once
 TOKENS_KEPT = 700_000
 LEAKS = "array<struct<item_id: long, share: double, changed_slots: int>>"
@@ -63,11 +65,13 @@ class Templates:
             self._known = np.resize(self._known, max(end, 2 * len(self._known)))
         self._known[start:end] = rows
 
-    def read(self, words: list[str]) -> np.ndarray:
-        """A hash per word; slots have the hash of their type.
+    def read(self, words: list[str]) -> list[np.ndarray]:
+        """A hash per word in three readings; slots have the hash of their type.
 
-        A capitalised word inside a sentence is a name. Words in capitals only
-        are ordinary words, as whole texts may be written so.
+        The first takes no word for a name, so it finds copies in other capitals.
+        The second takes capitalised words inside a sentence for names, the third
+        those that start one as well. Words in capitals only are ordinary words, as
+        whole texts may be written so.
         """
         if len(self._place) > TOKENS_KEPT:
             self.__init__()
@@ -79,7 +83,8 @@ class Templates:
         found = self._known[places]
         inside = np.zeros(len(words), dtype=bool)
         inside[1:] = ~found["ends"][:-1]
-        return np.where(found["capital"] & inside, NAME, found["hash"])
+        return [found["hash"], np.where(found["capital"] & inside, NAME, found["hash"]),
+                np.where(found["capital"], NAME, found["hash"])]
 
 
 def _digest(word: str) -> bytes:
@@ -93,58 +98,95 @@ def _templates() -> Templates:
     return Templates()
 
 
+def _bare(word: str) -> str:
+    return _EDGES.sub("", word).lower()
+
+
 class Benchmark:
-    """Items with their template windows in one sorted array, for joining by hash."""
+    """Items with the windows of all their readings in one sorted array, for joining by hash."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items = [(item, text.split()) for item, text in items]
         self.templates = [_templates().read(words) for _, words in self.items]
-        found = [windows(t, min(WIDTH, len(t))) for t in self.templates]
-        self.counts = np.array([len(x) for x in found])
-        hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *found])
+        self.widths = sorted({min(WIDTH, len(words)) for _, words in self.items})
+        rows = [np.zeros((4, 0), dtype=np.uint64)]
+        for number, readings in enumerate(self.templates):
+            width = min(WIDTH, len(readings[0]))
+            for reading, template in enumerate(readings):
+                found = windows(template, width)
+                places = np.arange(len(found))
+                if reading == 2:    # windows of hardly more than slots would fit any text
+                    ordinary = np.concatenate([[0], np.cumsum(template > NAME)])
+                    places = places[ordinary[width:] - ordinary[:-width] >= LEAST_ORDINARY]
+                rows.append(np.stack([found[places], *(np.broadcast_to(np.uint64(x), len(places)) for x in (number, reading)),
+                                      places.astype(np.uint64)]))
+        hashes, item, reading, place = np.concatenate(rows, axis=1)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(found)), self.counts)[order]
-        self.place = np.concatenate([np.zeros(0, dtype=np.int64), *[np.arange(len(x)) for x in found]])[order]
-        self.widths = {min(WIDTH, len(t)) for t in self.templates}
-        self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
+        self.item, self.reading, self.place = (x[order].astype(np.int64) for x in (item, reading, place))
+        self.maybe = np.zeros(1 << 22, dtype=bool)
+        self.maybe[(self.hashes >> np.uint64(42)).astype(np.int64)] = True
+
+    def _matches(self, readings: list[np.ndarray]) -> np.ndarray:
+        """Rows of item, place in it, place in the text, and whether a word that starts a sentence is taken for a name."""
+        rows = [np.zeros((4, 0), dtype=np.int64)]
+        for width in self.widths:
+            for reading, template in enumerate(readings):
+                found = windows(template, width)
+                at = np.flatnonzero(self.maybe[(found >> np.uint64(42)).astype(np.int64)])
+                if not len(at):
+                    continue
+                first = np.searchsorted(self.hashes, found[at], "left")
+                times = np.searchsorted(self.hashes, found[at], "right") - first
+                hit = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+                rows.append(np.stack([self.item[hit], self.place[hit], np.repeat(at, times),
+                                      (self.reading[hit] == 2) | (reading == 2)]))
+        return np.concatenate(rows, axis=1)
 
     def leaks(self, text: str | None) -> list[dict]:
         """Items that stand in ``text``, with the share of their windows found."""
         words = (text or "").split()
-        template = _templates().read(words)
-        places: dict[int, list[tuple[int, int]]] = {}
-        for width in self.widths:
-            found = windows(template, width)
-            for at in np.flatnonzero(self.maybe[(found >> np.uint64(44)).astype(np.int64)]):
-                first, last = np.searchsorted(self.hashes, found[at], "left"), np.searchsorted(self.hashes, found[at], "right")
-                for i in range(first, last):
-                    places.setdefault(int(self.item[i]), []).append((int(self.place[i]), int(at)))
+        readings = _templates().read(words)
+        matches = self._matches(readings)
+        if not matches.shape[1]:
+            return []
+        matches = matches[:, np.argsort(matches[0], kind="stable")]
         leaked = []
-        for item, pairs in places.items():
-            share = len({place for place, _ in pairs}) / self.counts[item]
-            if share >= SHARE:
-                changed = self._changed_slots(item, words, template, pairs)
+        for group in np.split(matches, np.flatnonzero(np.diff(matches[0])) + 1, axis=1):
+            item = int(group[0, 0])
+            for reading, pairs in ((1, group[1:3, group[3] == 0]), (2, group[1:3])):
+                share = self._share(item, pairs)
+                changed = self._changed_slots(item, reading, words, readings[2], pairs) if share else None
                 if changed is not None:
                     leaked.append({"item_id": self.items[item][0], "share": share, "changed_slots": changed})
+                    break
         return leaked
 
-    def _changed_slots(self, item: int, words: list[str], template: np.ndarray,
-                       pairs: list[tuple[int, int]]) -> int | None:
+    def _share(self, item: int, pairs: np.ndarray) -> float:
+        """Share of the item's windows found, or 0 if that is too little for a leak."""
+        length = len(self.items[item][1])
+        share = len(np.unique(pairs[0])) / (length - min(WIDTH, length) + 1)
+        return share if share >= SHARE else 0.0
+
+    def _changed_slots(self, item: int, reading: int, words: list[str], template: np.ndarray,
+                       pairs: np.ndarray) -> int | None:
         """Slots filled otherwise than in the item, or None if one value became several.
 
         Each copy of the item in the text is looked at by itself; one consistent
         copy is enough.
         """
-        original, slots = self.items[item][1], self.templates[item]
+        original, slots = self.items[item][1], self.templates[item][reading]
+        places = np.flatnonzero(slots <= NAME)
         best = None
-        for shift, _ in Counter(at - place for place, at in pairs).most_common():
+        shifts, sizes = np.unique(pairs[1] - pairs[0], return_counts=True)
+        for shift in shifts[2 * sizes >= sizes.max()].tolist():
             values: dict[str, set[str]] = {}
-            for place in np.flatnonzero(slots <= NAME):
+            for place in places.tolist():
                 at = place + shift
-                if 0 <= at < len(words) and template[at] == slots[place]:
-                    values.setdefault(_EDGES.sub("", original[place]), set()).add(_EDGES.sub("", words[at]))
+                if 0 <= at < len(words):
+                    value, filled = _bare(original[place]), _bare(words[at])
+                    if template[at] == slots[place] or value == filled:
+                        values.setdefault(value, set()).add(filled)
             if all(len(found) == 1 for found in values.values()):
                 changed = sum(found != {value} for value, found in values.items())
                 best = changed if best is None else min(best, changed)

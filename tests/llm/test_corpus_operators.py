@@ -95,6 +95,16 @@ def test_benchmark_item_with_other_numbers(spark):
     assert leaks == {0: [(7, 2)], 1: [], 2: [], 3: []}
 
 
+@pytest.mark.parametrize("item, text, changed", [
+    ("Yesterday the farmer Anton sold 12 apples and then Anton bought 7 pears", str.lower, 0),
+    ("Yesterday the farmer Anton sold 12 apples and then Anton bought 7 pears", str.upper, 0),
+    ("What is the capital of France?", "Question 12 {}".format, 0),
+    ("Tom has 3 red apples. Tom buys 4 more apples.", lambda x: x.replace("Tom", "Ann"), 1)])
+def test_benchmark_item_with_other_capitals_or_names(item, text, changed):
+    leaks = decontamination.Benchmark([(7, item), (8, "Who is Tom?")]).leaks(text(item))
+    assert [(x["item_id"], x["changed_slots"]) for x in leaks] == [(7, changed)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = "<p>" + "word " * 40
     rows = [(2, "http://a.b/c d", html), (1, None, html), (3, "u\r\nv", ""), (4, "x", None)]
