@@ -4,8 +4,8 @@ Texts become templates: numbers, names and units are replaced by typed
 placeholders, other words are lower-cased and lose their punctuation. As capitals
 don't always tell a name, every text is read with and without names. Windows of
 template words are joined by hash to those of the benchmark. An item counts as
-leaked where most of its windows stand in a document and its slots are filled
-consistently: a value that the item repeats must be replaced by one value.
+leaked where most of its words or a long quote of it stand in a document and its
+slots are filled consistently: a value that the item repeats must be replaced by one value.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from bytetally.llm.words import windows
 
 WIDTH = 5
-SHARE = 0.8         # of an item's windows that must stand in a text
+SHARE = 0.8         # of an item's words that must stand in a text
+WHOLE = 8           # an item of up to so many words must stand there whole
+QUOTE = 30          # or words in one unbroken quote of a longer item
 LEAST_ORDINARY = 2  # words besides slots in a window where sentences may start with names
 BLOCK_CHARS = 20_000_000    # benchmark text that is sent to the tasks at once
 TOKENS_KEPT = 700_000
@@ -144,7 +146,7 @@ class Benchmark:
         return np.concatenate(rows, axis=1)
 
     def leaks(self, text: str | None) -> list[dict]:
-        """Items that stand in ``text``, with the share of their windows found."""
+        """Items that stand in ``text``, with the share of their words found."""
         words = (text or "").split()
         readings = _templates().read(words)
         matches = self._matches(readings)
@@ -163,10 +165,23 @@ class Benchmark:
         return leaked
 
     def _share(self, item: int, pairs: np.ndarray) -> float:
-        """Share of the item's windows found, or 0 if that is too little for a leak."""
+        """Share of the item's words in windows found, or 0 if that is too little for a leak."""
         length = len(self.items[item][1])
-        share = len(np.unique(pairs[0])) / (length - min(WIDTH, length) + 1)
-        return share if share >= SHARE else 0.0
+        width = min(WIDTH, length)
+        covered = np.zeros(length, dtype=bool)
+        for offset in range(width):
+            covered[pairs[0] + offset] = True
+        share = float(covered.mean())
+        if share >= SHARE and covered.sum() >= min(length, WHOLE):
+            return share
+        if covered.sum() < QUOTE:
+            return 0.0
+        shift = pairs[1] - pairs[0]
+        order = np.lexsort((pairs[0], shift))
+        place, shift = pairs[0][order], shift[order]
+        breaks = np.flatnonzero((np.diff(shift) != 0) | (np.diff(place) > 1)) + 1
+        starts, ends = np.append(0, breaks), np.append(breaks, len(place)) - 1
+        return share if (place[ends] - place[starts]).max() + width >= QUOTE else 0.0
 
     def _changed_slots(self, item: int, reading: int, words: list[str], template: np.ndarray,
                        pairs: np.ndarray) -> int | None:
@@ -176,19 +191,18 @@ class Benchmark:
         copy is enough.
         """
         original, slots = self.items[item][1], self.templates[item][reading]
-        places = np.flatnonzero(slots <= NAME)
+        offsets = np.arange(min(WIDTH, len(slots)))
         best = None
         shifts, sizes = np.unique(pairs[1] - pairs[0], return_counts=True)
         for shift in shifts[2 * sizes >= sizes.max()].tolist():
             values: dict[str, set[str]] = {}
-            for place in places.tolist():
-                at = place + shift
-                if 0 <= at < len(words):
-                    value, filled = _bare(original[place]), _bare(words[at])
-                    if template[at] == slots[place] or value == filled:
-                        values.setdefault(value, set()).add(filled)
-            if all(len(found) == 1 for found in values.values()):
-                changed = sum(found != {value} for value, found in values.items())
+            found = np.unique(np.add.outer(pairs[0][pairs[1] - pairs[0] == shift], offsets))
+            for place in found[slots[found] <= NAME].tolist():
+                value, filled = _bare(original[place]), _bare(words[place + shift])
+                if template[place + shift] == slots[place] or value == filled:
+                    values.setdefault(value, set()).add(filled)
+            if all(len(filled) == 1 for filled in values.values()):
+                changed = sum(filled != {value} for value, filled in values.items())
                 best = changed if best is None else min(best, changed)
         return best
 

@@ -105,6 +105,15 @@ def test_benchmark_item_with_other_capitals_or_names(item, text, changed):
     assert [(x["item_id"], x["changed_slots"]) for x in leaks] == [(7, changed)]
 
 
+def test_benchmark_item_with_a_changed_word_or_quoted_in_part():
+    words = random.Random(4).sample(WORDS, 59)
+    benchmark = decontamination.Benchmark([(1, " ".join(words[:20])), (2, " ".join(words)), (3, "what is the capital of France")])
+    found = lambda text: [x["item_id"] for x in benchmark.leaks(" ".join(text))]
+    assert found([*words[:10], "changed", *words[11:20]]) == [1]
+    assert found(["Before", *words[19:], "after"]) == [2]
+    assert found(words[30:50]) == found("what is the capital of the world".split()) == []
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = "<p>" + "word " * 40
     rows = [(2, "http://a.b/c d", html), (1, None, html), (3, "u\r\nv", ""), (4, "x", None)]
