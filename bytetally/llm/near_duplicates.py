@@ -99,11 +99,11 @@ def _all_pairs(lists: DataFrame, threshold: float) -> DataFrame:
     return left.join(right, "value").where((F.col("low") < F.col("high")) & fits).select("high", "low").distinct()
 
 
-def _similarities(pairs: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``(high, low, similarity)`` on full sets, for pairs whose estimate comes near."""
+def _similarities(pairs: DataFrame, classes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """``(high, low, both, either)`` on full sets, for all pairs whose similarity may be ``least``."""
     side = lambda rows, name: rows.select(F.col("node").alias(name), F.col("hashes").alias(f"{name}_set"))
     near = (pairs.join(side(classes, "high"), "high").join(side(classes, "low"), "low")
-            .where(_estimate(F.col("high_set"), F.col("low_set")) >= threshold - SLACK).select("high", "low"))
+            .where(_estimate(F.col("high_set"), F.col("low_set")) >= least - SLACK).select("high", "low"))
 
     @F.pandas_udf("struct<both: long, either: long>")
     def overlap(left: pd.Series, right: pd.Series) -> pd.DataFrame:
@@ -193,7 +193,7 @@ def _links_of_long_lists(lists: DataFrame, links: DataFrame, classes: DataFrame,
         pivots = rest.groupBy("value").agg(F.max(F.struct("typical", "node")).getField("node").alias("pivot"))
         met = rest.join(pivots, "value").where("node != pivot")
         ends = [F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")]
-        found = work.keep(_similarities(met.select(*ends).distinct(), classes, sets, threshold)
+        found = work.keep(_similarities(met.select(*ends).distinct(), classes, sets, between)
                           .select("high", "low", alike.alias("linked"),
                                   (F.col("both") >= between * F.col("either")).alias("close")), "pivots")
         links = links.unionByName(found.where("linked").select("high", "low"))

@@ -31,6 +31,30 @@ def test_near_duplicates_form_groups(docs):
     assert found == {(5, 3, False), (3, 3, True), (4, 3, False), (8, 8, True), (9, 9, True), (10, 10, True), (None, None, True)}
 
 
+def _lowest_ids(texts, percent):
+    """The first place in each text's group, from all pairs."""
+    sets = [{tuple(t.split()[i:i + 3]) for i in range(len(t.split()) - 2)} for t in texts]
+    lowest = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and lowest[a] != lowest[b]:
+                old, new = max(lowest[a], lowest[b]), min(lowest[a], lowest[b])
+                lowest = [new if x == old else x for x in lowest]
+    return lowest
+
+
+def test_copies_shortened_twice_stay_in_their_group(spark, monkeypatch):
+    """The shortest is close enough to the middle one only, which leaves the list with the longest."""
+    monkeypatch.setattr(near_duplicates, "SHORT_LIST", 1)
+    texts = []
+    for group in range(60):
+        words = _text(group, 202).split()
+        texts += [" ".join(words[:length]) for length in (202, 200, 198, 163, 133)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows, 80, 3).collect()}
+    assert found == dict(enumerate(_lowest_ids(texts, 80)))
+
+
 def test_long_lists_lose_no_link(spark, monkeypatch):
     """Groups around the threshold, all compared in small blocks, against all pairs."""
     monkeypatch.setattr(near_duplicates, "SHORT_LIST", 1)
@@ -42,13 +66,7 @@ def test_long_lists_lose_no_link(spark, monkeypatch):
             for place in rng.sample(range(150), rng.randint(1, 7)):
                 words[place] = rng.choice(WORDS) + "x"
             texts.append(" ".join(words))
-    sets = [{tuple(t.split()[i:i + 3]) for i in range(148)} for t in texts]
-    lowest = list(range(len(texts)))
-    for a in range(len(texts)):
-        for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and lowest[a] != lowest[b]:
-                old, new = max(lowest[a], lowest[b]), min(lowest[a], lowest[b])
-                lowest = [new if x == old else x for x in lowest]
+    lowest = _lowest_ids(texts, 85)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows, 85, 3).collect()}
     assert 3 < len(set(lowest)) < len(texts)
