@@ -6,8 +6,9 @@ tests against uniform random characters: a chi-squared test of how evenly the
 alphabet is used, a runs test on the changes between kinds of characters, and a
 test of the correlation between neighbours. Runs of letters alone are ordinary
 words and show how random ordinary text of each length looks by chance. A band of
-lengths reports the runs that beat so many ordinary words that at most
-``FALSE_SHARE`` of the reports are expected to be false.
+lengths reports the runs that score like 99 % of random strings; where enough
+ordinary words show that over ``FALSE_SHARE`` of the reports would be false, it
+takes a stricter limit.
 
 Everything is a column expression, so the scan runs inside Spark's JVM.
 """
@@ -28,7 +29,10 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 LEAST_VALUE = 6
 KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.01
-BANDS = (16, 20, 24, 32, 48, 64, 128)
+LEAST_WORDS = 100   # ordinary words from which their scores count
+#: For each least length, the score that 99 % of random strings stay below, in any encoding.
+LIMITS = {16: 15, 20: 15, 24: 16, 32: 15, 48: 16, 64: 16, 128: 18}
+BANDS = tuple(LIMITS)
 TOP_SCORE = 200
 CHUNK = 128
 MASK = "[secret]"
@@ -125,15 +129,19 @@ def random_thresholds(found: DataFrame) -> dict[int, float]:
     counts = (found.where(kind.isNotNull())
               .groupBy(_band(F.length("found")).alias("band"), F.ceil(non_randomness(F.col("found"))).alias("score"))
               .agg(F.count_if(kind == "word").alias("words"), F.count_if(kind == "key").alias("keys")).toPandas())
-    thresholds = {}
-    for band in BANDS:
+    thresholds = {band: float(limit) for band, limit in LIMITS.items()}
+    for band, limit in LIMITS.items():
         words = counts[counts["band"] <= band].groupby("score")["words"].sum()
         keys = counts[counts["band"] == band].groupby("score")["keys"].sum()
-        for score in sorted(keys.index[keys > 0], reverse=True):
-            chance = (words[words.index <= score].sum() + 1) / (words.sum() + 1)
+        if words.sum() < LEAST_WORDS:
+            continue
+        for score in range(limit, -1, -1):
+            chance = words[words.index <= score].sum() / words.sum()
             if chance * keys.sum() <= FALSE_SHARE * keys[keys.index <= score].sum():
                 thresholds[band] = float(score)
                 break
+        else:
+            thresholds[band] = -1.0
     return thresholds
 
 

@@ -104,6 +104,15 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0] == "é [secret] then" and masked[2] == "plain words" and masked[3] is None
 
 
+def test_random_keys_are_found_among_few_words(spark):
+    # The keys are drawn at random for this test.
+    rng = random.Random(3)
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40)) for _ in range(50)]
+    rows = spark.createDataFrame([(f"see {key} and internationalization",) for key in keys], "text string")
+    found = [[(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.scan_secrets(rows).collect()]
+    assert found.count([("random", 4, 44)]) >= 47 and all(len(spans) < 2 for spans in found)
+
+
 def test_benchmark_item_with_other_numbers(spark):
     item = "Yesterday the farmer Anton sold 12 apples and then Anton bought 7 pears at the old market"
     texts = [item.replace("Anton", "Bruno").replace("12", "31"), item.replace("Anton", "Bruno", 1), "nothing here", None]
