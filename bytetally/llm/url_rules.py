@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from bytetally.llm.staging import Workspace
 
 BAD = "=bad"            # the label as an item; no token holds "="
-LEAST_SUPPORT = 0.002   # share of labelled URLs with the tokens and the label
-LEAST_URLS = 8
+LEAST_URLS = 8          # labelled URLs with the tokens and the label, in a table of any size
 CONFIDENCE = 0.7
-COMMON = 0.5            # tokens in more of the labelled URLs than this tell nothing
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,10 +59,10 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
                      .select(url_tokens(F.col("url")).alias("tokens"), "bad"), "labelled")
     total = rows.count()
     frequency = work.keep(rows.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("urls")), "tokens")
-    common = [row.token for row in frequency.where(F.col("urls") > COMMON * total).collect()]  # a few per URL
-    items = F.array_except("tokens", F.array(*map(F.lit, common)).cast("array<string>"))
+    everywhere = [row.token for row in frequency.where(F.col("urls") == total).collect()]  # these tell nothing
+    items = F.array_except("tokens", F.array(*map(F.lit, everywhere)).cast("array<string>"))
     items = F.when(F.col("bad") == 1, F.array_append(items, F.lit(BAD))).otherwise(items)
-    support = max(LEAST_SUPPORT, min(1.0, LEAST_URLS / max(total, 1)))
+    support = min(1.0, (LEAST_URLS - 0.5) / max(total, 1))     # half a URL less, as Spark rounds the count up
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=CONFIDENCE).fit(rows.select(items.alias("items")))
     rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
              .select(F.col("antecedent").alias("tokens"), "confidence"))

@@ -173,6 +173,15 @@ def test_title_lead_and_caption_belong_to_the_text():
     assert main_text.extract("<main><article>one two three four</article><article>five</article></main>", None) == "one two three four five"
 
 
+def test_few_bad_urls_and_common_tokens_make_rules(spark):
+    """10 bad URLs of a host among 6,000, and 10 that only a common word tells from good ones."""
+    urls = ([("http://spam.test/en/a", 1)] * 10 + [("http://shop.test/en/a", 1)] * 10 + [("http://shop.test/fr/a", 0)] * 10
+            + [("http://good.test/en/a", 0)] * 5970)
+    rules = url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad int"))
+    judged = url_rules.judge_urls(spark.createDataFrame(sorted({(u,) for u, _ in urls}), "url string"), {}, rules)
+    assert {r.url for r in judged.collect() if r.verdict == "block"} == {"http://spam.test/en/a", "http://shop.test/en/a"}
+
+
 def test_fixed_url_rules(spark):
     urls = ["http://WWW.a.com/en/x?q", "https://a.com/", "no scheme", None]
     rows = spark.createDataFrame([(u,) for u in urls], "url string")
