@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytetally.llm import (byte_pairs, decontamination, main_text, near_duplicates, quality_forest,
-                           rule_statistics, secret_scan, sharding, token_files, url_rules, warc)
+from bytetally.llm import (byte_pairs, collocations, decontamination, licence_scan, main_text, near_duplicates,
+                           quality_forest, rule_statistics, secret_scan, sharding, token_alignment, token_files, url_rules,
+                           warc)
 from bytetally.llm.staging import Workspace
 from bytetally.sources.tables import read_table
 
@@ -24,6 +25,9 @@ SHARDS = 24
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
 
+#: Phrases that name a licence wherever they stand.
+LICENCE_PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file in ``folder`` or else in TOKENIZER_DIR."""
@@ -139,3 +143,32 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.main_text(read_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def licence_report(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs(doc_id, text)`` the places of the fixed phrases and all licences found."""
+    found = licence_scan.scan_licences(docs.select("doc_id", "text"), LICENCE_PHRASES)
+    fixed = F.filter("licences", lambda x: x["exact"])
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+    starts = F.transform(fixed, lambda x: x["start"].cast("long"))
+    score = F.coalesce(F.array_max(F.transform("licences", lambda x: x["share"])), F.lit(0.0))
+    return found.select("doc_id", "n_words", F.size(fixed).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(fixed).alias("base_labels"),
+                        labels("licences").alias("labels"), score.alias("score"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licence_report(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), pieces)

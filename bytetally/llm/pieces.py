@@ -1,8 +1,8 @@
 """Encoding texts piece by piece, so that a tokenizer sees each piece once.
 
 Byte-level tokenizers split a text into words, each with its leading space, and
-encode every word by itself. A text can therefore be cut wherever white space
-follows another character, and a piece that was encoded before needs no
+encode every word by itself. A text can therefore be cut wherever a space
+follows a character that isn't white, and a piece that was encoded before needs no
 tokenizer again. The table of known pieces is emptied when full, so memory is
 bounded whatever the vocabulary of the corpus.
 """
@@ -18,7 +18,7 @@ import numpy as np
 
 TABLE_SIZE = 250_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
-_PIECE = re.compile(r"\s*\S+|\s+")
+_CUT = re.compile(r"(?<=\S)(?= )")     # spaces only, as tokenizers don't take all that Python calls white for white
 
 
 def split_pieces(text: str) -> list[str | tuple[str]]:
@@ -28,7 +28,7 @@ def split_pieces(text: str) -> list[str | tuple[str]]:
     nearly every piece; a tuple holds a piece as it is.
     """
     if _SPACE_AFTER_SPACE.search(text):
-        return [(piece,) for piece in _PIECE.findall(text)]
+        return [(piece,) for piece in _CUT.split(text)]
     pieces = text.split(" ")
     if pieces[0]:
         pieces[0] = (pieces[0],)
