@@ -1,5 +1,6 @@
 """Command line for the usage-metering jobs.
 
+    python -m bytetally load-users --batch B --store S
     python -m bytetally batch-hour --hour 2026-02-04T13:00:00+01:00 --archive A --historical H --store S
     python -m bytetally backfill --archive A --historical H --store S
     python -m bytetally speed-layer --messages M --storage D --checkpoints C --store S --users U
@@ -7,7 +8,9 @@
 
 ``--store`` is a folder of Parquet tables, or a JDBC URL; a database user and
 password are read from the environment variables named by ``--db-user-env``
-and ``--db-password-env`` and never printed. The session is the one
+and ``--db-password-env`` and never printed. With ``--connections`` a user table in
+a database is read over several connections, split by the hash of the user id.
+``--users-table`` and the like name the store's tables. The session is the one
 spark-submit provides.
 """
 
@@ -15,14 +18,15 @@ from __future__ import annotations
 
 import argparse
 import os
+from dataclasses import fields
 
 from bytetally.plans import batch_layer, decoding, hourly, publishing, reports
 from bytetally.plans.speed_layer import SpeedLayerPaths, start_speed_layer
 from bytetally.schemas import USER_SCHEMA
 from bytetally.session import build_session
-from bytetally.sinks.dimension import TableNames
+from bytetally.sinks.dimension import TableNames, load_users
 from bytetally.sinks.store import JdbcStore, ParquetStore
-from bytetally.sources.jdbc import JdbcConnection
+from bytetally.sources.jdbc import JdbcConnection, KeyHashPartitioning
 from bytetally.sources.messages import read_kafka_messages, read_message_files
 from bytetally.streaming.runs import STATE_PARTITIONS, await_all
 
@@ -30,7 +34,7 @@ REPORTS = {
     name: getattr(module, name)
     for module in (hourly, reports, decoding)
     for name in dir(module)
-    if not name.startswith("_") and callable(getattr(module, name))
+    if not name.startswith("_") and not name.endswith("_sql") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
 }
 
@@ -44,19 +48,28 @@ def _store(args):
             props["password"] = os.environ[args.db_password_env]
         if args.db_driver:
             props["driver"] = args.db_driver
-        return JdbcStore(JdbcConnection(args.store, props))
+        split = KeyHashPartitioning("id", args.connections, args.key_hash) if args.connections > 1 else None
+        return JdbcStore(JdbcConnection(args.store, props), users_partitioning=split)
     return ParquetStore(args.store)
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="bytetally")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("batch-hour", "backfill", "speed-layer"):
+    for name in ("load-users", "batch-hour", "backfill", "speed-layer"):
         p = sub.add_parser(name)
         p.add_argument("--store", required=True)
         p.add_argument("--db-user-env")
         p.add_argument("--db-password-env")
         p.add_argument("--db-driver")
+        p.add_argument("--connections", type=int, default=1, help="over which to read the user table of a database")
+        p.add_argument("--key-hash", default="hashtext", help="the database's hash function for text")
+        for field in fields(TableNames):
+            p.add_argument(f"--{field.name.replace('_', '-')}-table", default=field.default)
+        if name == "load-users":
+            p.add_argument("--batch", required=True, help="Parquet table of users to load")
+            p.add_argument("--rejects-table", default="user_rejects")
+            continue
         p.add_argument("--users", help="Parquet user table; the store's user table by default")
         if name != "speed-layer":
             p.add_argument("--archive", required=True)
@@ -84,14 +97,17 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(f"bytetally-{args.command}")
-    names = TableNames()
     if args.command == "report":
         job = REPORTS.get(args.name) or getattr(publishing, args.name)
         job(spark, args.tables).write.mode("overwrite").parquet(args.out)
         return
     store = _store(args)
+    names = TableNames(**{field.name: getattr(args, f"{field.name}_table") for field in fields(TableNames)})
+    if args.command == "load-users":
+        load_users(spark, store, spark.read.schema(USER_SCHEMA).parquet(args.batch), args.rejects_table, names)
+        return
     users = (spark.read.schema(USER_SCHEMA).parquet(args.users) if args.users
-             else store.read(spark, names.users, USER_SCHEMA))
+             else store.read_users(spark, names.users))
     if args.command == "batch-hour":
         batch_layer.run_hour(spark, args.hour, args.archive, args.historical, store, names,
                              users=users, replay_safe=args.replay_safe)

@@ -34,22 +34,34 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSSSSS][XXX][XX]",
+    "timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm[:ss][.SSSSSSSSS][XXX][XX]",
     "enableDateTimeParsingFallback": "false",
     "allowSingleQuotes": "false",
 }
 
 
+# Epoch seconds that fit into a timestamp of microseconds, and the payloads that may
+# hold others, which the JSON reader would wrap around to a false date.
+LAST_SECOND = (2**63 - 1) // 1_000_000
+_LONG_TIME = r'"timestamp"\s*:\s*-?\d{13,}'
+
+
+def _time_fits(text: Column) -> Column:
+    seconds = F.get_json_object(text, "$.timestamp").try_cast("decimal(38,0)")
+    return ~F.coalesce(text.rlike(_LONG_TIME), F.lit(False)) | F.coalesce(
+        seconds.between(-LAST_SECOND, LAST_SECOND), F.lit(False))
+
+
 def parse_payload(value: Column) -> Column:
     """The payload struct of a binary or text ``value``, corrupt column included.
 
     The JSON reader stops after the first object. Text after it would go
     unnoticed, so the value must also be the only element of an array; if it is
-    not, the struct is null.
+    not, the struct is null. It is null as well if the time is out of range.
     """
     text = value.cast("string")
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(alone, F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS))
+    return F.when(alone & _time_fits(text), F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS))
 
 
 def payload_columns(value: Column) -> Column:

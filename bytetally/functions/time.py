@@ -51,11 +51,10 @@ def window_start(ts: Column, duration: str) -> Column:
     return F.window(ts, duration).start
 
 
-def to_utc_hour(instant: dt.datetime | str) -> dt.datetime:
-    """The UTC hour holding ``instant``: an aware datetime or ISO-8601 text.
+def to_utc(instant: dt.datetime | str) -> dt.datetime:
+    """``instant``, an aware datetime or ISO-8601 text, in UTC.
 
-    Naive values and text without an offset are taken as UTC. Minutes, seconds
-    and fractions are dropped.
+    Naive values and text without an offset are taken as UTC.
     """
     if isinstance(instant, str):
         text = instant.strip()
@@ -64,5 +63,9 @@ def to_utc_hour(instant: dt.datetime | str) -> dt.datetime:
         instant = dt.datetime.fromisoformat(text)
     if instant.tzinfo is None:
         instant = instant.replace(tzinfo=dt.timezone.utc)
-    utc = instant.astimezone(dt.timezone.utc)
-    return utc.replace(minute=0, second=0, microsecond=0)
+    return instant.astimezone(dt.timezone.utc)
+
+
+def to_utc_hour(instant: dt.datetime | str) -> dt.datetime:
+    """The UTC hour holding ``instant`` (see :func:`to_utc`)."""
+    return to_utc(instant).replace(minute=0, second=0, microsecond=0)

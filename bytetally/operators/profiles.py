@@ -1,4 +1,4 @@
-"""Distribution profiles: arrival lag per hour and active users per antenna."""
+"""Distribution profiles: arrival lag per hour, and active users and busiest hours per antenna."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.functions.decode import decode_payload, payload_columns
-from bytetally.functions.time import utc_hour_start
+from bytetally.functions.time import utc_date, utc_hour_start
+from bytetally.operators.totals import checked_sum
 
 # Size parameter of the KLL quantile sketches: the rank error is about 0.3%
 # at k = 2000, well inside one percentile.
@@ -58,3 +59,20 @@ def active_users_per_antenna(enriched: DataFrame, duration: str = "1 hour") -> D
                .groupBy(F.window("timestamp", duration).start.alias("timestamp"), "antenna_id")
                .agg(F.count_distinct("id").alias("users")))
     return grouped.select("timestamp", "antenna_id", F.col("users").cast("double").alias("users"))
+
+
+def busiest_hours(events: DataFrame) -> DataFrame:
+    """``day, antenna_id, busy_hour, busy_bytes, day_bytes`` per antenna and UTC day with traffic.
+
+    Events of unknown users load an antenna as well, so ``events`` are not joined.
+    Of hours with equal sums the earliest counts. Events are summed per hour first;
+    only those sums are compared.
+    """
+    whole = events.where("timestamp is not null and antenna_id is not null and bytes is not null")
+    hours = (whole.groupBy("antenna_id", F.window("timestamp", "1 hour").start.alias("hour"))
+             .agg(checked_sum(whole, "bytes").alias("bytes")))
+    rank = F.struct("bytes", (-F.unix_seconds("hour")).alias("earliest"))
+    days = (hours.groupBy(utc_date(F.col("hour")).alias("day"), "antenna_id")
+            .agg(F.max(rank).alias("busiest"), checked_sum(hours, "bytes").alias("day_bytes")))
+    return days.select("day", "antenna_id", F.timestamp_seconds(-F.col("busiest.earliest")).alias("busy_hour"),
+                       F.col("busiest.bytes").alias("busy_bytes"), "day_bytes")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bytetally.operators.enrich import enrich_for_totals
-from bytetally.operators.profiles import active_users_per_antenna
+from bytetally.operators.profiles import active_users_per_antenna, busiest_hours
 from bytetally.operators.quota import quota_usage
 from bytetally.operators.quota import users_over_quota as over_quota
 from bytetally.operators.totals import HOURLY_METRICS, SPEED_METRICS, all_metric_totals
@@ -72,6 +72,24 @@ GROUP BY 1, 2
 """
 
 
+ANTENNA_BUSY_HOURS_SQL = f"""
+WITH hours AS (
+  SELECT antenna_id, {_bucket(3600)} AS hour_start, CAST(sum(bytes) AS BIGINT) AS hour_bytes
+  FROM usage_archive WHERE "timestamp" IS NOT NULL AND antenna_id IS NOT NULL AND bytes IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT CAST(timezone('UTC', hour_start) AS DATE) AS "day", antenna_id,
+       arg_min(hour_start, (-hour_bytes, hour_start)) AS busy_hour,
+       max(hour_bytes) AS busy_bytes, CAST(sum(hour_bytes) AS BIGINT) AS day_bytes
+FROM hours GROUP BY 1, 2
+"""
+
+
+def antenna_busy_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each antenna's busiest hour of every day."""
+    return busiest_hours(inputs.archive(spark, folder))
+
+
 def enrich_events_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Archived events joined to their user rows (nine event columns, then name, email, quota)."""
     return inputs.enriched_archive(spark, folder)

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from bytetally.operators.totals import HOURLY_METRICS
 from bytetally.plans import batch_layer, hourly, inputs
+from bytetally.plans.restatement import apply_user_changes, restate_quota
 from bytetally.plans.hourly import HOURLY_ALL_METRICS_SQL, USERS_OVER_QUOTA_SQL
 from bytetally.schemas import ARCHIVE_SCHEMA, METRIC_SCHEMA, QUOTA_SCHEMA, USER_SCHEMA
 from bytetally.session import run_dir
 from bytetally.sinks.appends import append_missing, replace_hours
 from bytetally.sinks.dimension import TableNames, load_users
-from bytetally.sinks.historical import write_historical
+from bytetally.sinks.historical import write_historical, write_repaired
 from bytetally.sinks.store import ParquetStore
+from bytetally.sinks.versions import VersionedStore
 from bytetally.sources.archive import partition_hour_filter, read_archive, select_hours
 
 # The hour the single-hour jobs run for, given with an offset on purpose:
@@ -80,6 +82,12 @@ UNION ALL
  EXCEPT ALL SELECT * FROM published_hourly)
 """
 HISTORICAL_COPY_SQL = f"SELECT * FROM usage_archive WHERE {_filed_where()}"
+ARCHIVE_REPAIR_SQL = """
+SELECT "timestamp", id, antenna_id, bytes, app,
+       year(timezone('UTC', "timestamp")) AS "year", month(timezone('UTC', "timestamp")) AS "month",
+       day(timezone('UTC', "timestamp")) AS "day", hour(timezone('UTC', "timestamp")) AS "hour"
+FROM usage_archive
+"""
 METRICS_TABLE_APPEND_SQL = f"SELECT * FROM published_hourly UNION ALL ({HOURLY_ALL_METRICS_SQL})"
 HOURLY_REPLAY_SAFE_APPEND_SQL = f"""
 SELECT * FROM published_hourly
@@ -98,6 +106,25 @@ WHERE p."timestamp" IS NULL OR p."timestamp" NOT IN (SELECT "timestamp" FROM fre
 UNION ALL
 SELECT * FROM fresh
 """
+# The instant from which a batch of changed users counts.
+CHANGE_TIME = "2026-02-01T12:00:00Z"
+
+QUOTA_CHANGE_RESTATEMENT_SQL = f"""
+WITH variants AS (SELECT DISTINCT id, name, email, quota FROM new_users WHERE id IS NOT NULL),
+accepted AS (SELECT * FROM variants WHERE id IN (SELECT id FROM variants GROUP BY id HAVING count(*) = 1)),
+changed AS (
+  SELECT id, name, email, quota FROM user_metadata WHERE id IS NULL OR id NOT IN (SELECT id FROM accepted)
+  UNION ALL SELECT * FROM accepted
+), later AS (
+  SELECT * FROM (SELECT *, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour_start FROM usage_archive)
+  WHERE hour_start >= TIMESTAMPTZ '{CHANGE_TIME}'
+)
+SELECT email, usage, quota, "timestamp" FROM published_quota
+WHERE "timestamp" IS NULL OR "timestamp" NOT IN (SELECT hour_start FROM later)
+UNION ALL
+SELECT u.email, CAST(sum(a.bytes) AS BIGINT), u.quota, a.hour_start FROM later a JOIN changed u ON a.id = u.id
+GROUP BY u.id, u.email, u.quota, a.hour_start HAVING sum(a.bytes) > u.quota
+"""
 PROVISION_USER_DIMENSION_SQL = """
 WITH variants AS (SELECT DISTINCT id, name, email, quota FROM new_users WHERE id IS NOT NULL),
 single AS (SELECT id FROM variants GROUP BY id HAVING count(*) = 1)
@@ -139,8 +166,8 @@ def batch_layer_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(spark, NAMES.bytes_hourly, METRIC_SCHEMA)
 
 
-def _seeded(spark: SparkSession, folder: str, label: str) -> ParquetStore:
-    store = _store(spark, label)
+def _seeded(spark: SparkSession, folder: str, label: str, kind=ParquetStore):
+    store = kind(run_dir(spark, label))
     store.append(inputs.published_hourly(spark, folder), NAMES.bytes_hourly)
     store.append(inputs.published_quota(spark, folder), NAMES.quota)
     return store
@@ -168,6 +195,13 @@ def historical_copy(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
+def archive_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive with every row under its own UTC hour, written beside the old one."""
+    path = run_dir(spark, "repaired")
+    write_repaired(inputs.archive(spark, folder), path)
+    return read_archive(spark, path)
+
+
 def metrics_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Plain append of the hourly totals to the published hourly table."""
     store = _seeded(spark, folder, "append")
@@ -190,12 +224,21 @@ def quota_replay_safe_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace every published row of the recomputed hours with fresh totals."""
-    store = _seeded(spark, folder, "upsert")
+    """Replace every published row of the recomputed hours with fresh totals, in one commit."""
+    store = _seeded(spark, folder, "upsert", VersionedStore)
     replace_hours(spark, store, NAMES.bytes_hourly, hourly.hourly_all_metrics(spark, folder))
     return store.read(spark, NAMES.bytes_hourly, METRIC_SCHEMA)
 
 
+def quota_change_restatement(spark: SparkSession, folder: str, since=CHANGE_TIME) -> DataFrame:
+    """Apply changed users and restate the over-quota report from ``since`` on; returns the report."""
+    store = _seeded(spark, folder, "restatement", VersionedStore)
+    store.append(inputs.users(spark, folder), NAMES.users)
+    apply_user_changes(spark, store, inputs.new_users(spark, folder), names=NAMES)
+    restate_quota(spark, store, inputs.archive(spark, folder), since, NAMES)
+    return store.read(spark, NAMES.quota, QUOTA_SCHEMA)
+
+
 def provision_user_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables and load the new users batch; returns the user table afterwards."""
     store = _store(spark, "provision")

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from bytetally.operators.decode import decode_events
 from bytetally.operators.totals import SPEED_METRICS, all_metric_totals
 from bytetally.plans import inputs
-from bytetally.plans.decoding import CALENDAR_COLUMNS_SQL, DECODE_EVENTS_SQL
+from bytetally.plans.decoding import CALENDAR_COLUMNS_SQL, DECODE_EVENTS_SQL, decode_events_sql
 from bytetally.plans.speed_layer import SpeedLayerPaths, run_speed_layer, start_metrics
-from bytetally.schemas import ARCHIVE_SCHEMA, ENRICHED_SCHEMA, MESSAGE_SCHEMA, METRIC_SCHEMA
+from bytetally.schemas import ALERT_SCHEMA, ARCHIVE_SCHEMA, ENRICHED_SCHEMA, MESSAGE_SCHEMA, METRIC_SCHEMA
 from bytetally.session import run_dir
 from bytetally.sinks.dimension import TableNames
 from bytetally.sinks.store import ParquetStore
 from bytetally.sources.messages import read_message_files
+from bytetally.streaming.alerts import start_alerts
 from bytetally.streaming.archive import archive_paths, start_archive
 from bytetally.streaming.runs import STATE_PARTITIONS, await_all, start_file_sink
 from bytetally.streaming.sinks import EnrichingWriter
@@ -35,7 +36,8 @@ FROM ({DECODE_EVENTS_SQL}) d JOIN user_metadata u ON d.id = u.id
 """
 
 
-def _closed_windows_sql(metrics) -> str:
+def closed_windows_sql(metrics) -> str:
+    """The 5-minute totals of ``metrics`` that one micro-batch with all messages closes."""
     parts = [f"""
 SELECT to_timestamp(floor(epoch("timestamp") / 300) * 300) AS "timestamp",
        CAST({key} AS VARCHAR) AS id, CAST(sum(bytes) AS BIGINT) AS value, '{tag}' AS type
@@ -48,13 +50,28 @@ WHERE "timestamp" + INTERVAL 5 MINUTE <= (SELECT w FROM mark)
 """
 
 
-STREAM_ANTENNA_BYTES_SQL = _closed_windows_sql(SPEED_METRICS[:1])
-STREAM_USER_BYTES_SQL = _closed_windows_sql(SPEED_METRICS[1:2])
-STREAM_APP_BYTES_SQL = _closed_windows_sql(SPEED_METRICS[2:])
-STREAM_ALL_METRICS_SQL = _closed_windows_sql(SPEED_METRICS)
+STREAM_ANTENNA_BYTES_SQL = closed_windows_sql(SPEED_METRICS[:1])
+STREAM_USER_BYTES_SQL = closed_windows_sql(SPEED_METRICS[1:2])
+STREAM_APP_BYTES_SQL = closed_windows_sql(SPEED_METRICS[2:])
+STREAM_ALL_METRICS_SQL = closed_windows_sql(SPEED_METRICS)
 SPEED_LAYER_SQL = STREAM_ALL_METRICS_SQL
 STREAM_METRICS_SINK_SQL = STREAM_ALL_METRICS_SQL
 STREAM_ARCHIVE_SINK_SQL = CALENDAR_COLUMNS_SQL
+STREAM_QUOTA_ALERTS_SQL = f"""
+WITH joined AS (
+  SELECT d.*, u.email, u.quota, to_timestamp(floor(epoch(d."timestamp") / 3600) * 3600) AS hour_start
+  FROM ({decode_events_sql({"recorded_at": '"timestamp"', "topic": "topic", "partition": '"partition"', "offset": '"offset"'})}) d
+  JOIN user_metadata u ON d.id = u.id WHERE d."timestamp" IS NOT NULL
+), running AS (
+  SELECT *, sum(bytes) OVER (PARTITION BY id, email, quota, hour_start
+                             ORDER BY recorded_at, topic, "partition", "offset") AS usage
+  FROM joined WHERE recorded_at < hour_start + INTERVAL 25 HOURS
+)
+SELECT id, email, quota, hour_start AS "timestamp", CAST(usage AS BIGINT) AS usage, recorded_at AS alerted_at
+FROM running WHERE usage > quota
+QUALIFY row_number() OVER (PARTITION BY id, email, quota, hour_start
+                           ORDER BY recorded_at, topic, "partition", "offset") = 1
+"""
 MESSAGE_FILE_STREAM_SOURCE_SQL = "SELECT * FROM usage_messages"
 ENRICH_EVENTS_STREAM_SQL = _JOINED_MESSAGES_SQL
 
@@ -144,6 +161,15 @@ def speed_layer(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(spark, NAMES.bytes, METRIC_SCHEMA)
 
 
+def stream_quota_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per user and hour, at the message that takes the user over quota."""
+    root = run_dir(spark, "alerts")
+    store = ParquetStore(f"{root}/tables")
+    await_all([start_alerts(message_stream(spark, folder), inputs.users(spark, folder), store, f"{root}/checkpoint",
+                            "quota_alerts", partitions=STATE_PARTITIONS)])
+    return store.read(spark, "quota_alerts", ALERT_SCHEMA)
+
+
 def enrich_events_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed events joined to users read afresh for every micro-batch."""
     root = run_dir(spark, "enriched")

@@ -81,6 +81,15 @@ QUOTA_SCHEMA = T.StructType(
     ]
 )
 
+ALERT_SCHEMA = T.StructType(
+    USER_SCHEMA.fields[:1] + USER_SCHEMA.fields[2:]
+    + [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("usage", T.LongType()),
+        T.StructField("alerted_at", T.TimestampType()),
+    ]
+)
+
 ENRICHED_COLUMNS = ("name", "email", "quota")
 
 ENRICHED_SCHEMA = T.StructType(

@@ -1,4 +1,4 @@
-"""The historical copy: archive hours rewritten, un-joined, into their own table.
+"""Archive hours rewritten, un-joined, into a table of their own: the historical copy and repairs.
 
 Each copy replaces only the partitions it writes (dynamic partition
 overwrite), so other hours keep their rows and an hour without rows changes
@@ -10,7 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bytetally.schemas import ARCHIVE_SCHEMA, PARTITION_COLUMNS
+from bytetally.operators.calendar import with_calendar
+from bytetally.schemas import ARCHIVE_SCHEMA, EVENT_FIELDS, PARTITION_COLUMNS
+
+
+def _write_hours(rows: DataFrame, path: str, mode: str) -> None:
+    (rows.select(*ARCHIVE_SCHEMA.fieldNames()).hint("rebalance", *PARTITION_COLUMNS).write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
+def write_repaired(rows: DataFrame, path: str) -> None:
+    """File archive ``rows`` anew under the UTC hour of their time, in a new table at ``path``.
+
+    Whatever partition values the rows had are ignored; rows without a time go to the
+    null partition. The table the rows come from stays as it is.
+    """
+    _write_hours(with_calendar(rows.select(*EVENT_FIELDS)), path, "errorifexists")
 
 
 def write_historical(rows: DataFrame, historical_path: str) -> None:
@@ -22,6 +37,4 @@ def write_historical(rows: DataFrame, historical_path: str) -> None:
     for name in PARTITION_COLUMNS:
         c = rows[name].isNotNull()
         cond = c if cond is None else cond & c
-    filed = rows.where(cond).select(*ARCHIVE_SCHEMA.fieldNames())
-    (filed.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(historical_path))
+    _write_hours(rows.where(cond), historical_path, "overwrite")

@@ -35,7 +35,8 @@ from pyspark.sql import types as T
 
 from bytetally.functions.time import utc_date
 from bytetally.operators.enrich import broadcast_if_small
-from bytetally.sources.jdbc import JdbcConnection, read_jdbc_table
+from bytetally.schemas import USER_SCHEMA
+from bytetally.sources.jdbc import JdbcConnection, KeyHashPartitioning, read_jdbc_table
 
 DAY_PARTITION = "day_utc"
 QUERY_COLUMN = "query_id"
@@ -140,6 +141,9 @@ class ParquetStore:
         hidden = {DAY_PARTITION, QUERY_COLUMN, BATCH_COLUMN}
         return df.select(*[c for c in df.columns if c not in hidden])
 
+    def read_users(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.read(spark, table, USER_SCHEMA)
+
     def _layout(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         if BATCH_COLUMN in df.columns:
             return df, [QUERY_COLUMN, BATCH_COLUMN]
@@ -212,6 +216,7 @@ class JdbcStore:
 
     conn: JdbcConnection
     read_options: dict[str, str] = field(default_factory=dict)
+    users_partitioning: KeyHashPartitioning | None = None
 
     def _props(self) -> dict[str, str]:
         return dict(self.conn.properties)
@@ -224,6 +229,11 @@ class JdbcStore:
         df = read_jdbc_table(spark, self.conn, table, **self.read_options)
         return df.select(*[c for c in df.columns if c not in (QUERY_COLUMN, BATCH_COLUMN)])
 
+    def read_users(self, spark: SparkSession, table: str) -> DataFrame:
+        """The user table, over as many connections as ``users_partitioning`` says."""
+        users = read_jdbc_table(spark, self.conn, table, self.users_partitioning, **self.read_options)
+        return users.select(*USER_SCHEMA.fieldNames())
+
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").jdbc(self.conn.url, table, properties=self._props())
 

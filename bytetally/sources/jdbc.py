@@ -36,6 +36,25 @@ class JdbcPartitioning:
     num_partitions: int
 
 
+@dataclass(frozen=True)
+class KeyHashPartitioning:
+    """Split a read by the hash of a column of any type, such as a text key.
+
+    ``hash_function`` is the database's function from a value to a whole number:
+    ``hashtext`` in PostgreSQL, ``crc32`` in MySQL.
+    """
+
+    column: str
+    num_partitions: int
+    hash_function: str = "hashtext"
+
+    def predicates(self) -> list[str]:
+        """One condition per task; every row meets exactly one, a null key the last."""
+        n = self.num_partitions
+        place = f'mod(mod({self.hash_function}("{self.column}"), {n}) + {n}, {n})'     # hashes may be negative
+        return [f'"{self.column}" IS NOT NULL AND {place} = {part}' for part in range(n)] + [f'"{self.column}" IS NULL']
+
+
 def jdbc_read_options(conn: JdbcConnection, table: str,
                       partitioning: JdbcPartitioning | None = None,
                       fetch_size: int = 10_000,
@@ -55,7 +74,11 @@ def jdbc_read_options(conn: JdbcConnection, table: str,
 
 
 def read_jdbc_table(spark: SparkSession, conn: JdbcConnection, table: str,
-                    partitioning: JdbcPartitioning | None = None, **kwargs) -> DataFrame:
+                    partitioning: JdbcPartitioning | KeyHashPartitioning | None = None, **kwargs) -> DataFrame:
     """The whole of ``table``, optionally split across tasks by ``partitioning``."""
+    if isinstance(partitioning, KeyHashPartitioning):
+        options = jdbc_read_options(conn, table, **kwargs)
+        url, name = options.pop("url"), options.pop("dbtable")
+        return spark.read.jdbc(url, name, predicates=partitioning.predicates(), properties=options)
     return spark.read.format("jdbc").options(
         **jdbc_read_options(conn, table, partitioning, **kwargs)).load()

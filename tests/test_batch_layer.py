@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from bytetally.operators.audits import archive_partition_mismatch
+from bytetally.operators.multiset import rows_to_add
+from bytetally.plans import hourly, inputs
 from bytetally.plans.batch_layer import backfill, run_hour
 from bytetally.schemas import METRIC_SCHEMA, PARTITION_COLUMNS, QUOTA_SCHEMA
 from bytetally.sinks.dimension import TableNames
+from bytetally.sinks.historical import write_repaired
 from bytetally.sinks.store import ParquetStore
 from bytetally.sources.archive import read_archive
 
@@ -58,3 +62,17 @@ def test_backfill_equals_hourly_runs(spark):
         b = one_by_one.read(spark, table, schema)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert read_archive(spark, f"{root}/historical").count() == 11
+
+
+def test_repaired_archive_gives_whole_totals(spark, odd, tmp_path):
+    """After a repair no row is misfiled, no total is split between runs, and a second repair changes nothing."""
+    path, again = str(tmp_path / "repaired"), str(tmp_path / "again")
+    write_repaired(inputs.archive(spark, odd), path)
+    repaired = read_archive(spark, path)
+    assert archive_partition_mismatch(inputs.archive(spark, odd)).count() > 0 and archive_partition_mismatch(repaired).count() == 0
+    write_repaired(repaired, again)
+    assert rows_to_add(read_archive(spark, again), repaired).count() == rows_to_add(repaired, read_archive(spark, again)).count() == 0
+    store = ParquetStore(str(tmp_path / "store"))
+    backfill(spark, path, str(tmp_path / "historical"), store, users=inputs.users(spark, odd))
+    totals, whole = store.read(spark, "bytes_hourly", METRIC_SCHEMA), hourly.hourly_all_metrics(spark, odd)
+    assert rows_to_add(totals, whole).count() == rows_to_add(whole, totals).count() == 0 and whole.count() > 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from bytetally.__main__ import main
-from bytetally.schemas import METRIC_SCHEMA
+from bytetally.schemas import METRIC_SCHEMA, USER_SCHEMA
 from bytetally.sinks.store import ParquetStore
 
 from tests.conftest import data_dir
@@ -31,3 +31,14 @@ def test_speed_layer_drains_message_files(spark):
     assert spark.read.parquet(f"{out}/storage/data").count() == spark.read.parquet(
         f"{folder}/usage_messages.parquet").count()
     assert ParquetStore(f"{out}/store").read(spark, "bytes", METRIC_SCHEMA).count() > 0
+
+
+def test_users_are_loaded_into_named_tables(spark):
+    out = tempfile.mkdtemp(prefix="run-cli-users-")
+    folder = data_dir("sf0.001")
+    for _ in range(2):
+        main(["load-users", "--batch", f"{folder}/new_users.parquet", "--store", out, "--users-table", "people",
+              "--rejects-table", "refused"])
+    people = ParquetStore(out).read(spark, "people", USER_SCHEMA)
+    assert people.count() == people.select("id").distinct().count() > 0
+    assert ParquetStore(out).read(spark, "refused").columns[-1] == "reason"

@@ -89,3 +89,13 @@ def test_calendar_fields_are_utc_in_any_session_zone(spark):
     fields = sorted((r["id"], r["year"], r["month"], r["day"], r["hour"]) for r in rows)
     # 1704151800 is 2024-01-01 23:30 UTC, already 2 January in Kolkata.
     assert fields == [("u1", 2024, 1, 1, 23), ("u2", None, None, None, None)]
+
+
+def test_times_out_of_range_and_without_seconds(spark):
+    """Seconds that don't fit into a timestamp null the message instead of wrapping around."""
+    # Made-up payloads.
+    texts = {'{"timestamp": 99999999999999999, "id": "u"}': None, '{"id": "u", "timestamp": -9999999999999}': None,
+             '{"timestamp": 9223372036854, "id": "u"}': "u", '{"timestamp": 1, "id": "u", "x": {"timestamp": 99999999999999}}': "u",
+             '{"timestamp": "2026-02-08T03:00Z", "id": "u"}': "u", '{"timestamp": "2026-02-08", "id": "u"}': None}
+    rows = spark.createDataFrame([(text.encode(),) for text in texts], "value binary")
+    assert [r.id for r in decode_events(rows).select("id").collect()] == list(texts.values())

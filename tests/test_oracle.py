@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bytetally.plans import decoding, hourly, publishing, reports, streams
+from bytetally.plans import decoding, hourly, publishing, reports, serving, streams
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -37,6 +37,12 @@ JOBS = [
     (publishing.hourly_replay_safe_append, publishing.HOURLY_REPLAY_SAFE_APPEND_SQL),
     (publishing.quota_replay_safe_append, publishing.QUOTA_REPLAY_SAFE_APPEND_SQL),
     (publishing.hourly_totals_upsert, publishing.HOURLY_TOTALS_UPSERT_SQL),
+    (publishing.archive_repair, publishing.ARCHIVE_REPAIR_SQL),
+    (hourly.antenna_busy_hours, hourly.ANTENNA_BUSY_HOURS_SQL),
+    (publishing.quota_change_restatement, publishing.QUOTA_CHANGE_RESTATEMENT_SQL),
+    (serving.metering_end_to_end, serving.METERING_END_TO_END_SQL),
+    (serving.serving_hourly_totals, serving.SERVING_HOURLY_TOTALS_SQL),
+    (streams.stream_quota_alerts, streams.STREAM_QUOTA_ALERTS_SQL),
     (publishing.provision_user_dimension, publishing.PROVISION_USER_DIMENSION_SQL),
     (publishing.user_metadata_scan, publishing.USER_METADATA_SCAN_SQL),
     (streams.message_file_stream_source, streams.MESSAGE_FILE_STREAM_SOURCE_SQL),

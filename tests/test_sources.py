@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from bytetally.functions.time import to_utc_hour
-from bytetally.sources.jdbc import JdbcConnection, JdbcPartitioning, jdbc_read_options
+from bytetally.sources.jdbc import JdbcConnection, JdbcPartitioning, KeyHashPartitioning, jdbc_read_options
 from bytetally.sources.messages import kafka_options
 
 UTC = dt.timezone.utc
@@ -66,3 +66,13 @@ def test_jdbc_micro_batch_statements_name_query_and_batch():
         'SELECT 1 AS present FROM bytes WHERE "query_id" = \'q-1\' AND "batch_id" = 7')
     assert insert_statement("bytes", "bytes_stage", ["id", "batch_id"]) == (
         'INSERT INTO bytes ("id", "batch_id") SELECT "id", "batch_id" FROM bytes_stage')
+
+
+def test_key_hash_predicates_cover_every_row_once():
+    """Counted in an in-process database, whose hash function takes the place of the real one."""
+    import duckdb
+
+    split = KeyHashPartitioning("id", 7, "hash")
+    duckdb.sql("CREATE TEMP TABLE users AS SELECT CASE WHEN i % 50 > 0 THEN 'user-' || (i % 900) END AS id FROM range(2000) t(i)")
+    parts = [duckdb.sql(f"SELECT count(*) FROM users WHERE {where}").fetchall()[0][0] for where in split.predicates()]
+    assert sum(parts) == 2000 and parts[-1] == 40 and min(parts) > 0
