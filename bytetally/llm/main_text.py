@@ -10,8 +10,11 @@ long adverts, is thus read like its neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -52,25 +55,40 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+_COMMENTS = re.compile(r"(?:comments?|replies|disqus)(?:[-_](?:area|body|box|item|list|section|thread|wrapper))?")
 SHARE = 0.7     # of a page's text that its articles must hold to be chosen instead of the whole
 
 
 @dataclass
 class Container:
-    """A block element: its path, its run of text pieces and its running text, in all and in articles."""
+    """A block element, its run of text pieces, and its running text in all and in articles.
 
-    path: str
+    ``key`` is a checksum of its path, so that paths are built only where they are compared.
+    """
+
+    name: str
     tag: str
     parent: int
     start: int
+    key: int
     end: int = -1
     weight: int = 0
     in_articles: int = 0
 
 
+@dataclass
+class Aside:
+    """What looks like a menu, advert or other surroundings by its tag or names."""
+
+    start: int
+    comments: bool
+    end: int = -1
+    holds_article: bool = False
+
+
 @dataclass
 class Page:
-    """Text pieces in page order, without asides, and the containers around them."""
+    """Text pieces in page order, blank in asides, and the containers around them."""
 
     pieces: list[str] = field(default_factory=list)
     containers: list[Container] = field(default_factory=list)
@@ -78,31 +96,64 @@ class Page:
     def text(self, container: Container) -> str:
         return " ".join("".join(self.pieces[container.start:container.end]).split())
 
+    def path(self, container: Container) -> str:
+        names = []
+        while container.parent >= 0:
+            names.append(container.name)
+            container = self.containers[container.parent]
+        return "".join("/" + name for name in reversed(names))
+
+
+def _looks_aside(tag: str, names: list[str], in_article: bool) -> bool:
+    """Whether an element surrounds an article, by its tag and its classes, id and role.
+
+    Of a paragraph or heading a whole name must say so, and an article is one only as a
+    reader's comment. The header of an article belongs to it.
+    """
+    if tag in ("html", "body", "main"):
+        return False
+    if tag == "article":
+        return any(map(_COMMENTS.fullmatch, names))
+    if tag == "header" and in_article:
+        return False
+    if tag in ASIDE:
+        return True
+    words = set(names) if tag == "p" or tag in HEADINGS else {word for name in names for word in _WORD.findall(name)}
+    return not ASIDE_WORDS.isdisjoint(words - {"header"} if in_article else words)
+
 
 def parse_page(html: str) -> Page:
     """Containers and text of a page; unclosed and stray tags do no harm."""
-    page = Page(containers=[Container("", "", -1, 0)])
+    page = Page(containers=[Container("", "", -1, 0, 0)])
     pieces, containers = page.pieces, page.containers
-    stack = [("", 0, False)]    # open elements with the container around their text, and whether they are asides
-    asides, links, at = 0, 0, 0
+    sizes, asides = [], []      # of running text per piece, below 0 in articles; all that looks like an aside
+    stack = [("", 0, None)]     # open elements with the container around their text, and the aside that they are
+    is_open: Counter = Counter()
+    links, at = 0, 0
+
+    def put(text: str, running: bool = False) -> None:
+        pieces.append(text)
+        sizes.append((-len(text) if is_open["article"] else len(text)) if running else 0)
 
     def add(raw: str) -> None:
-        if raw and not asides:
+        if raw:
             text = unescape(raw) if "&" in raw else raw
-            pieces.append(text)
-            if (not links or stack[-1][0] in HEADINGS) and any(map(str.isalnum, text)):
-                containers[stack[-1][1]].weight += len(text)
+            put(text, (not links or stack[-1][0] in HEADINGS) and any(map(str.isalnum, text)))
 
     def close(place: int) -> None:
-        nonlocal asides
         while len(stack) > place:
-            _, number, aside = stack.pop()
-            asides -= aside
+            tag, number, aside = stack.pop()
+            is_open[tag] -= 1
+            if aside:
+                aside.end = len(pieces)
+                is_open[Aside] -= 1
             if number != stack[-1][1]:
                 containers[number].end = len(pieces)
 
     def close_last(names: set[str], tag: str) -> None:
         """Close the innermost open element of ``names`` that a ``tag`` can reach, and all in it."""
+        if not any(is_open[name] for name in names):
+            return
         bounds = BOUNDS.get(tag, CELLS)
         for place in range(len(stack) - 1, 0, -1):
             name = stack[place][0]
@@ -117,8 +168,8 @@ def parse_page(html: str) -> Page:
         tag = (found[3] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE and not asides:
-            pieces.append(" ")
+        if tag not in INLINE:
+            put(" ")
         if tag == "a":
             links = 0 if found[2] else 1
         if found[2]:
@@ -132,31 +183,54 @@ def parse_page(html: str) -> Page:
             continue
         if stack[-1][0] == "head":
             close(len(stack) - 1)
-        names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(found[4])} if "=" in found[4] else {}
-        inside_article = any(name == "article" for name, *_ in stack)
-        words = set(_WORD.findall(" ".join(names.values()).lower()))
-        aside = tag in ASIDE and not (tag == "header" and inside_article) or (
-            tag not in ("html", "body", "main", "article") and not ASIDE_WORDS.isdisjoint(words))
-        around = stack[-1][1]
-        if aside or asides:     # all that opens in an aside, so that its closing tags close nothing else
-            stack.append((tag, around, aside))
-            asides += aside
-        elif tag in CONTAINERS:
-            name = ".".join([tag, *sorted(re.sub(r"\d+", "#", names.get("class", "")).split())])
-            stack.append((tag, len(containers), False))
-            containers.append(Container(f"{containers[around].path}/{name}", tag, around, len(pieces)))
-        elif tag not in INLINE:
-            stack.append((tag, around, False))
+        given = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(found[4])} if "=" in found[4] else {}
+        names = " ".join(given.values()).lower().split()
+        aside = None
+        if _looks_aside(tag, names, is_open["article"] > 0):
+            aside = Aside(len(pieces), any(map(_COMMENTS.fullmatch, names)))
+            asides.append(aside)
+        elif tag in ("article", "main"):
+            for _, _, around in stack if is_open[Aside] else ():
+                if around:
+                    around.holds_article = True
+        number = stack[-1][1]
+        if tag in CONTAINERS:
+            name = ".".join([tag, *sorted(re.sub(r"\d+", "#", given.get("class", "")).split())])
+            containers.append(Container(name, tag, number, len(pieces), crc32(f"/{name}".encode(), containers[number].key)))
+            number = len(containers) - 1
+        if tag in CONTAINERS or tag not in INLINE or aside or is_open[Aside]:
+            stack.append((tag, number, aside))
+            is_open[tag] += 1
+            is_open[Aside] += aside is not None
     add(html[at:])
     close(1)
     containers[0].end = len(pieces)
-    for container in reversed(containers[1:]):
-        around = containers[container.parent]
-        around.weight += container.weight
-        around.in_articles += container.weight if container.tag == "article" else container.in_articles
+    _weigh(page, sizes, asides)
     return page
 
 
+def _weigh(page: Page, sizes: list[int], asides: list[Aside]) -> None:
+    """Blank what is in asides and add up the running text that is left in each container.
+
+    What looks like an aside is none if an article is in it or, on pages without
+    articles, most of the running text. Readers' comments always are.
+    """
+    before = [0, *accumulate(map(abs, sizes))]
+    articles = any(c.tag in ("article", "main") for c in page.containers)
+    end = 0
+    for aside in asides:    # in page order, so what is in a blank one is blank already
+        most = not articles and 2 * (before[aside.end] - before[aside.start]) > before[-1]
+        if aside.comments or not (aside.holds_article or most):
+            for place in range(max(aside.start, end), aside.end):
+                page.pieces[place], sizes[place] = "", 0
+            end = max(end, aside.end)
+    total = [0, *accumulate(map(abs, sizes))]
+    in_articles = [0, *accumulate(-min(size, 0) for size in sizes)]
+    for container in page.containers:
+        container.weight = total[container.end] - total[container.start]
+        container.in_articles = in_articles[container.end] - in_articles[container.start]
+
+
 def best_container(page: Page) -> Container:
     """The innermost container outside which there are only links and marks between them.
 
@@ -165,10 +239,11 @@ def best_container(page: Page) -> Container:
     """
     best = page.containers[0]
     articles = best.in_articles >= SHARE * best.weight
-    text = lambda c: c.weight if not articles or c.tag == "article" else c.in_articles
+    text = lambda c: c.in_articles if articles else c.weight
     place = 0
     while best.tag != "article" and text(best):
-        inner = next((i for i, c in enumerate(page.containers) if c.parent == place and text(c) == text(best)), None)
+        inner = next((i for i in range(place + 1, len(page.containers))
+                      if page.containers[i].parent == place and text(page.containers[i]) == text(best)), None)
         if inner is None:
             break
         place, best = inner, page.containers[inner]
@@ -178,8 +253,9 @@ def best_container(page: Page) -> Container:
 def extract(html: str | None, path: str | None) -> str:
     """Text of the containers on ``path``, or of the best container if there is none."""
     page = parse_page(html or "")
-    chosen = [c for c in page.containers if c.path == path] or [best_container(page)]
-    return " ".join(filter(None, map(page.text, chosen)))
+    key = crc32((path or "").encode())
+    chosen = [c for c in page.containers if path is not None and c.key == key and c.weight and page.path(c) == path]
+    return " ".join(filter(None, map(page.text, chosen or [best_container(page)])))
 
 
 def host_of(url: Column) -> Column:
@@ -198,7 +274,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def vote(html: pd.Series) -> pd.Series:
-        return html.map(lambda x: best_container(parse_page(x or "")).path)
+        pages = map(parse_page, html.fillna(""))
+        return pd.Series([page.path(best_container(page)) for page in pages], dtype=object)
 
     @F.pandas_udf("string")
     def read(html: pd.Series, path: pd.Series) -> pd.Series:

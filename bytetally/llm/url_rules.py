@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.llm.staging import Workspace
+from bytetally.operators.enrich import broadcast_if_small
 
 BAD = "=bad"            # the label as an item; no token holds "="
 LEAST_URLS = 8          # labelled URLs with the tokens and the label, in a table of any size
@@ -48,36 +49,56 @@ def url_tokens(url: Column) -> Column:
     return F.filter(tokens, lambda t: (t != "") & (t != "host:"))
 
 
+def _items(seen: DataFrame, total: int) -> DataFrame:
+    """``(item, tokens, urls, bads)``: tokens that occur in exactly the same URLs are one item.
+
+    Otherwise each of the many parts of a long slug would be a combination of its own.
+    Only what is in enough bad URLs counts, and not what is in all URLs.
+    """
+    same = [F.bit_xor(F.xxhash64("row", F.lit(seed))).alias(f"mark_{seed}") for seed in range(2)]
+    tokens = seen.groupBy("token").agg(F.count("*").alias("urls"), F.sum("bad").alias("bads"), *same)
+    return (tokens.where((F.col("bads") >= LEAST_URLS) & (F.col("urls") < total)).groupBy("urls", "bads", "mark_0", "mark_1")
+            .agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+            .select("item", "tokens", "urls", "bads"))
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
-    """``(tokens, confidence, key)`` from ``labelled(url, bad)``; ``bad`` is 0 or 1.
+    """``(items, confidence, key)`` from ``labelled(url, bad)``; ``bad`` is 0 or 1.
 
-    Rows without a url or label don't count. The frequent combinations grow with
-    the variety of URLs, not with their number.
+    A URL matches a rule if it has a token of each of its ``items``; ``key`` is the
+    rarest of them. Rows without a url or label don't count. Tokens that foretell a bad
+    page by themselves are rules at once and leave the search for combinations, since
+    no combination with them could add anything.
     """
     work = Workspace(labelled.sparkSession, "url-rules")
-    rows = work.keep(labelled.where("url is not null and bad is not null")
-                     .select(url_tokens(F.col("url")).alias("tokens"), "bad"), "labelled")
-    total = rows.count()
-    frequency = work.keep(rows.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("urls")), "tokens")
-    everywhere = [row.token for row in frequency.where(F.col("urls") == total).collect()]  # these tell nothing
-    items = F.array_except("tokens", F.array(*map(F.lit, everywhere)).cast("array<string>"))
-    items = F.when(F.col("bad") == 1, F.array_append(items, F.lit(BAD))).otherwise(items)
-    support = min(1.0, (LEAST_URLS - 0.5) / max(total, 1))     # half a URL less, as Spark rounds the count up
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=CONFIDENCE).fit(rows.select(items.alias("items")))
-    rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
-             .select(F.col("antecedent").alias("tokens"), "confidence"))
-    keyed = (rules.withColumn("token", F.explode("tokens")).join(frequency, "token").groupBy("tokens", "confidence")
-             .agg(F.min(F.struct("urls", "token")).alias("rarest")).select("tokens", "confidence", "rarest.token"))
-    rules = work.keep(keyed.withColumnRenamed("token", "key"), "rules")
-    implied = (_matches(rules.select("tokens"), rules).where(F.size("rule") < F.size("tokens")).select("tokens").distinct())
-    return rules.join(implied, "tokens", "left_anti")
+    rows = work.keep(labelled.where("url is not null and bad is not null").select(
+        F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"), F.col("bad").cast("long").alias("bad")), "labelled")
+    seen = rows.select("row", "bad", F.explode("tokens").alias("token"))
+    items = work.keep(_items(seen, rows.count()), "items")
+    confidence = F.col("bads") / F.col("urls")
+    alone = items.where(confidence >= CONFIDENCE).select(
+        F.array("tokens").alias("items"), confidence.alias("confidence"), F.col("tokens").alias("key"))
+    mixed = items.where(confidence < CONFIDENCE)
+    baskets = work.keep(seen.join(mixed.select(F.col("item").alias("token")), "token").groupBy("row", "bad").agg(
+        F.collect_list("token").alias("items")), "baskets")
+    support = min(1.0, (LEAST_URLS - 0.5) / max(baskets.count(), 1))    # half a URL less, as Spark rounds the count up
+    labels = F.when(F.col("bad") == 1, F.array_append("items", F.lit(BAD))).otherwise(F.col("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=CONFIDENCE).fit(baskets.select(labels.alias("items")))
+    found = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
+             .select(F.col("antecedent").alias("rule"), "confidence"))
+    combined = (found.withColumn("item", F.explode("rule")).join(mixed, "item").groupBy("rule", "confidence")
+                .agg(F.collect_list("tokens").alias("items"), F.min(F.struct("urls", "item", "tokens"))["tokens"].alias("key")))
+    combined = work.keep(combined, "combinations")
+    implied = (_matches(combined.select(F.col("rule").alias("tokens")), combined)
+               .where(F.size("items") < F.size("tokens")).select(F.col("tokens").alias("rule")).distinct())
+    return work.keep(alone.unionByName(combined.join(implied, "rule", "left_anti").drop("rule")), "rules")
 
 
 def _matches(sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(tokens, rule, confidence)`` for each rule whose tokens are all in the set."""
-    filed = rules.select("key", F.col("tokens").alias("rule"), "confidence")
-    return (sets.withColumn("key", F.explode("tokens")).join(filed, "key")
-            .where(F.size(F.array_except("rule", "tokens")) == 0).drop("key"))
+    """``(tokens, items)`` for each rule of whose items the set has a token each."""
+    filed = rules.select(F.explode("key").alias("token"), "items")
+    return (sets.withColumn("token", F.explode("tokens")).join(filed, "token")
+            .where(F.forall("items", lambda item: F.arrays_overlap(item, F.col("tokens")))).drop("token"))
 
 
 def _fixed(rules: dict[str, str], host: Column, path: Column) -> Column:
@@ -98,10 +119,13 @@ def judge_urls(urls: DataFrame, fixed: dict[str, str], mined: DataFrame) -> Data
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     given = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    rows = urls.select(*given, host.alias("host"), path.alias("path"), url_tokens(F.col("url")).alias("_tokens"))
+    rows = urls.select(F.struct(*given).alias("row"), host.alias("host"), path.alias("path"),
+                       F.array_join(url_tokens(F.col("url")), " ").alias("tokens"))
     rows = rows.withColumn("rule", _fixed(fixed, F.col("host"), F.col("path")))
-    blocked = (_matches(rows.where("rule is null").select(F.col("_tokens").alias("tokens")).distinct(), mined)
-               .select(F.col("tokens").alias("_tokens")).distinct().withColumn("_bad", F.lit(True)))
+    # Many URLs share their tokens, so each set is judged once.
+    sets = rows.where("rule is null").select("tokens").distinct().withColumnRenamed("tokens", "set")
+    blocked = _matches(sets.select("set", F.split("set", " ").alias("tokens")), mined).select(F.col("set").alias("tokens")).distinct()
+    blocked = broadcast_if_small(Workspace(urls.sparkSession, "url-sets").keep(blocked.withColumn("bad", F.lit(True)), "blocked"))
     verdict = reduce(lambda rest, rule: F.when(F.col("rule") == rule, fixed[rule]).otherwise(rest), fixed,
-                     F.when(F.col("_bad"), "block").otherwise("allow"))
-    return rows.join(blocked, "_tokens", "left").withColumn("verdict", verdict).drop("_tokens", "_bad")
+                     F.when(F.col("bad"), "block").otherwise("allow"))
+    return rows.join(blocked, "tokens", "left").select("row.*", "host", "path", "rule", verdict.alias("verdict"))

@@ -169,10 +169,24 @@ def test_title_lead_and_caption_belong_to_the_text():
     links = "<div><a href=x>Home</a> | <a href=y>News</a></div>"
     html = f"<body>{links}<div class=story><h1><a href=z>Title</a></h1><p>lead</p>{body}</div></body>"
     assert main_text.extract(html, None) == "Title lead " + "word " * 40 + "Caption"
-    assert main_text.best_container(main_text.parse_page(html)).path == "/body/div.story"
+    page = main_text.parse_page(html)
+    assert page.path(main_text.best_container(page)) == "/body/div.story"
     assert main_text.extract("<main><article>one two three four</article><article>five</article></main>", None) == "one two three four five"
 
 
+@pytest.mark.parametrize("html, expected", [
+    ("<div class='content-sidebar-wrap'><article><p>one two</article><div class=sidebar>Menu</div></div>", "one two"),
+    ("<div class='site has-sidebar'><div><p>one two three</div><div id=sidebar>Menu</div></div>", "one two three"),
+    ("<article><div class='entry-header'><h1>Title</h1></div><p>one</article>", "Title one"),
+    ("<article><p>one<p class='share-price'>two<p class=share>Tell a friend</article>", "one two"),
+    ("<form><main><p>one</main><input></form><footer>End</footer>", "one"),
+    ("<article><p>one</article><div id=comments><article class='comment-body'><p>" + "Nice! " * 99 + "</article></div>", "one"),
+    ("<div>" * 20_000 + "<p>deep", "deep"), ("<div><p>" * 20_000 + "deep", "deep"), ("<ul><li>" * 10_000 + "</b>deep", "deep")],
+    ids=range(9))
+def test_articles_in_odd_surroundings(html, expected):
+    assert main_text.extract(html, None) == expected
+
+
 def test_few_bad_urls_and_common_tokens_make_rules(spark):
     """10 bad URLs of a host among 6,000, and 10 that only a common word tells from good ones."""
     urls = ([("http://spam.test/en/a", 1)] * 10 + [("http://shop.test/en/a", 1)] * 10 + [("http://shop.test/fr/a", 0)] * 10
@@ -182,10 +196,34 @@ def test_few_bad_urls_and_common_tokens_make_rules(spark):
     assert {r.url for r in judged.collect() if r.verdict == "block"} == {"http://spam.test/en/a", "http://shop.test/en/a"}
 
 
+def test_long_slugs_make_rules_in_bounded_time(spark):
+    """Slugs of 30 words: of bad pages only, with a word changed in each, and of good and bad pages alike."""
+    words = random.Random(6).sample(WORDS, 60)
+    slug, mixed = "-".join(words[:30]), "-".join(words[30:])
+    urls = [(f"http://a.test/{slug}/{i}", 1) for i in range(10)] + [(f"http://b.test/{mixed}/{i}", i % 2) for i in range(20)]
+    urls += [(f"http://c.test/{slug.replace(words[i], 'changed')}", 1) for i in range(10)] + [("http://good.test/x", 0)] * 50
+    rules = url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad int"))
+    asked = [f"http://new.test/{words[3]}", "http://new.test/x", f"http://b.test/{mixed}/99", None]
+    rows = spark.createDataFrame([(u, True, "x") for u in asked], "url string, bad boolean, tokens string")
+    judged = url_rules.judge_urls(rows, {}, rules)
+    assert judged.columns == ["url", "bad", "tokens", "host", "path", "rule", "verdict"]
+    assert {r.url: r.verdict for r in judged.collect()} == dict(zip(asked, ["block", "allow", "allow", "allow"]))
+
+
+def test_no_labelled_urls(spark):
+    assert url_rules.mine_rules(spark.createDataFrame([(None, 1), ("x", None)], "url string, bad int")).count() == 0
+
+
+def test_combinations_that_only_foretell_together(spark):
+    urls = [("http://h.test/red/car", 1)] * 9 + [("http://h.test/red/bus", 0)] * 9 + [("http://h.test/blue/car", 0)] * 9
+    rules = url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad int"))
+    assert [sorted(map(tuple, r["items"])) for r in rules.collect()] == [[("car",), ("red",)]]
+
+
 def test_fixed_url_rules(spark):
     urls = ["http://WWW.a.com/en/x?q", "https://a.com/", "no scheme", None]
     rows = spark.createDataFrame([(u,) for u in urls], "url string")
-    mined = spark.createDataFrame([], "tokens array<string>, confidence double, key string")
+    mined = spark.createDataFrame([], "items array<array<string>>, confidence double, key array<string>")
     judged = {r.url: (r.host, r.path, r.rule, r.verdict)
               for r in url_rules.judge_urls(rows, {"com/": "allow", "a.com/en/": "block"}, mined).collect()}
     assert judged == {urls[0]: ("www.a.com", "/en/x", "a.com/en/", "block"), urls[1]: ("a.com", "/", "com/", "allow"),
