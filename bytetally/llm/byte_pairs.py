@@ -10,15 +10,15 @@ aggregates their bytes in order. A word that was encoded before is looked up.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
+import tempfile
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from bytetally.llm.pieces import IdTable, PieceEncoder, in_groups, take_runs
 
@@ -44,9 +44,14 @@ WITH RECURSIVE steps(word, symbols) AS (
 )
 SELECT word, arg_min(symbols, len(symbols)) AS ids FROM steps GROUP BY word ORDER BY word
 """
+#: The same for long words: only the last state of each is kept, which is slower but bounds the memory.
+ENCODE_LONG_SQL = (ENCODE_SQL.replace("steps(word, symbols) AS", "steps(word, symbols) USING KEY (word) AS")
+                   .replace("UNION ALL", "UNION"))
+LONG = 400              # bytes of a word
+AT_ONCE = 1 << 19       # bytes to encode or ids to decode in one query
 
 DECODE_SQL = """
-SELECT t.doc, string_agg(v.hex, '' ORDER BY t.place) AS hex
+SELECT t.doc, array_to_string(list(v.hex ORDER BY t.place), '') AS hex
 FROM (SELECT doc, unnest(ids) AS id, generate_subscripts(ids, 1) AS place FROM lists) t
 JOIN vocabulary v USING (id)
 GROUP BY t.doc
@@ -58,115 +63,143 @@ def read_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
 
 
-def _connect():
-    import duckdb
-
-    connection = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
-    connection.execute("SET preserve_insertion_order = false")
-    return connection
-
-
-def _word_encoder(ranks: dict[bytes, int]):
-    """A function from words to their ids in one array and the number of each."""
-    connection = _connect()
-    pairs = [(ranks[token[:cut]] << 32 | ranks[token[cut:]], rank) for token, rank in ranks.items()
-             for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
-    merges = pd.DataFrame(pairs, columns=["pair", "id"])
-    connection.execute("CREATE TABLE merges AS SELECT * FROM merges")
-    of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _take(values: pa.Array, places: np.ndarray) -> tuple[memoryview, np.ndarray]:
+    """The bytes of ``values[places]`` one after another, and where each ends."""
+    taken = values.take(pa.array(places))
+    return memoryview(taken.buffers()[2] or b""), np.frombuffer(taken.buffers()[1], dtype=np.int64)[1:]
+
+
+class Codec:
+    """Encodes and decodes with the tables of one rank file; a worker keeps what it learnt."""
+
+    def __init__(self, rank_file: str, pattern: str = SPLIT_PATTERN) -> None:
+        import duckdb
+        import regex
+
+        self._ranks = ranks = read_ranks(rank_file)
+        self._split = regex.compile(pattern)
+        self._duckdb = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": tempfile.gettempdir()})
+        self._duckdb.execute("SET preserve_insertion_order = false")
+        pairs = [(ranks[token[:cut]] << 32 | ranks[token[cut:]], rank) for token, rank in ranks.items()
+                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
+        self._fill("merges", {name: np.array(column) for name, column in zip(("pair", "id"), zip(*pairs))})
+        self._fill("vocabulary", {"id": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]})
+        self._of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self._names = pa.array([b"%d " % rank for rank in range(max(ranks.values()) + 1)], pa.large_binary())
+        self._words = IdTable(self._encode_words)
+        self._pieces = PieceEncoder(self._encode_pieces)
+
+    def _fill(self, name: str, columns: dict) -> None:
+        self._duckdb.register("given", pa.table(columns))
+        self._duckdb.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+        self._duckdb.unregister("given")
+
+    def _contract(self, places: np.ndarray, words: list[bytes], sql: str) -> tuple[np.ndarray, np.ndarray]:
+        ends = np.cumsum([0, *map(len, words)])
+        symbols = self._of_byte[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        self._duckdb.register("words", pa.table({"word": places, "symbols": pa.LargeListArray.from_arrays(ends, symbols)}))
+        found = self._duckdb.sql(sql).to_arrow_table()["ids"].combine_chunks()
+        return found.flatten().to_numpy(), found.value_lengths().to_numpy()
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array and the number of each."""
         data = [word.encode() for word in words]
-        whole = np.fromiter((ranks.get(word, -1) for word in data), dtype=np.int64, count=len(data))
-        rest = np.flatnonzero(whole < 0)
-        parts = [data[i] for i in rest]
-        ends = np.cumsum([0, *map(len, parts)])
-        symbols = of_byte[np.frombuffer(b"".join(parts), dtype=np.uint8)]
-        connection.register("words", pa.table({
-            "word": rest, "symbols": pa.LargeListArray.from_arrays(ends, symbols)}))
-        found = connection.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
-        merged = found.flatten().to_numpy()
-        lengths = np.ones(len(data), dtype=np.int64)
-        lengths[rest] = found.value_lengths().to_numpy()
-        starts = np.arange(len(data)) + len(merged)
-        starts[rest] = np.cumsum(lengths[rest]) - lengths[rest]
-        return take_runs(np.concatenate([merged, whole]), starts, lengths), lengths
-
-    return encode
-
-
-@lru_cache(maxsize=1)
-def _piece_encoder(rank_file: str, pattern: str) -> PieceEncoder:
-    """Splits pieces into words and encodes each word once; a worker keeps what it learnt."""
-    import regex
-
-    split = regex.compile(pattern)
-    words = IdTable(_word_encoder(read_ranks(rank_file)))
-
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [split.findall(piece) for piece in pieces]
-        ids, lengths = words.look_up([[word for some in found for word in some]])[0]
+        whole = np.fromiter((self._ranks.get(word, -1) for word in data), dtype=np.int64, count=len(data))
+        sizes = np.fromiter(map(len, data), dtype=np.int64, count=len(data))
+        ids, lengths = [whole], np.ones(len(data), dtype=np.int64)
+        starts = np.arange(len(data))
+        for chosen, sql in ((sizes < LONG, ENCODE_SQL), (sizes >= LONG, ENCODE_LONG_SQL)):
+            rest = np.flatnonzero(chosen & (whole < 0))
+            for some in in_groups([data[i] for i in rest], AT_ONCE):
+                now, rest = rest[:len(some)], rest[len(some):]
+                before = sum(map(len, ids))
+                merged, lengths[now] = self._contract(now, some, sql)
+                starts[now] = before + np.cumsum(lengths[now]) - lengths[now]
+                ids.append(merged)
+        return take_runs(np.concatenate(ids), starts, lengths), lengths
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._split.findall(piece) for piece in pieces]
+        ids, lengths = self._words.look_up([[word for some in found for word in some]])[0]
         ends = np.cumsum([len(some) for some in found])
         return ids, np.diff(np.cumsum(lengths)[ends - 1], prepend=0)
 
-    return PieceEncoder(encode)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit integers."""
+        return self._pieces.encode(texts)
+
+    def decode(self, lists: list[np.ndarray]) -> list[bytes]:
+        """The bytes that each list of ids stands for; long lists are decoded in parts."""
+        parts = [(doc, ids[start:start + AT_ONCE]) for doc, ids in enumerate(lists) for start in range(0, len(ids), AT_ONCE)]
+        decoded = []
+        for some in in_groups([ids for _, ids in parts], AT_ONCE):
+            ends = np.cumsum([0, *map(len, some)])
+            self._duckdb.register("lists", pa.table({
+                "doc": range(len(some)), "ids": pa.LargeListArray.from_arrays(ends, np.concatenate(some).view(np.int32))}))
+            decoded += [bytes.fromhex(text) for _, text in sorted(self._duckdb.execute(DECODE_SQL).fetchall())]
+        texts = [[] for _ in lists]
+        for (doc, _), part in zip(parts, decoded):
+            texts[doc].append(part)
+        return [b"".join(some) for some in texts]
+
+    def id_digests(self, lists: list[np.ndarray]) -> list[str]:
+        """SHA-256 of the decimal ids of each list, joined by spaces."""
+        content, ends = _take(self._names, np.concatenate(lists))
+        last = np.cumsum([len(ids) for ids in lists])
+        stops = np.concatenate([[0], ends])[last].tolist()
+        return [hashlib.sha256(content[start:max(start, stop - 1)]).hexdigest() for start, stop in zip([0, *stops], stops)]
 
 
-def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``ids``, the token ids of each whole text, in place of ``text``.
-
-    Null texts are empty.
-    ``rank_file`` is the content of a rank file; it travels with the tasks. Each
-    match of ``pattern`` is encoded by itself, without special tokens. A column
-    that is already called ``ids`` is replaced.
+@lru_cache(maxsize=1)
+def _codec(rank_file: str, pattern: str) -> Codec:
+    return Codec(rank_file, pattern)
+
+
+#: What can be returned about each text, with its types in Spark and Arrow.
+_OUTPUTS = {
+    "ids": (ArrayType(IntegerType()), pa.list_(pa.int32())),
+    "n_tokens": (LongType(), pa.int64()),
+    "ids_sha256": (StringType(), pa.string()),
+    "decoded_sha256": (StringType(), pa.string()),
+    "intact": (BooleanType(), pa.bool_()),
+}
+
+
+def _outputs(codec: Codec, texts: list[str], names: Sequence[str]) -> list[pa.Array]:
+    lists = codec.encode(texts)
+    decoded = codec.decode(lists) if {"decoded_sha256", "intact"} & set(names) else []
+    values = {
+        "ids": lambda: pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)], dtype=np.int32), np.concatenate(lists).view(np.int32)),
+        "n_tokens": lambda: [len(ids) for ids in lists],
+        "ids_sha256": lambda: codec.id_digests(lists),
+        "decoded_sha256": lambda: [hashlib.sha256(data).hexdigest() for data in decoded],
+        "intact": lambda: [data == text.encode() for data, text in zip(decoded, texts)],
+    }
+    return [pa.array(values[name](), _OUTPUTS[name][1]) for name in names]
+
+
+def encode_texts(docs: DataFrame, rank_file: str, outputs: Sequence[str] = ("ids",), pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with ``outputs`` about each whole text in place of ``text``.
+
+    ``rank_file`` is the content of a rank file; it travels with the tasks. Each match
+    of ``pattern`` is encoded by itself, without special tokens. Outputs are ``ids``,
+    ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by spaces),
+    ``decoded_sha256`` (of the bytes that the ids decode to) and ``intact`` (whether
+    those are the text). All are computed in one task, so ids leave it only if asked for.
+
+    Null texts are empty. Columns named like an output are replaced; all others stay.
     """
-    others = [c for c in docs.columns if c not in ("ids", "text")]
-    kept = docs.select(*others, "text")
+    kept = docs.select(*[c for c in docs.columns if c not in (*outputs, "text")], "text")
+    names = [*kept.columns[:-1], *outputs]
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _piece_encoder(rank_file, pattern)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(rank_file, pattern)
         for batch in batches:
             done = 0
-            for texts in in_groups([text or "" for text in batch.iloc[:, -1]]):
-                part = batch.iloc[done:done + len(texts), :-1].copy()
-                part["ids"] = [ids.view(np.int32) for ids in encoder.encode(texts)]
+            for texts in in_groups([text or "" for text in batch.column(batch.num_columns - 1).to_pylist()]):
+                others = batch.slice(done, len(texts)).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*others, *_outputs(codec, texts, outputs)], names)
                 done += len(texts)
-                yield part
 
-    schema = StructType([*kept.schema.fields[:-1], StructField("ids", ArrayType(IntegerType()))])
-    return kept.mapInPandas(read, schema)
-
-
-@lru_cache(maxsize=1)
-def _vocabulary(rank_file: str):
-    """A DuckDB connection with the bytes of each id; a worker keeps it."""
-    connection = _connect()
-    ranks = read_ranks(rank_file)
-    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]})
-    connection.register("given", vocabulary)
-    connection.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
-    return connection
-
-
-def decode(ids: pd.Series, rank_file: str) -> list[bytes]:
-    """The bytes that each id list stands for."""
-    connection = _vocabulary(rank_file)
-    decoded: list[bytes] = []
-    for start in range(0, len(ids), 200):
-        some = ids.iloc[start:start + 200]
-        ends = np.cumsum([0, *map(len, some)])
-        connection.register("lists", pa.table({
-            "doc": range(len(some)), "ids": pa.LargeListArray.from_arrays(ends, np.concatenate(some.to_numpy()))}))
-        found = dict(connection.execute(DECODE_SQL).fetchall())
-        decoded += [bytes.fromhex(found.get(doc, "")) for doc in range(len(some))]
-    return decoded
-
-
-def decode_ids(rank_file: str):
-    """A column function from id lists to the bytes that they stand for."""
-
-    @F.pandas_udf("binary")
-    def bytes_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(decode(ids, rank_file), dtype=object)
-
-    return bytes_of
+    added = [StructField(name, _OUTPUTS[name][0]) for name in outputs]
+    return kept.mapInArrow(read, StructType([*kept.schema.fields[:-1], *added]))

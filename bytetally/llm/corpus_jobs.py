@@ -7,10 +7,8 @@ from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,28 +98,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids and digest both."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return round_trip(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select(
-        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
-
-
-def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``docs`` without the text but with digests of its ids and of the decoded ids."""
-
-    @F.pandas_udf("string")
-    def sha_of_ids(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda ids: hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest())
-
-    return (byte_pairs.encode_texts(docs, rank_file)
-            .withColumn("n_tokens", F.size("ids").cast("long")).withColumn("ids_sha256", sha_of_ids("ids"))
-            .withColumn("decoded_sha256", F.sha2(byte_pairs.decode_ids(rank_file)("ids"), 256)).drop("ids"))
+    return byte_pairs.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), ("n_tokens", "ids_sha256", "decoded_sha256"))
 
 
 def encode_checked(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``ids`` and ``intact``: whether decoding gives the text back."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-    return (byte_pairs.encode_texts(docs.select("doc_id", "text", digest.alias("digest")), ranks)
-            .select("doc_id", "ids", (F.sha2(byte_pairs.decode_ids(ranks)("ids"), 256) == F.col("digest")).alias("intact")))
+    return byte_pairs.encode_texts(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"), ("ids", "intact"))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
