@@ -137,8 +137,16 @@ def _rank_again(blocks: DataFrame, of_pairs: bool) -> DataFrame:
         read, "block long, ids array<int>, pairs array<long>, counts array<long>")
 
 
-def _counted(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
+def _frequent(asked: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """The rows of blocks whose key is frequent in all of them, with its count there as ``n``.
+
+    Rows are dealt out by key once, for the sum and for what goes back to the blocks.
+    """
+    return asked.withColumn("n", F.sum("n").over(Window.partitionBy(*keys))).where(F.col("n") >= least)
+
+
+def _ranked(rows: DataFrame, keys: list[str], work: Workspace, name: str) -> DataFrame:
+    return number_by(rows.select(*keys, "n").distinct(), [F.desc("n"), F.xxhash64(*keys)], work, name)
 
 
 def _join_parts(pairs: DataFrame, units: DataFrame) -> DataFrame:
@@ -159,21 +167,23 @@ def frequent_phrases(docs: DataFrame, work: Workspace, least: int = LEAST) -> tu
     blocks = work.keep(_cut_blocks(docs), "blocks")
     asked = (blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
              .where("place > 0").select("block", "place", "lang", F.col("word.words").alias("word"), F.col("word.counts").alias("n")))
-    words = work.keep(_counted(asked, ["lang", "word"]), "words")
-    order = [F.desc("n"), F.xxhash64("lang", "word")]
-    known = number_by(words.where(F.col("n") >= least), order, work, "ranked-words")
+    totals = work.keep(asked.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+    asked = work.keep(_frequent(asked, ["lang", "word"], least), "frequent-1")
+    ranked = _ranked(asked, ["lang", "word"], work, "ranked-1")
     counts = F.array("n")
-    levels = [known.select("id", "lang", F.col("word").alias("phrase"), "n", counts.alias("heads"), counts.alias("tails"))]
-    found = look_up(asked, known, ["lang", "word"], ["id"])
+    levels = [ranked.select("id", "lang", F.col("word").alias("phrase"), "n", counts.alias("heads"), counts.alias("tails"))]
+    found = look_up(asked, ranked, ["lang", "word"], ["id"])
     for length in range(2, LONGEST + 1):
-        blocks = work.keep(_rank_again(blocks.select("block", "ids").join(found, "block"), length > 2), f"ranks-{length}")
+        blocks = work.keep(_rank_again(blocks.select("block", "ids").join(found, "block"), length > 2), f"blocks-{length}")
         asked = blocks.select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("pair"))
         asked = asked.select("block", F.col("pair.pairs").alias("place"), F.col("pair.counts").alias("n"))
-        pairs = _counted(asked, ["place"]).where(F.col("n") >= least)
-        pairs = number_by(pairs, [F.desc("n"), F.xxhash64("place")], work, f"ranked-{length}")
-        levels.append(work.keep(_join_parts(pairs, levels[-1]), f"phrases-{length}"))
-        found = look_up(asked, levels[-1], ["place"], ["id"])
-    return _counted(words, ["lang"]), levels
+        if length < LONGEST:
+            asked = work.keep(_frequent(asked, ["place"], least), f"frequent-{length}")
+        else:
+            asked = asked.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        levels.append(work.keep(_join_parts(_ranked(asked, ["place"], work, f"ranked-{length}"), levels[-1]), f"phrases-{length}"))
+        found = look_up(asked, levels[-1], ["place"], ["id"]) if length < LONGEST else None
+    return totals, levels
 
 
 def _weakest_cut(length: int):
