@@ -27,8 +27,8 @@ from bytetally.llm.lookups import block_ids, look_up
 from bytetally.llm.pieces import split_pieces, take_runs
 from bytetally.llm.staging import Workspace
 
-BLOCK = 1 << 22         # characters of text whose links are counted together
-SECTION = 100_000       # characters that a tokenizer gets at once
+BLOCK = 1 << 21         # characters of text whose links are counted together
+SECTION = 50_000        # characters that a tokenizer gets at once
 _FIRST = " a"           # stands before the pieces of a section, as texts begin with a space
 _DOC = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _DOC_NAMES = [field.split()[0] for field in _DOC.split(", ")]
@@ -186,9 +186,8 @@ def _list(values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _align_block(doc_ids: list, texts: list[list[str]], block: int, a: Tokenizer, b: Tokenizer) -> pa.RecordBatch:
-    number: defaultdict = defaultdict(count().__next__)
-    places = [np.fromiter(map(number.__getitem__, pieces), dtype=np.int32, count=len(pieces)) for pieces in texts]
+def _align_block(doc_ids: list, places: list[np.ndarray], number: dict, block: int, a: Tokenizer, b: Tokenizer) -> pa.RecordBatch:
+    """One row for the documents whose pieces are ``places`` in ``number``."""
     found = Alignment([piece[0] if isinstance(piece, tuple) else " " + piece for piece in number], a, b)
     readable = [len(some) > 0 and found.n_a[some].min() >= 0 for some in places]
     places = [some if ok else some[:0] for some, ok in zip(places, readable)]
@@ -217,19 +216,28 @@ def _align_block(doc_ids: list, texts: list[list[str]], block: int, a: Tokenizer
 def _align_blocks(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     """A row per block: its documents, their pieces, the links of each piece and the count of each pair of ids."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_cpu_count(1)     # a task has one core
         tokenizers, blocks = _tokenizers(byte_level, pieces), block_ids()
-        doc_ids, texts, size = [], [], 0
+        doc_ids, places, number, size = [], [], defaultdict(count().__next__), 0
+
+        def row() -> pa.RecordBatch:
+            nonlocal doc_ids, places, number, size
+            done = _align_block(doc_ids, places, number, next(blocks), *tokenizers)
+            doc_ids, places, number, size = [], [], defaultdict(count().__next__), 0
+            pa.default_memory_pool().release_unused()
+            return done
+
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
+                some = split_pieces(" " + text) if text else []
                 doc_ids.append(doc_id)
-                texts.append(split_pieces(" " + text) if text else [])
+                places.append(np.fromiter(map(number.__getitem__, some), dtype=np.int32, count=len(some)))
                 size += len(text or "")
                 if size >= BLOCK:
-                    yield _align_block(doc_ids, texts, next(blocks), *tokenizers)
-                    doc_ids, texts, size = [], [], 0
+                    yield row()
         if doc_ids:
-            yield _align_block(doc_ids, texts, next(blocks), *tokenizers)
+            yield row()
 
     return docs.select("doc_id", "text").mapInArrow(read, (
         f"block long, docs array<struct<{_DOC}>>, lengths array<long>, places array<int>, links array<int>, "
