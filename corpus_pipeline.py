@@ -16,11 +16,21 @@ from bytetally.llm.staging import Workspace
 from bytetally.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all else in one column, so that no stage meets a name it uses itself."""
+    return docs.select("doc_id", "text", F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("rest"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, fitted on the labels of ``folder``."""
-    counted = rule_statistics.with_counts(docs)
+    counted = Workspace(spark, "quality").keep(rule_statistics.with_counts(_packed(docs)), "counts")
     rules = quality_forest.fit_rules(counted.select("doc_id", "counts"), read_table(spark, folder, "labels"))
-    return quality_forest.judge(counted, rules).where("kept").select(docs.columns)
+    return _unpacked(quality_forest.judge(counted, rules).where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,14 +40,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark item of ``folder``, also with other numbers and names."""
-    found = decontamination.with_leaks(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    found = decontamination.with_leaks(_packed(docs), read_table(spark, folder, "benchmark"))
+    return _unpacked(found.where(F.size("leaks") == 0), docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars`` counted anew."""
-    masked = secret_scan.mask_secrets(secret_scan.scan_secrets(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = _unpacked(secret_scan.mask_secrets(secret_scan.scan_secrets(_packed(docs))), docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
