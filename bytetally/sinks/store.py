@@ -14,8 +14,8 @@ Both stores offer the same operations, so jobs take either:
 Parquet tables with a ``timestamp`` are partitioned by its UTC day
 (``day_utc``), so replacing hours rewrites only the days holding them with
 dynamic partition overwrite. The days are moved into place one after another
-at job commit, so don't read the table meanwhile; the database store replaces
-them in one transaction. Rows are rebalanced by
+at job commit, so don't read the table meanwhile; the database store and
+:class:`~bytetally.sinks.versions.VersionedStore` replace them in one step. Rows are rebalanced by
 that column before a write, so each day gets a few files of the advisory
 size rather than one small file per task. Streaming tables are
 partitioned by ``query_id`` and ``batch_id``, which record every committed
