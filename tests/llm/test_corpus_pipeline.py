@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_corpus_operators import WORDS
@@ -38,7 +39,7 @@ def test_stages(spark, folder):
     assert single.columns == docs.columns and ids(docs) - ids(single) == {92}
     clean = stages["benchmark decontamination"](spark, docs, folder)
     assert clean.columns == docs.columns and ids(docs) - ids(clean) == {93}
-    hidden = stages["secrets"](spark, docs.withColumn("text", docs.text + " password = hunter22x"), folder)   # made up for this test
+    hidden = stages["secrets"](spark, docs.withColumn("text", F.concat("text", F.lit(" password = hunter22x"))), folder)   # made up for this test
     assert hidden.columns == docs.columns and hidden.where("text like '%hunter22x%'").count() == 0 and ids(hidden) == ids(docs)
     assert {r.kept for r in hidden.where("doc_id < 9").collect()} == {"kept"}
 
