@@ -86,7 +86,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(
         read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
     rows = token_files.read_token_files(spark, path).select(
-        "doc_id", "file", token_files.token_digest(F.col("ids")).alias("found")).select("doc_id", "file", "found.*")
+        "doc_id", "file", "place", token_files.token_digest(F.col("ids")).alias("found")).select("doc_id", "file", "place", "found.*")
     return token_files.token_offsets(rows, work).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

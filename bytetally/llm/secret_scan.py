@@ -150,10 +150,12 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Positions are code points, ends exclusive, in order of start and then kind.
     Spans of one kind don't overlap; a random run is reported only outside spans
-    of the other kinds. Null texts have no spans; a column ``spans`` is replaced.
+    of the other kinds. Null texts have no spans; a column ``spans`` is replaced,
+    all others stay as they are.
     """
     given = [c for c in docs.columns if c != "spans"]
-    rows = _spans(_spans(_spans(docs.select(*given), "assign", ASSIGN), "access", ACCESS), "hex", HEX)
+    rows = docs.select("text", F.struct(*[c for c in given if c != "text"]).alias("rest"))
+    rows = _spans(_spans(_spans(rows, "assign", ASSIGN), "access", ACCESS), "hex", HEX)
     value = lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= LEAST_VALUE
     rows = rows.withColumn("known", F.concat(F.filter("assign", value), "access", "hex")).drop("assign", "access", "hex")
     rows = _spans(rows, "random", CANDIDATE)
@@ -171,7 +173,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     spans = F.transform(F.sort_array(F.transform(F.concat("known", "random"), order)),
                         lambda s: F.struct(s["kind"], s["start"], s["end"]))
     return rows.withColumn("spans", F.coalesce(spans, F.array().cast("array<struct<kind: string, start: bigint, end: bigint>>"))
-                           ).select(*given, "spans")
+                           ).select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in given], "spans")
 
 
 def mask_secrets(scanned: DataFrame) -> DataFrame:

@@ -55,21 +55,20 @@ def _boundaries(sample: pd.DataFrame, ranges: int) -> pd.DataFrame:
 
 
 def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
-    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (its place there, from 0).
+    """Add ``shard`` (0 to ``shards`` - 1), ``slot`` (its place there, from 0) and ``range``.
 
     ``rows`` needs ``key`` (a whole number that sets the order; null sorts first)
-    and ``size``; other columns stay, except ``tie``, ``range``, ``shard`` and
-    ``slot``, which are replaced. The sample holds ``DRAWS_PER_RANGE`` keys a
+    and ``size``; other columns stay, except ``range``, ``shard`` and ``slot``,
+    which are replaced. Ranges follow the order within a shard. The sample holds ``DRAWS_PER_RANGE`` keys a
     range on average and is all that reaches the driver, besides a sum per range.
     """
     work = Workspace(rows.sparkSession, "shards")
-    columns = [c for c in rows.columns if c not in ("tie", "range", "shard", "slot")]
-    null_first = F.coalesce(F.col("key").cast("long"), F.lit(-(1 << 63)))
-    rows = work.keep(rows.select(*columns).withColumn("key", null_first)
-                     .withColumn("tie", F.monotonically_increasing_id()), "rows")
+    given = F.struct(*[c for c in rows.columns if c not in ("range", "shard", "slot")]).alias("given")
+    null_first = F.coalesce(F.col("key").cast("long"), F.lit(-(1 << 63))).alias("key")
+    rows = work.keep(rows.select(given, null_first, "size", F.monotonically_increasing_id().alias("tie")), "rows")
     count, total = rows.agg(F.count("*"), F.sum("size")).first()
     if not count:
-        return rows.drop("tie").withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+        return rows.select("given.*", F.lit(0).alias("range"), F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     ranges = max(RANGES_PER_SHARD * shards, count // ROWS_PER_RANGE)
     per_byte = DRAWS_PER_RANGE * ranges / total
     cuts = _boundaries(_draw(rows, per_byte, 0), ranges)
@@ -95,14 +94,7 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
         placed.join(before, "range")
         .withColumn("shard", F.floor(middle / F.lit(2.0 * total) * shards).cast("int"))
         .withColumn("slot", F.col("rows_before") + F.row_number().over(order) - 1)
-        .drop("bytes_before", "rows_before", "tie"), "numbered")
+        .select("given", "range", "shard", "slot"), "numbered")
     first = numbered.groupBy("shard").agg(F.min("slot").alias("first"))
     return (numbered.join(F.broadcast(first), "shard")  # a row per shard
-            .withColumn("slot", F.col("slot") - F.col("first"))
-            .withColumn("key", F.when(F.col("key") > -(1 << 63), F.col("key"))).select(*columns, "range", "shard", "slot"))
-
-
-def write_shards(placed: DataFrame, path: str) -> None:
-    """Write each shard to a folder of its own, in files that follow the slots."""
-    (placed.repartition("shard", "range").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+            .select("given.*", "range", "shard", (F.col("slot") - F.col("first")).alias("slot")))

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ ORC_OPTIONS = {
     "compression": "zstd",
 }
 END_ID = 0
+TOKEN_ROWS = "doc_id long, place long, ids array<int>"
 
 
 @lru_cache(maxsize=1)
@@ -72,23 +74,29 @@ def _piece_encoder(tokenizer_json: str) -> PieceEncoder:
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
-    """``(doc_id, ids)``: the token ids of every whole text and ``end_id`` after them.
+    """``(doc_id, place, ids)``: the token ids of every whole text and ``end_id`` after them.
+
+    ``place`` numbers the rows of a partition, and so those of the file it becomes.
 
     ``tokenizer_json`` is the content of a byte-level tokenizer file of the
     tokenizers library; it travels with the tasks. Strings of special tokens in a
     text count as ordinary text. Null texts are empty, so only the end id is left.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _piece_encoder(tokenizer_json)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, place = _piece_encoder(tokenizer_json), 0
         for batch in batches:
             done = 0
-            for texts in in_groups([text or "" for text in batch["text"]]):
+            for texts in in_groups([text or "" for text in batch.column(1).to_pylist()]):
                 ids = [np.append(x, np.uint32(end_id)).view(np.int32) for x in encoder.encode(texts)]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[done:done + len(texts)].array, "ids": ids})
-                done += len(texts)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.record_batch({
+                    "doc_id": batch.column(0).slice(done, len(texts)),
+                    "place": pa.array(np.arange(place, place + len(texts))),
+                    "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids))})
+                done, place = done + len(texts), place + len(texts)
 
-    return docs.select("doc_id", "text").mapInPandas(read, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, TOKEN_ROWS)
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END_ID) -> None:
@@ -103,22 +111,21 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The written rows with ``file``, the name of the file that holds each."""
-    return (spark.read.schema("doc_id long, ids array<int>").orc(path)
+    return (spark.read.schema(TOKEN_ROWS).orc(path)
             .withColumn("file", F.col("_metadata.file_name")))
 
 
 def token_offsets(rows: DataFrame, work: Workspace) -> DataFrame:
     """Add ``start``, the number of ids before each row in file order.
 
-    ``rows`` needs ``file``, ``doc_id``, ``n_tokens`` and ``ids_crc32``, which
-    orders rows of one id. Files are summed first, so a running sum never spans
-    more than one file.
+    ``rows`` needs ``file``, ``place`` and ``n_tokens``. Files are summed first, so
+    a running sum never spans more than one file.
     """
     rows = work.keep(rows, "counts")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens")).toPandas().sort_values("file")
     files["before"] = files["tokens"].cumsum() - files["tokens"]
     before = rows.sparkSession.createDataFrame(files[["file", "before"]], "file string, before long")
-    order = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("within", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)))
             .join(before, "file").withColumn("start", F.col("before") + F.col("within")))
 

@@ -77,7 +77,8 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
         .where("pages > 1 and first_id is not null").drop("pages"), "repeated")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-    rows = rows.join(repeated, "digest", "left").select("page_id", "url", "payload", "digest",
+    # ids travel as text, since pandas turns whole numbers beside nulls into floats
+    rows = rows.join(repeated, "digest", "left").select(F.col("page_id").cast("string"), "url", "payload", "digest",
                                                         refers_to.cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,14 +93,13 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
                         out.close()
                     name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
                     out, offset = store.open_output_stream(f"{folder}/{name}", compression=None), 0
-                page = None if pd.isna(page_id) else int(page_id)
+                page = int(page_id) if page_id else None
                 member = gzip.compress(warc_record(page, url, data, digest, int(first) if first else None, date),
                                        compresslevel=4, mtime=0)
                 out.write(member)
                 index.append((page, url, f"{path}/{name}", offset, len(member), digest))
                 offset += len(member)
-            yield pd.DataFrame(index, columns=batch.columns[:2].tolist() + ["file", "offset", "length", "digest"]).astype(
-                {"page_id": "Int64"})
+            yield pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")], dtype=object)
         if out:
             out.close()
 
@@ -149,8 +149,7 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                 data = source.read_at(int(run["offset"].iloc[-1] + run["length"].iloc[-1]) - first, first)
                 records = [parse_record(gzip.decompress(data[at - first:at - first + size]))
                            for at, size in zip(run["offset"], run["length"])]
-                found = pd.DataFrame(records, columns=[c.split()[0] for c in RECORD.split(", ")]).astype(
-                    {"page_id": "Int64", "refers_to": "Int64"})
+                found = pd.DataFrame(records, columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
                 yield found if with_payload else found.assign(payload=None)
 
     order = ["file", "offset"]
