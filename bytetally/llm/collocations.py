@@ -6,6 +6,10 @@ pair addresses directly, all others as sorted coordinates. Frequent pairs are th
 numbered by frequency in their turn: two overlapping pairs side by side are a
 phrase of three words, and so on. A phrase can't be frequent unless its parts are,
 so each step counts only what can still matter, and all counts are exact.
+
+Pairs leave a block as sorted, packed lists, one for each section of the table of all
+pairs, and are summed and numbered section by section. A pair stands once in a block, so
+the most frequent one adds no more to its section than one entry for each block.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +36,8 @@ BLOCK = 1 << 20         # words of one language that are numbered together
 TILE = 1 << 10          # ranks along one side of a tile
 DENSE_SIDE = 4          # tiles along one side of the corner that may be dense
 SALTS = 64
+SECTION = 1 << 21       # words of the corpus for each section of the table of pairs
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)     # 2^64 over the golden ratio, for multiplicative hashing
 
 _BREAK = b"."
 _SEPARATORS = b".,;:!?\n\v\f\r"
@@ -110,20 +117,52 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([*codes, rest]), np.concatenate([*counts, times])
 
 
-def _rank_again(blocks: DataFrame, of_pairs: bool) -> DataFrame:
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with their equal high bytes side by side."""
+    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
+def _pack_sorted(numbers: np.ndarray) -> bytes:
+    return pack(np.diff(numbers, prepend=0))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data))
+
+
+def _in_sections(pairs: np.ndarray, counts: np.ndarray, sections: int) -> list[dict]:
+    """The pairs of a block, packed for each section of the table of all pairs."""
+    section = ((pairs.astype(np.uint64) * _SPREAD) >> np.uint64(33)).astype(np.int64) % sections
+    order = np.lexsort((pairs, section))
+    numbers, starts = np.unique(section[order], return_index=True)
+    return [{"section": number, "pairs": _pack_sorted(pairs[rows]), "counts": pack(counts[rows])}
+            for number, rows in zip(numbers.tolist(), np.split(order, starts[1:]))]
+
+
+def _rank_again(blocks: DataFrame, of_pairs: bool, sections: int) -> DataFrame:
     """Replace the words, or pairs of neighbours, of a block by their ranks and count the new pairs.
 
     ``blocks(block, ids, found)`` holds the ranks of what is frequent; the rest becomes
-    0. Returns ``(block, ids, pairs, counts)``.
+    0. Returns ``(block, ids, tiles)``, with the packed pairs and counts of each section.
     """
+    tile = pa.struct({"section": pa.int64(), "pairs": pa.binary(), "counts": pa.binary()})
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 ids = batch.column(1)[row].values.to_numpy().astype(np.int64)
                 found = batch.column(2)[row].values
-                keys, ranks = (found.field(name).to_numpy() for name in ("place", "id"))
                 if of_pairs:
+                    keys = np.concatenate([_unpack_sorted(x.as_py()) for x in found.field("pairs")])
+                    ranks = np.concatenate([unpack(x.as_py()) for x in found.field("ids")])
                     ids = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] << 32 | ids[1:], 0)
+                else:
+                    keys, ranks = (found.field(name).to_numpy() for name in ("place", "id"))
                 order = np.argsort(keys)
                 keys, ranks = keys[order], ranks[order]
                 place = np.minimum(np.searchsorted(keys, ids), len(keys) - 1)
@@ -131,22 +170,54 @@ def _rank_again(blocks: DataFrame, of_pairs: bool) -> DataFrame:
                 both = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
                 pairs, counts = count_pairs(ids[both], ids[both + 1])
                 yield pa.record_batch({"block": batch.column(0).slice(row, 1), "ids": _lists([ids.astype(np.int32)]),
-                                       "pairs": _lists([pairs]), "counts": _lists([counts])})
+                                       "tiles": pa.array([_in_sections(pairs, counts, sections)], pa.list_(tile))})
 
     return blocks.select("block", "ids", "found").mapInArrow(
-        read, "block long, ids array<int>, pairs array<long>, counts array<long>")
+        read, "block long, ids array<int>, tiles array<struct<section: long, pairs: binary, counts: binary>>")
 
 
-def _frequent(asked: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The rows of blocks whose key is frequent in all of them, with its count there as ``n``.
+def _sum_sections(blocks: DataFrame, least: int, sections: int) -> DataFrame:
+    """The frequent pairs of each section, and for each block those that it holds.
 
-    Rows are dealt out by key once, for the sum and for what goes back to the blocks.
+    Returns ``(section, block, pairs, places, counts)``: one row a section without ``block``,
+    whose ``places`` are the pairs, and a row with packed ``pairs`` for each block.
     """
-    return asked.withColumn("n", F.sum("n").over(Window.partitionBy(*keys))).where(F.col("n") >= least)
-
-
-def _ranked(rows: DataFrame, keys: list[str], work: Workspace, name: str) -> DataFrame:
-    return number_by(rows.select(*keys, "n").distinct(), [F.desc("n"), F.xxhash64(*keys)], work, name)
+    schema = pa.schema({"section": pa.int64(), "block": pa.int64(), "pairs": pa.binary(),
+                        "places": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())})
+
+    def add(key: tuple, tiles: pa.Table) -> pa.Table:
+        section = key[0].as_py()
+        pairs = [_unpack_sorted(x.as_py()) for x in tiles["pairs"]]
+        counts = np.concatenate([unpack(x.as_py()) for x in tiles["counts"]])
+        distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
+        sums = np.bincount(place, counts).astype(np.int64)      # exact up to 2^53
+        frequent = sums >= least
+        rows = [(section, None, None, distinct[frequent], sums[frequent])]
+        kept_pairs = np.split(frequent[place], np.cumsum([*map(len, pairs)])[:-1])
+        for block, held, kept in zip(tiles["block"].to_pylist(), pairs, kept_pairs):
+            if kept.any():
+                rows.append((section, block, _pack_sorted(held[kept]), None, None))
+        return pa.table([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+    return (blocks.select("block", F.explode("tiles").alias("tile")).select("block", "tile.*").repartition(sections, "section")
+            .groupBy("section").applyInArrow(add, "section long, block long, pairs binary, places array<long>, counts array<long>"))
+
+
+def _send_back(frequent: DataFrame, ranked: DataFrame, sections: int) -> DataFrame:
+    """``(block, found)``: the packed pairs of each block that are frequent, and their ranks."""
+    schema = pa.schema({"block": pa.int64(), "pairs": pa.binary(), "ids": pa.binary()})
+
+    def find(held: pa.Table, ranks: pa.Table) -> pa.Table:
+        places, ids = ranks["place"].to_numpy(), ranks["id"].to_numpy()
+        order = np.argsort(places)
+        places, ids = places[order], ids[order]
+        found = [pack(ids[np.searchsorted(places, _unpack_sorted(x.as_py()))]) for x in held["pairs"]]
+        return pa.table([held["block"], held["pairs"], pa.array(found, pa.binary())], schema=schema)
+
+    held = frequent.where("block is not null").select("section", "block", "pairs").repartition(sections, "section")
+    ranks = ranked.select("section", "place", "id").repartition(sections, "section")
+    return (held.groupBy("section").cogroup(ranks.groupBy("section")).applyInArrow(find, "block long, pairs binary, ids binary")
+            .groupBy("block").agg(F.collect_list(F.struct("pairs", "ids")).alias("found")))
 
 
 def _join_parts(pairs: DataFrame, units: DataFrame) -> DataFrame:
@@ -168,21 +239,22 @@ def frequent_phrases(docs: DataFrame, work: Workspace, least: int = LEAST) -> tu
     asked = (blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
              .where("place > 0").select("block", "place", "lang", F.col("word.words").alias("word"), F.col("word.counts").alias("n")))
     totals = work.keep(asked.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-    asked = work.keep(_frequent(asked, ["lang", "word"], least), "frequent-1")
-    ranked = _ranked(asked, ["lang", "word"], work, "ranked-1")
+    # words are dealt out once, for the sum and for what goes back to the blocks
+    asked = work.keep(asked.withColumn("n", F.sum("n").over(Window.partitionBy("lang", "word"))).where(F.col("n") >= least), "frequent-1")
+    ranked = number_by(asked.select("lang", "word", "n").distinct(), [F.desc("n"), F.xxhash64("lang", "word")], work, "ranked-1")
     counts = F.array("n")
     levels = [ranked.select("id", "lang", F.col("word").alias("phrase"), "n", counts.alias("heads"), counts.alias("tails"))]
     found = look_up(asked, ranked, ["lang", "word"], ["id"])
+    sections = (totals.agg(F.sum("n")).first()[0] or 0) // SECTION + 1
     for length in range(2, LONGEST + 1):
-        blocks = work.keep(_rank_again(blocks.select("block", "ids").join(found, "block"), length > 2), f"blocks-{length}")
-        asked = blocks.select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("pair"))
-        asked = asked.select("block", F.col("pair.pairs").alias("place"), F.col("pair.counts").alias("n"))
+        blocks = work.keep(_rank_again(blocks.select("block", "ids").join(found, "block"), length > 2, sections), f"blocks-{length}")
+        frequent = work.keep(_sum_sections(blocks, least, sections), f"frequent-{length}")
+        pairs = (frequent.where("block is null").select("section", F.explode(F.arrays_zip("places", "counts")).alias("pair"))
+                 .select("section", F.col("pair.places").alias("place"), F.col("pair.counts").alias("n")))
+        ranked = number_by(pairs, [F.desc("n"), F.xxhash64("place")], work, f"ranked-{length}")
+        levels.append(work.keep(_join_parts(ranked, levels[-1]), f"phrases-{length}"))
         if length < LONGEST:
-            asked = work.keep(_frequent(asked, ["place"], least), f"frequent-{length}")
-        else:
-            asked = asked.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        levels.append(work.keep(_join_parts(_ranked(asked, ["place"], work, f"ranked-{length}"), levels[-1]), f"phrases-{length}"))
-        found = look_up(asked, levels[-1], ["place"], ["id"]) if length < LONGEST else None
+            found = _send_back(frequent, ranked, sections)
     return totals, levels
 
 

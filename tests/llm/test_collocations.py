@@ -39,6 +39,7 @@ def _expected(rows, top, least):
 def test_phrases_of_made_up_texts(spark, monkeypatch):
     """Ties, fixed phrases, overlaps, odd white space, nulls, an empty text and a clashing column."""
     monkeypatch.setattr(collocations, "BLOCK", 900)
+    monkeypatch.setattr(collocations, "SECTION", 2000)
     rng = random.Random(2)
     vocabulary = ["the", "of", "a b", "New York", "é ü", "x x x", "in the long run", ".", ", ", "\n", "\t", "Z\rz", "in the", "ß"]
     rows = [(rng.choice(["en", "de", None]), " ".join(rng.choices(vocabulary, k=60))) for _ in range(120)]
@@ -60,6 +61,11 @@ def test_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
+def test_packed_numbers_come_back():
+    for numbers in ([], [0], [2 ** 62, -1, 7, 7]):
+        assert collocations.unpack(collocations.pack(np.array(numbers, dtype=np.int64))).tolist() == numbers
+
+
 def test_dense_tiles_count_like_sorted_pairs():
     rng = np.random.default_rng(1)
     first, second = (np.minimum(rng.geometric(0.002, 400_000), 5000).astype(np.int64) for _ in range(2))
