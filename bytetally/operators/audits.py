@@ -25,7 +25,7 @@ def unknown_user_events(events: DataFrame, users: DataFrame,
     """
     per_id = events.groupBy("id").agg(
         F.count(F.lit(1)).alias("events"),
-        checked_sum(events, "bytes").alias("bytes"),
+        checked_sum("bytes").alias("bytes"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )

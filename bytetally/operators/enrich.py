@@ -79,6 +79,6 @@ def enrich_for_totals(events: DataFrame, users: DataFrame, duration: str,
         joined = timed.join(F.broadcast(dim), on="id", how="inner")
         return joined.select(*events.columns, *ENRICHED_COLUMNS)
     folded = (timed.groupBy(*by, F.window("timestamp", duration).start.alias("timestamp"), "id", *keys)
-              .agg(checked_sum(timed, "bytes").alias("bytes")))
+              .agg(checked_sum("bytes").alias("bytes")))
     joined = folded.join(dim, on="id", how="inner")
     return joined.select(*by, "timestamp", "id", *keys, "bytes", *ENRICHED_COLUMNS)

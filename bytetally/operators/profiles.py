@@ -70,9 +70,9 @@ def busiest_hours(events: DataFrame) -> DataFrame:
     """
     whole = events.where("timestamp is not null and antenna_id is not null and bytes is not null")
     hours = (whole.groupBy("antenna_id", F.window("timestamp", "1 hour").start.alias("hour"))
-             .agg(checked_sum(whole, "bytes").alias("bytes")))
+             .agg(checked_sum("bytes").alias("bytes")))
     rank = F.struct("bytes", (-F.unix_seconds("hour")).alias("earliest"))
     days = (hours.groupBy(utc_date(F.col("hour")).alias("day"), "antenna_id")
-            .agg(F.max(rank).alias("busiest"), checked_sum(hours, "bytes").alias("day_bytes")))
+            .agg(F.max(rank).alias("busiest"), checked_sum("bytes").alias("day_bytes")))
     return days.select("day", "antenna_id", F.timestamp_seconds(-F.col("busiest.earliest")).alias("busy_hour"),
                        F.col("busiest.bytes").alias("busy_bytes"), "day_bytes")

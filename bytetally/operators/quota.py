@@ -21,7 +21,7 @@ def users_over_quota(enriched: DataFrame, duration: str = "1 hour",
     """
     grouped = (enriched.where(F.col("timestamp").isNotNull())
                .groupBy(*by, "id", "email", "quota", F.window("timestamp", duration).alias("w"))
-               .agg(checked_sum(enriched, "bytes").alias("usage")))
+               .agg(checked_sum("bytes").alias("usage")))
     return (grouped.where(F.col("usage") > F.col("quota"))
             .select("email", "usage", "quota", F.col("w.start").alias("timestamp")))
 
@@ -36,7 +36,7 @@ def quota_usage(enriched: DataFrame, duration: str = "1 hour") -> DataFrame:
     """
     grouped = (enriched.where(F.col("timestamp").isNotNull())
                .groupBy("id", "email", "quota", F.window("timestamp", duration).alias("w"))
-               .agg(checked_sum(enriched, "bytes").alias("usage")))
+               .agg(checked_sum("bytes").alias("usage")))
     share = F.when(F.col("quota") != 0, F.col("usage") / F.col("quota"))
     return grouped.select(F.col("w.start").alias("timestamp"), "id", "email", "usage", "quota",
                           share.cast("double").alias("share"))

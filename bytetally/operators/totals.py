@@ -38,19 +38,18 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
-def checked_sum(df: DataFrame, column: str) -> Column:
-    """Sum of a BIGINT column that fails instead of wrapping on overflow.
+def checked_sum(column: str) -> Column:
+    """Sum of a BIGINT column that fails if it is outside the 64-bit range.
 
-    With ANSI mode on (the default) the built-in sum already fails; otherwise
-    the sum runs in decimal and is checked before the cast back.
+    The upper and lower halves of the numbers are summed apart, so a sum that only
+    passes through larger values is right in any order of the rows, for up to 2^31
+    rows in a group.
     """
-    ansi = df.sparkSession.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
-    if ansi:
-        return F.sum(column)
-    wide = F.sum(F.col(column).cast("decimal(20,0)"))
-    return F.when(wide.isNull(), F.lit(None).cast("long")).when(
-        wide.between(_LONG_MIN, _LONG_MAX), wide.cast("long")
-    ).otherwise(F.raise_error(F.lit("byte total outside the 64-bit range")).cast("long"))
+    upper = F.sum(F.shiftright(column, 32)).cast("decimal(20,0)")
+    lower = F.sum(F.col(column).bitwiseAND(F.lit(0xFFFFFFFF))).cast("decimal(20,0)")
+    total = upper * F.lit(1 << 32).cast("decimal(10,0)") + lower
+    return F.when(total.isNull() | total.between(_LONG_MIN, _LONG_MAX), total.cast("long")).otherwise(
+        F.raise_error(F.lit("byte total outside the 64-bit range")).cast("long"))
 
 
 def windowed_totals(events: DataFrame, key: str, metric_type: str,
@@ -87,7 +86,7 @@ def all_metric_totals(events: DataFrame, metrics: Sequence[tuple[str, str]] = HO
     """
     rows = metric_rows(events, metrics, duration, by)
     return (rows.groupBy(*by, "timestamp", "type", "id")
-            .agg(checked_sum(rows, "bytes").alias("value"))
+            .agg(checked_sum("bytes").alias("value"))
             .select("timestamp", "id", "value", "type"))
 
 
@@ -114,7 +113,7 @@ def report_rows(events: DataFrame, metrics: Sequence[tuple[str, str]] = HOURLY_M
             .select(*by, F.window("timestamp", duration).start.alias("timestamp"), "bytes",
                     F.inline(F.array(*kinds))))
     return (rows.groupBy(*by, "timestamp", "kind", "k1", "k2", "k3")
-            .agg(checked_sum(rows, "bytes").alias("value")))
+            .agg(checked_sum("bytes").alias("value")))
 
 
 def split_report(report: DataFrame) -> tuple[DataFrame, DataFrame]:

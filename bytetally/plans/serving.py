@@ -72,7 +72,7 @@ def serve_hours(batch: DataFrame, speed: DataFrame) -> DataFrame:
     ``speed`` holds totals of shorter windows, each once.
     """
     hours = speed.withColumn("timestamp", F.window("timestamp", "1 hour").start)
-    hours = hours.groupBy("timestamp", "id", "type").agg(checked_sum(speed, "value").alias("value"))
+    hours = hours.groupBy("timestamp", "id", "type").agg(checked_sum("value").alias("value"))
     covered = broadcast_if_small(batch.select("timestamp").distinct())
     rest = hours.join(covered, "timestamp", "left_anti").select(*batch.columns)
     return batch.withColumn("layer", F.lit("batch")).unionByName(rest.withColumn("layer", F.lit("speed")))

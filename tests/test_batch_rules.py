@@ -95,11 +95,19 @@ def test_overflow_fails_instead_of_wrapping(spark):
     try:
         all_metric_totals(enriched, HOURLY_METRICS).collect()
     except Exception as err:
-        assert "overflow" in str(err).lower() or "ARITHMETIC" in str(err)
+        assert "64-bit" in str(err)
     else:
         raise AssertionError("overflow was not reported")
 
 
+@pytest.mark.parametrize("values", [(2**63 - 1, 5, -10), (-2**63, -1, 1), (2**63 - 1,), (None, None), (-1, None, -(2**32))])
+def test_sums_inside_the_range_may_pass_through_larger_ones(spark, values):
+    rows = [(fixtures.at(10, m), "u1", "a1", value, "chat") for m, value in enumerate(values)]
+    known = [value for value in values if value is not None]
+    totals = all_metric_totals(enrich(fixtures.events(spark, rows), fixtures.users(spark)), HOURLY_METRICS).collect()
+    assert {r["value"] for r in totals} == {sum(known) if known else None} and len(totals) == 3
+
+
 def test_quota_usage_contains_the_breaches(spark):
     from bytetally.operators.quota import quota_usage
 
