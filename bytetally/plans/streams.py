@@ -1,11 +1,11 @@
 """Streaming jobs over the message table, each drained to completion.
 
-The message table is read as a file stream (``pathGlobFilter`` picks it out of
-the table folder), which delivers it as one micro-batch; then the query idles
-and stops. Results land in a fresh run folder and are read back in batch. The
-SQL constants state the closed-window results for DuckDB: with one
-micro-batch, W is the latest event time among joined rows minus one minute and
-a window is closed when its end is at most W.
+The message table, a file or a folder of files, is read as a file stream, which
+delivers it as one micro-batch; then the query idles and stops. Results land in
+a fresh run folder and are read back in batch. The SQL constants state the
+closed-window results for DuckDB: with one micro-batch, W is the latest event
+time among joined rows minus one minute and a window is closed when its end is
+at most W.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from bytetally.session import run_dir
 from bytetally.sinks.dimension import TableNames
 from bytetally.sinks.store import ParquetStore
 from bytetally.sources.messages import read_message_files
+from bytetally.sources.tables import table_path
 from bytetally.streaming.alerts import start_alerts
 from bytetally.streaming.archive import archive_paths, start_archive
 from bytetally.streaming.runs import STATE_PARTITIONS, await_all, start_file_sink
@@ -94,12 +95,13 @@ FROM batch b LEFT JOIN stream s
   ON b."timestamp" = s."timestamp" AND b.type = s.type AND b.id IS NOT DISTINCT FROM s.id
 """
 
-_MESSAGES_GLOB = "usage_messages.parquet"
-
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table of ``folder`` as a file stream."""
-    return read_message_files(spark, folder, glob=_MESSAGES_GLOB)
+    """The message table of ``folder`` as a file stream.
+
+    File streams take a single file only from a pattern, so the name is written as one.
+    """
+    return read_message_files(spark, table_path(folder, f"{{{inputs.MESSAGES}}}"))
 
 
 def message_file_stream_source(spark: SparkSession, folder: str) -> DataFrame:
