@@ -5,12 +5,13 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from bytetally.plans import inputs, streams
+from bytetally.plans import inputs, serving, streams
 from bytetally.schemas import MESSAGE_SCHEMA
 from tests.fixtures import EVENTS, archive, users
 
 JOBS = [
     streams.enrich_events_stream,
+    serving.serving_hourly_totals,
 ]
 
 
