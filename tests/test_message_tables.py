@@ -12,6 +12,7 @@ from tests.fixtures import EVENTS, archive, users
 JOBS = [
     streams.enrich_events_stream,
     serving.serving_hourly_totals,
+    streams.speed_batch_reconcile,
 ]
 
 
