@@ -13,6 +13,7 @@ JOBS = [
     streams.enrich_events_stream,
     serving.serving_hourly_totals,
     streams.speed_batch_reconcile,
+    streams.speed_layer,
 ]
 
 
