@@ -14,6 +14,7 @@ JOBS = [
     serving.serving_hourly_totals,
     streams.speed_batch_reconcile,
     streams.speed_layer,
+    streams.stream_all_metrics,
 ]
 
 
