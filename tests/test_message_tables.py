@@ -15,6 +15,7 @@ JOBS = [
     streams.speed_batch_reconcile,
     streams.speed_layer,
     streams.stream_all_metrics,
+    streams.stream_antenna_bytes,
 ]
 
 
