@@ -16,6 +16,7 @@ JOBS = [
     streams.speed_layer,
     streams.stream_all_metrics,
     streams.stream_antenna_bytes,
+    streams.stream_app_bytes,
 ]
 
 
