@@ -17,6 +17,7 @@ JOBS = [
     streams.stream_all_metrics,
     streams.stream_antenna_bytes,
     streams.stream_app_bytes,
+    streams.stream_metrics_sink,
 ]
 
 
