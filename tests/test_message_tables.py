@@ -18,6 +18,7 @@ JOBS = [
     streams.stream_antenna_bytes,
     streams.stream_app_bytes,
     streams.stream_metrics_sink,
+    streams.stream_quota_alerts,
     streams.stream_user_bytes,
 ]
 
