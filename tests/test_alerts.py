@@ -12,7 +12,7 @@ from bytetally.schemas import ALERT_SCHEMA, MESSAGE_SCHEMA, USER_SCHEMA
 from bytetally.sinks.store import ParquetStore
 from bytetally.sinks.versions import VersionedStore
 from bytetally.sources.messages import read_message_files
-from bytetally.streaming.alerts import start_alerts
+from bytetally.streaming.alerts import USER_SHARES, start_alerts
 from bytetally.streaming.runs import await_all
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, tzinfo=dt.timezone.utc)
@@ -63,3 +63,17 @@ def test_alerts_do_not_depend_on_micro_batches(spark, tmp_path, cuts, kind):
     found = sorted((tuple(map(utc, row)) for row in store.read(spark, "alerts", ALERT_SCHEMA).collect()), key=str)
     expected = _expected(messages)
     assert found == sorted(expected, key=str) and len(expected) == 5
+
+
+def test_users_of_an_hour_share_groups(spark, tmp_path):
+    """Python is called for at most ``USER_SHARES`` groups an hour, however many users send messages."""
+    names = [f"u{number}" for number in range(3 * USER_SHARES)]        # made-up users, every other one over quota
+    users = spark.createDataFrame([(name, name, None, 50 + 100 * (place % 2)) for place, name in enumerate(names)], USER_SCHEMA)
+    rows = [(None, json.dumps({"timestamp": int(T0.timestamp()), "id": name, "antenna_id": "a", "bytes": 60, "app": "chat"}).encode(),
+             "usage-events", 0, offset, T0, 0) for offset, name in enumerate(names)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "source"))
+    store = ParquetStore(str(tmp_path / "tables"))
+    query = start_alerts(read_message_files(spark, str(tmp_path / "source")), users, store, str(tmp_path / "checkpoint"), "alerts", partitions=2)
+    await_all([query])
+    assert sorted(row.id for row in store.read(spark, "alerts", ALERT_SCHEMA).collect()) == sorted(names[::2])
+    assert 0 < max(step["stateOperators"][0]["numRowsTotal"] for step in query.recentProgress) <= USER_SHARES
