@@ -66,7 +66,9 @@ def enrich_for_totals(events: DataFrame, users: DataFrame, duration: str,
     map-side join). A larger dimension is joined by a shuffle on ``id``; the
     events are then first summed per ``(by, window start, id, keys)`` (with
     partial sums before that exchange too), so the join shuffles one row per
-    group instead of one per event. Totals computed from either form are equal:
+    group instead of one per event. Each task looks its groups up in a hash table of
+    its few users, as sorting the groups would take far more memory. Totals
+    computed from either form are equal:
     sums compose, null sums stay null, a repeated user row repeats the folded
     sum, and the window of a window start is that window. Rows with a null time
     are dropped, as every windowed total drops them.
@@ -80,5 +82,5 @@ def enrich_for_totals(events: DataFrame, users: DataFrame, duration: str,
         return joined.select(*events.columns, *ENRICHED_COLUMNS)
     folded = (timed.groupBy(*by, F.window("timestamp", duration).start.alias("timestamp"), "id", *keys)
               .agg(checked_sum("bytes").alias("bytes")))
-    joined = folded.join(dim, on="id", how="inner")
+    joined = folded.join(dim.hint("shuffle_hash"), on="id", how="inner")
     return joined.select(*by, "timestamp", "id", *keys, "bytes", *ENRICHED_COLUMNS)

@@ -135,6 +135,14 @@ def test_folded_join_gives_the_same_totals(spark):
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_join_with_many_users_sorts_no_events(spark):
+    from bytetally.operators.enrich import enrich_for_totals
+
+    folded = enrich_for_totals(fixtures.events(spark), fixtures.users(spark), "1 hour", broadcast_limit_bytes=1)
+    plan = folded._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_windows_ignore_a_half_hour_session_zone(spark):
     enriched = enrich(fixtures.events(spark), fixtures.users(spark))
     utc = sorted(repr(tuple(r)) for r in all_metric_totals(enriched, HOURLY_METRICS).collect())
