@@ -36,6 +36,22 @@ def split_pieces(text: str) -> list[str | tuple[str]]:
     return pieces[1:]
 
 
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_MARKS = r"!-&(-/:-@\[-`{-~"             # of ASCII, without the apostrophe of contractions
+_WORD_OR_REST = re.compile(
+    rf"[ \n]?[{_LETTERS}]++(?=[{_MARKS}]*+(?:[ \n]|\Z))"
+    r"|\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?|\s+\Z")
+
+
+def split_words(text: str) -> list[str]:
+    """Pieces of ``text``, cut before spaces and line feeds and between a word and the marks after it.
+
+    Words repeat far more often than words with their punctuation. The cuts suit
+    tokenizers that keep letters and marks apart, as GPT-2's pattern does.
+    """
+    return _WORD_OR_REST.findall(text)
+
+
 def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``values[start:start + length]``, one after another."""
     ends = np.cumsum(lengths)
@@ -47,11 +63,12 @@ class IdTable:
     """Token ids of strings, asked for once and then looked up.
 
     ``encode`` takes a list of new keys and returns their ids in one array and the
-    number of ids of each key.
+    number of ids of each key. The table is emptied once it holds ``size`` keys.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], size: int = TABLE_SIZE) -> None:
         self._encode = encode
+        self._size = size
         self._forget()
 
     def _forget(self) -> None:
@@ -61,7 +78,7 @@ class IdTable:
 
     def look_up(self, lists: Iterable[list]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each list of keys, all its ids and the number of ids of each key."""
-        if len(self._place) >= TABLE_SIZE:
+        if len(self._place) >= self._size:
             self._forget()
         known = len(self._place)
         number = self._place.__getitem__

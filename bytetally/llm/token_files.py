@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bytetally.llm.pieces import PieceEncoder, in_groups, take_runs
+from bytetally.llm.pieces import IdTable, in_groups, split_words, take_runs
 from bytetally.llm.staging import Workspace
 
 ORC_OPTIONS = {
@@ -31,14 +31,15 @@ ORC_OPTIONS = {
     "compression": "zstd",
 }
 END_ID = 0
+KNOWN_PIECES = 1_000_000   # that a worker remembers
 TOKEN_ROWS = "doc_id long, place long, ids array<int>"
 
 
 @lru_cache(maxsize=1)
-def _piece_encoder(tokenizer_json: str) -> PieceEncoder:
+def _piece_ids(tokenizer_json: str) -> IdTable:
     """Encodes pieces with the tokenizers library, many in one call; a worker keeps it.
 
-    Pieces of a space and a word are joined to one text, which the library splits
+    Pieces of white space and a word are joined to one text, which the library splits
     at the same places; the number of bytes behind each id tells them apart again.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -50,17 +51,17 @@ def _piece_encoder(tokenizer_json: str) -> PieceEncoder:
     n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
     n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def run(text: str) -> np.ndarray:
-        found = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, dtype=np.int64)
+    def run(texts: list[str]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype=np.int64) for x in found]
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        joined = [piece[0].isspace() and not piece[-1].isspace() for piece in pieces]
+        joined = [piece[0] in " \n" and not piece[-1].isspace() for piece in pieces]
         groups = list(in_groups([piece for piece, joins in zip(pieces, joined) if joins], 100_000))
-        ids = np.concatenate([run("".join(group)) for group in groups] or [np.zeros(0, dtype=np.int64)])
+        ids = np.concatenate([run(["".join(group)])[0] for group in groups] or [np.zeros(0, dtype=np.int64)])
         ends = np.cumsum([len(piece.encode()) for group in groups for piece in group])
         last = np.searchsorted(np.cumsum(n_bytes[ids]), ends) + 1
-        alone = [run(piece) for piece, joins in zip(pieces, joined) if not joins]
+        alone = run([piece for piece, joins in zip(pieces, joined) if not joins])
         lengths = np.zeros(len(pieces), dtype=np.int64)
         where = np.array(joined)
         lengths[where] = np.diff(last, prepend=0)
@@ -70,7 +71,7 @@ def _piece_encoder(tokenizer_json: str) -> PieceEncoder:
         starts[~where] = len(ids) + np.cumsum(lengths[~where]) - lengths[~where]
         return take_runs(np.concatenate([ids, *alone]), starts, lengths), lengths
 
-    return PieceEncoder(encode)
+    return IdTable(encode, KNOWN_PIECES)
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
@@ -84,11 +85,11 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID)
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place = _piece_encoder(tokenizer_json), 0
+        table, place = _piece_ids(tokenizer_json), 0
         for batch in batches:
             done = 0
             for texts in in_groups([text or "" for text in batch.column(1).to_pylist()]):
-                ids = [np.append(x, np.uint32(end_id)).view(np.int32) for x in encoder.encode(texts)]
+                ids = [np.append(x, np.uint32(end_id)).view(np.int32) for x, _ in table.look_up(map(split_words, texts))]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.record_batch({
                     "doc_id": batch.column(0).slice(done, len(texts)),

@@ -236,3 +236,24 @@ def test_pieces_join_to_the_text(text):
 
     assert "".join(p[0] if isinstance(p, tuple) else " " + p for p in split_pieces(text)) == text
     assert re.sub(r"\s", "", text) == re.sub(r"\s", "", "".join(p[0] if isinstance(p, tuple) else p for p in split_pieces(text)))
+
+
+def test_words_are_cut_from_the_marks_after_them():
+    from bytetally.llm.pieces import split_words
+
+    assert split_words("The end, the end.\nIt's a.b  c") == ["The", " end", ",", " the", " end", ".", "\nIt's", " a.b", "  c"]
+
+
+def test_token_ids_of_pieces_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    from bytetally.llm import corpus_jobs, pieces, token_files
+
+    content = corpus_jobs.tokenizer_file("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True
+    draw = random.Random(5)
+    signs = " \n\n  \t\r\x0b\x1c\x85\u3000''.,!?)(-_`~@[]19²½Ⅷabst'édÉ×ªжλ中́😀\0<|>"
+    texts = ["".join(draw.choices(signs, k=draw.randrange(24))) for _ in range(5000)]  # made up for the test
+    found = token_files._piece_ids(content).look_up(map(pieces.split_words, texts))
+    assert [ids.tolist() for ids, _ in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
